@@ -112,26 +112,52 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float], bucket_size: int = 1 << 16) -> DataFrame:
-    """Exact quantiles of a numeric column by linear interpolation, distributed.
+    """Exact quantiles of one numeric column; one row ``q0, q1, ...`` (see ``grouped_quantiles``)."""
+    one = df.select(F.lit(0).alias("_g"), F.col(column).alias("_x"))
+    return grouped_quantiles(one, "_g", "_x", qs, bucket_size).drop("_g")
+
+
+def grouped_quantiles(
+    df: DataFrame, group: str, value: str, qs: Sequence[float], bucket_size: int = 1 << 16
+) -> DataFrame:
+    """Exact quantiles of ``value`` per ``group`` by linear interpolation, distributed.
 
     The q-quantile lies at 0-based rank (n - 1) * q of the sorted values. The
-    values are pre-aggregated into (value, count) pairs, which get their rank
-    ranges from per-bucket running sums plus bucket offsets (buckets split the
-    value range so that each holds about ``bucket_size`` distinct values), and
-    only the pairs covering the wanted ranks feed the result. No task ever
-    holds more than one bucket of distinct values. Returns one row
-    ``q0, q1, ...`` of doubles, NULL when the column has no value.
+    values are pre-aggregated into (group, value, count) triples, which get
+    their rank ranges from running sums within value-range buckets plus bucket
+    offsets (a bucket holds about ``bucket_size`` distinct values), and only
+    the triples covering the wanted ranks feed the result. No task holds more
+    than one bucket of distinct values, however large or skewed a group is.
+    Returns one row per group with a non-NULL value: ``group, q0, q1, ...``.
     """
-    values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    span = values.agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"), F.count(F.lit(1)).alias("_d"))
-    width = F.greatest(
-        F.lit(1.0),
-        (F.col("_max").cast("double") - F.col("_min").cast("double") + 1.0) * F.lit(float(bucket_size)) / F.col("_d"),
+    values = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(F.col(group).alias("_g"), F.col(value).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    span = values.groupBy("_g").agg(
+        F.min("_v").cast("double").alias("_min"),
+        F.max("_v").cast("double").alias("_max"),
+        F.count(F.lit(1)).alias("_d"),
+    )
+    width = F.greatest(F.lit(1.0), (F.col("_max") - F.col("_min") + 1.0) * F.lit(float(bucket_size)) / F.col("_d"))
+    bucketed = values.join(span, "_g").select(
+        "_g", "_v", "_c", F.floor((F.col("_v").cast("double") - F.col("_min")) / width).alias("_b")
+    )
+    within = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    local = bucketed.withColumn("_local_end", F.sum("_c").over(within))
+    sizes = local.groupBy("_g", "_b").agg(F.max("_local_end").alias("_size"))
+    before = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_g", "_b",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy("_g")).alias("_n"),
+    )
+    ranked = local.join(offsets, ["_g", "_b"]).select(
+        "_g", "_v", "_n",
+        (F.col("_offset") + F.col("_local_end") - F.col("_c")).alias("_start"),
+        (F.col("_offset") + F.col("_local_end")).alias("_end"),
     )
-    bucket = F.floor((F.col("_v").cast("double") - F.col("_min").cast("double")) / width)
-    cum = _running_counts(values.crossJoin(F.broadcast(span)).select("_v", "_c", bucket.alias("_b")))
-    total = cum.agg(F.sum("_c").alias("_n"))
-    joined = cum.crossJoin(F.broadcast(total))
     aggs = []
     for i, q in enumerate(qs):
         pos = (F.col("_n") - 1).cast("double") * F.lit(float(q))
@@ -139,27 +165,13 @@ def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float], bucket_size
             hit = (F.col("_start") <= rank) & (rank < F.col("_end"))
             aggs.append(F.max(F.when(hit, F.col("_v"))).cast("double").alias(f"_{tag}{i}"))
         aggs.append(F.max(pos - F.floor(pos)).alias(f"_f{i}"))
-    row = joined.agg(*aggs)
+    row = ranked.groupBy("_g").agg(*aggs)
     return row.select(
+        F.col("_g").alias(group),
         *[
             (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(f"q{i}")
             for i in range(len(qs))
-        ]
-    )
-
-
-def _running_counts(values: DataFrame) -> DataFrame:
-    """For (value, count, bucket) rows: each value's rank range [_start, _end) in value order."""
-    within = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    local = values.withColumn("_local_end", F.sum("_c").over(within))
-    sizes = local.groupBy("_b").agg(F.max("_local_end").alias("_size"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_b", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return local.join(offsets, "_b").select(
-        "_v",
-        "_c",
-        (F.col("_offset") + F.col("_local_end") - F.col("_c")).alias("_start"),
-        (F.col("_offset") + F.col("_local_end")).alias("_end"),
+        ],
     )
 
 

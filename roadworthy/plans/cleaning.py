@@ -11,6 +11,7 @@ from roadworthy.operators.cleaning import remove_blank_rows as drop_blank
 from roadworthy.operators.edits import mass_edit, step_edits
 from roadworthy.plans.inputs import edit_list, raw_rows
 from roadworthy.plans.inputs import clean as clean_frame
+from roadworthy.plans.sql import CLEANED_ROWS_CTE, date_sql
 from roadworthy.schema import RAW_COLUMNS
 from roadworthy.session import work_dir
 from roadworthy.sources.tables import write_table
@@ -110,3 +111,39 @@ def validate_raw_rows(spark: SparkSession, folder: str, out: str | None = None)
     """Writes the failed checks of every raw row to a quarantine table and returns it."""
     out = out or work_dir(spark, "tables", "quarantine")
     return _write_and_read(spark, failed_checks(raw_rows(spark, folder)), out)
+
+
+# ---------------------------------------------------------- reference SQL
+
+CLEAN_INSPECTIONS_SQL = f"WITH {CLEANED_ROWS_CTE} SELECT * FROM cleaned"
+
+APPLY_MAKE_EDITS_SQL = f"""WITH {CLEANED_ROWS_CTE},
+m AS (SELECT r.src_file, r.line_no, r.make AS make_raw,
+             CASE WHEN e.from_value IS NOT NULL THEN e.to_value ELSE r.make END AS m2
+      FROM inspection_rows r LEFT JOIN edits_2 e ON r.make = e.from_value)
+SELECT m.src_file, m.line_no, m.make_raw, CASE WHEN e.from_value IS NOT NULL THEN e.to_value ELSE m.m2 END AS make
+FROM m LEFT JOIN edits_3 e ON m.m2 = e.from_value"""
+
+APPLY_MODEL_EDITS_SQL = f"""WITH {CLEANED_ROWS_CTE}
+SELECT r.src_file, r.line_no, r.model AS model_raw, CASE WHEN e.from_value IS NOT NULL THEN e.to_value ELSE r.model END AS model
+FROM inspection_rows r LEFT JOIN edits_5 e ON r.model = e.from_value"""
+
+MAKE_MODEL_KEY_SQL = """SELECT src_file, line_no, make, model, make || '|' || model AS make_model FROM inspection_rows"""
+
+REMOVE_BLANK_ROWS_SQL = """SELECT * FROM inspection_rows
+WHERE model IS NOT NULL AND model <> '' AND body_type IS NOT NULL AND body_type <> ''"""
+
+DROP_REPEATED_DELIVERIES_SQL = """SELECT DISTINCT * FROM inspection_rows"""
+
+
+def _digit_check_sql(c: str) -> str:
+    return f"SELECT src_file, line_no, '{c}' AS reason, {c} AS value FROM inspection_rows WHERE {c} <> '' AND NOT regexp_full_match({c}, '[0-9]+')"
+
+
+VALIDATE_RAW_ROWS_SQL = f"""{_digit_check_sql('vehicle_id')}
+UNION ALL {_digit_check_sql('employee_id')}
+UNION ALL {_digit_check_sql('first_reg_year')}
+UNION ALL SELECT src_file, line_no, 'inspection_date', inspection_date FROM inspection_rows
+          WHERE inspection_date <> '' AND {date_sql('inspection_date')} IS NULL
+UNION ALL SELECT src_file, line_no, 'station_code', station_code FROM inspection_rows WHERE station_code IS NULL OR station_code = ''
+UNION ALL SELECT src_file, line_no, 'verdict', verdict FROM inspection_rows WHERE verdict IS NULL OR verdict = ''"""

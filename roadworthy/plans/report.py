@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.labels import percent_label, rank_tag
 from roadworthy.operators.aggregates import (
-    exact_quantiles,
     failure_counts,
     gini,
+    grouped_quantiles,
     group_counts,
     histogram,
     label_lookup,
@@ -25,7 +25,7 @@ from roadworthy.operators.aggregates import (
     share_of_total,
 )
 from roadworthy.plans.inputs import cleaned_rows, report_rows
-from roadworthy.plans.sql import REPORT_ROWS_CTE
+from roadworthy.plans.sql import CLEANED_ROWS_CTE, REPORT_ROWS_CTE
 from roadworthy.plans.staging import typed_cleaned
 from roadworthy.sources.tables import read_table
 
@@ -356,41 +356,38 @@ FROM r"""
 # ------------------------------------------------------------ profiling
 
 def column_profile_of(typed: DataFrame) -> DataFrame:
-    """Per column: rows, nulls; for bigint and int columns min, quartiles, mean, max."""
-    numeric = {f.name for f in typed.schema.fields if f.dataType.simpleString() in ("bigint", "int")}
+    """Per column: rows, nulls; for bigint and int columns min, quartiles, mean, max.
+
+    Counts come from one wide aggregate; quartiles of all numeric columns come
+    from one grouped exact-quantile pass over (column, value) pairs.
+    """
+    numeric = [f.name for f in typed.schema.fields if f.dataType.simpleString() in ("bigint", "int")]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in typed.columns:
         aggs.append((F.count(F.lit(1)) - F.count(c)).alias(f"_nulls_{c}"))
-        if c in numeric:
-            aggs += [
-                F.min(c).cast("double").alias(f"_min_{c}"),
-                F.avg(c).alias(f"_mean_{c}"),
-                F.max(c).cast("double").alias(f"_max_{c}"),
-            ]
     wide = typed.agg(*aggs)
-    for c in typed.columns:
-        if c in numeric:
-            q = exact_quantiles(typed, c, [0.25, 0.5, 0.75]).select(
-                F.col("q0").alias(f"_q1_{c}"), F.col("q1").alias(f"_median_{c}"), F.col("q2").alias(f"_q3_{c}")
-            )
-            wide = wide.crossJoin(q)
-    none = F.lit(None).cast("double")
-    items = []
-    for i, c in enumerate(typed.columns, start=1):
-        num = c in numeric
-        items.append(
-            F.struct(
-                F.lit(i).alias("position"),
-                F.lit(c).alias("column_name"),
-                F.col("_rows").alias("rows"),
-                F.col(f"_nulls_{c}").cast("bigint").alias("nulls"),
-                *[
-                    (F.col(f"_{s}_{c}") if num else none).alias(s)
-                    for s in ("min", "q1", "median", "mean", "q3", "max")
-                ],
-            )
+    long = typed.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("bigint").alias("_x")) for c in numeric])).alias("_p")
+    ).select("_p._col", "_p._x")
+    moments = long.groupBy("_col").agg(
+        F.min("_x").cast("double").alias("min"), F.avg("_x").alias("mean"), F.max("_x").cast("double").alias("max")
+    )
+    quart = grouped_quantiles(long, "_col", "_x", [0.25, 0.5, 0.75]).select(
+        "_col", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    )
+    stats = moments.join(quart, "_col")
+    items = [
+        F.struct(
+            F.lit(i).alias("position"),
+            F.lit(c).alias("column_name"),
+            F.col("_rows").alias("rows"),
+            F.col(f"_nulls_{c}").cast("bigint").alias("nulls"),
         )
-    return wide.select(F.explode(F.array(*items)).alias("_p")).select("_p.*")
+        for i, c in enumerate(typed.columns, start=1)
+    ]
+    counts = wide.select(F.explode(F.array(*items)).alias("_p")).select("_p.*")
+    out = counts.join(stats, counts["column_name"] == stats["_col"], "left")
+    return out.select("position", "column_name", "rows", "nulls", "min", "q1", "median", "mean", "q3", "max")
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,3 +416,68 @@ def preview_rows_of(cleaned: DataFrame, n: int = 6) -> DataFrame:
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first six cleaned rows in input order."""
     return preview_rows_of(cleaned_rows(spark, folder))
+
+
+# ---------------------------------------------------------- reference SQL
+
+STATION_STRICTNESS_SQL = f"""WITH {REPORT_ROWS_CTE},
+rates AS (SELECT station_code, count(*) FILTER (WHERE verdict <> 'KORRAS') / NULLIF(count(verdict), 0) AS fail_rate,
+                 CAST(count(*) AS BIGINT) AS n_reviews FROM report GROUP BY station_code),
+sup AS (SELECT * FROM rates WHERE n_reviews > 1000),
+top AS (SELECT station_code, 'T' || CAST(row_number() OVER (ORDER BY fail_rate DESC NULLS LAST, station_code ASC NULLS LAST) AS VARCHAR) AS tag,
+               row_number() OVER (ORDER BY fail_rate DESC NULLS LAST, station_code ASC NULLS LAST) AS id FROM sup),
+bot AS (SELECT station_code, 'B' || CAST(row_number() OVER (ORDER BY fail_rate ASC NULLS LAST, station_code ASC NULLS LAST) AS VARCHAR) AS tag,
+               row_number() OVER (ORDER BY fail_rate ASC NULLS LAST, station_code ASC NULLS LAST) AS id FROM sup),
+c AS (SELECT station_code, category, count(*) AS n FROM report GROUP BY station_code, category),
+m AS (SELECT station_code, category FROM
+        (SELECT *, row_number() OVER (PARTITION BY station_code ORDER BY n DESC, category ASC NULLS LAST) AS rn FROM c) WHERE rn = 1),
+mean AS (SELECT avg(fail_rate) AS mean_rate FROM sup)
+SELECT s.station_code, s.n_reviews, s.fail_rate, m.category,
+       (SELECT tag FROM top WHERE top.station_code IS NOT DISTINCT FROM s.station_code AND top.id <= 5) AS top_tag,
+       (SELECT tag FROM bot WHERE bot.station_code IS NOT DISTINCT FROM s.station_code AND bot.id <= 5) AS bottom_tag,
+       mean.mean_rate
+FROM sup s LEFT JOIN m ON s.station_code IS NOT DISTINCT FROM m.station_code CROSS JOIN mean"""
+
+PREVIEW_ROWS_SQL = f"""WITH {CLEANED_ROWS_CTE},
+p AS (SELECT * FROM cleaned ORDER BY src_file, line_no LIMIT 6)
+SELECT CAST(row_number() OVER (ORDER BY src_file, line_no) AS INTEGER) AS preview_no, * FROM p"""
+
+
+def _typed_columns() -> list[tuple[str, str]]:
+    from roadworthy.schema import CLEANED_COLUMNS
+
+    types = {"line_no": "bigint", "employee_id": "bigint", "vehicle_id": "bigint", "first_reg_year": "int", "inspection_date": "date"}
+    return [(c, types.get(c, "string")) for c in CLEANED_COLUMNS]
+
+
+def _profile_sql() -> str:
+    from roadworthy.plans.staging import READ_TYPED_CLEANED_SQL
+
+    parts = []
+    for i, (c, t) in enumerate(_typed_columns(), start=1):
+        if t in ("bigint", "int"):
+            stats = (
+                f"CAST(min({c}) AS DOUBLE), quantile_cont({c}, 0.25), quantile_cont({c}, 0.5), avg({c}), "
+                f"quantile_cont({c}, 0.75), CAST(max({c}) AS DOUBLE)"
+            )
+        else:
+            stats = ", ".join(["CAST(NULL AS DOUBLE)"] * 6)
+        parts.append(
+            f"SELECT {i} AS position, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) - count({c}) AS BIGINT) AS nulls, {stats} FROM typed"
+        )
+    return f"WITH typed AS ({READ_TYPED_CLEANED_SQL})\n" + "\nUNION ALL ".join(parts)
+
+
+def _describe_sql() -> str:
+    from roadworthy.plans.staging import READ_TYPED_CLEANED_SQL
+
+    values = ", ".join(f"({i}, '{c}', '{t}')" for i, (c, t) in enumerate(_typed_columns(), start=1))
+    return (
+        f"WITH typed AS ({READ_TYPED_CLEANED_SQL}), meta(position, column_name, data_type) AS (VALUES {values})\n"
+        "SELECT CAST(position AS INTEGER) AS position, column_name, data_type, (SELECT CAST(count(*) AS BIGINT) FROM typed) AS rows FROM meta"
+    )
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
+DESCRIBE_SCHEMA_SQL = _describe_sql()
