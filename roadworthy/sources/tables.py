@@ -14,19 +14,40 @@ import hashlib
 import json
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER_FOLDER = "_markers"
-_MARKER_SCHEMA = T.StructType(
-    [
-        T.StructField("token", T.StringType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-    ]
-)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Writes (or replaces) a small text file through the cluster's file system."""
+    fs, p = _hadoop_path(spark, path)
+    stream = fs.create(p, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None when it does not exist."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def table_path(folder: str, name: str) -> str:
@@ -83,18 +104,15 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _marker_path(self, name: str) -> str:
-        return f"{self.root}/{MARKER_FOLDER}/{name}"
+        return f"{self.root}/{MARKER_FOLDER}/{name}.json"
 
     def _write_marker(self, name: str, token: str, state: str, row_count: int | None) -> None:
-        marker = self.spark.createDataFrame([(token, state, row_count)], _MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(self._marker_path(name))
+        body = json.dumps({"token": token, "state": state, "row_count": row_count})
+        write_small_file(self.spark, self._marker_path(name), body)
 
     def marker(self, name: str) -> dict | None:
-        try:
-            rows = self.spark.read.schema(_MARKER_SCHEMA).json(self._marker_path(name)).collect()
-        except AnalysisException:
-            return None
-        return rows[0].asDict() if rows else None
+        text = read_small_file(self.spark, self._marker_path(name))
+        return json.loads(text) if text else None
 
     def is_complete(self, name: str, token: str) -> bool:
         m = self.marker(name)
