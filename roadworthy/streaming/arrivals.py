@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving inspection files.
 
-Raw rows arrive as Parquet files in a folder; ``pattern`` picks the files of
-that folder that hold inspection rows. Every job keeps its progress in a
+Raw rows arrive as Parquet files (or folders of part files) in a folder;
+``pattern`` is a glob that picks those holding inspection rows. Every job keeps its progress in a
 checkpoint folder, so a stopped job resumes where it stopped and every
 arriving row counts exactly once:
 
@@ -34,11 +34,11 @@ DEFAULT_LOAD_TIME = "2024-01-15 00:00:00"
 
 
 def arrivals(spark: SparkSession, source: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Streaming DataFrame of raw rows from the Parquet files matching ``pattern`` in ``source``."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", pattern)
+    """Streaming DataFrame of raw rows from the Parquet files or folders matching ``pattern`` in ``source``."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{pattern}")
 
 
 def run(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
