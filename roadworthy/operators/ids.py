@@ -6,8 +6,9 @@ instead splits the rows into ordered buckets (any columns whose lexicographic
 order agrees with the wanted order), numbers rows within each bucket with a
 partitioned window, and adds the bucket's offset: the running sum of the
 counts of the buckets before it. Only the small bucket-count table is ordered
-globally; it holds one row per bucket, so with buckets of up to ``2**20``
-rows it stays small even for billions of rows.
+globally; it holds one row per bucket, so with buckets of up to ``2**16``
+keys it has about 1.5 million rows for 100 billion keys, still one quick
+sort, while each window task holds at most one bucket.
 
 Ids depend only on the data and the order columns, never on partitioning.
 """
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.text import col_of
 
-# Rows per bucket of an ordered numeric column.
-DEFAULT_BUCKET_SIZE = 1 << 20
+# Values per bucket of an ordered numeric column.
+DEFAULT_BUCKET_SIZE = 1 << 16
 
 
 def dense_ids(

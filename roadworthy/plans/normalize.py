@@ -173,26 +173,58 @@ def build_employees(spark: SparkSession, folder: str) -> DataFrame:
     return conform(employees_of(staging_rows(spark, folder)), TABLE_SCHEMAS["employees"])
 
 
+class _Dimensions:
+    """Staging rows and the tables built from them, each materialised once.
+
+    A standalone build needs several of the tables that precede it, and
+    each is read by more than one later step; checkpointing each to the
+    shared folder computes it once and keeps the lineage short.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.staging = checkpointed_staging(spark, folder)
+        self._cache: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = build().checkpoint()
+        return self._cache[name]
+
+    def stations(self) -> DataFrame:
+        return self._get("stations", lambda: stations_of(self.staging))
+
+    def station_employees(self) -> DataFrame:
+        return self._get("station_employees", lambda: station_employees_of(self.staging, self.stations()))
+
+    def inspections(self) -> DataFrame:
+        return self._get("inspections", lambda: inspections_of(self.staging, self.stations(), self.station_employees()))
+
+    def row_map(self) -> DataFrame:
+        return self._get(
+            "row_map",
+            lambda: row_map_of(self.staging, self.stations(), self.station_employees(), self.inspections()),
+        )
+
+    def tokens(self) -> DataFrame:
+        return self._get("tokens", lambda: fault_tokens_of(self.staging))
+
+
 def build_station_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Employee-station bridge with dense ids."""
-    staging = checkpointed_staging(spark, folder)
-    return conform(station_employees_of(staging, stations_of(staging)), TABLE_SCHEMAS["station_employees"])
+    d = _Dimensions(spark, folder)
+    return conform(station_employees_of(d.staging, d.stations()), TABLE_SCHEMAS["station_employees"])
 
 
 def build_inspections(spark: SparkSession, folder: str) -> DataFrame:
     """Inspection facts with dense ids."""
-    staging = checkpointed_staging(spark, folder)
-    stations = stations_of(staging)
-    se = station_employees_of(staging, stations)
-    return conform(inspections_of(staging, stations, se), TABLE_SCHEMAS["inspections"])
+    d = _Dimensions(spark, folder)
+    return conform(inspections_of(d.staging, d.stations(), d.station_employees()), TABLE_SCHEMAS["inspections"])
 
 
 def map_rows_to_inspections(spark: SparkSession, folder: str) -> DataFrame:
     """Staging row to inspection links, matched on station employee, vehicle and date."""
-    staging = checkpointed_staging(spark, folder)
-    stations = stations_of(staging)
-    se = station_employees_of(staging, stations)
-    return row_map_of(staging, stations, se, inspections_of(staging, stations, se))
+    d = _Dimensions(spark, folder)
+    return row_map_of(d.staging, d.stations(), d.station_employees(), d.inspections())
 
 
 def build_faults(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,12 +234,9 @@ def build_faults(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_inspection_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Inspection-fault bridge with dense ids."""
-    staging = checkpointed_staging(spark, folder)
-    stations = stations_of(staging)
-    se = station_employees_of(staging, stations)
-    row_map = row_map_of(staging, stations, se, inspections_of(staging, stations, se))
-    tokens = fault_tokens_of(staging)
-    return conform(inspection_faults_of(tokens, row_map, faults_of(tokens)), TABLE_SCHEMAS["inspection_faults"])
+    d = _Dimensions(spark, folder)
+    tokens = d.tokens()
+    return conform(inspection_faults_of(tokens, d.row_map(), faults_of(tokens).checkpoint()), TABLE_SCHEMAS["inspection_faults"])
 
 
 def load_tables(
