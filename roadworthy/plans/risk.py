@@ -130,3 +130,8 @@ def vehicle_risk(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("p_fail").alias("p_fail")
     )
+
+
+def station_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations ranked by failures beyond what the model predicts for the vehicles they see."""
+    return station_risk(fail_risk_model(spark, folder))
