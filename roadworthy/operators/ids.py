@@ -31,12 +31,14 @@ def dense_ids(
     id_col: str,
     order_by: Sequence[str | Column],
     buckets: Sequence[Column],
-    start: int | Column = 0,
+    start: int | DataFrame = 0,
 ) -> DataFrame:
     """Adds ``id_col`` = start + 1..N in ``order_by`` order as the first column.
 
     ``buckets`` are non-NULL expressions, non-decreasing in ``order_by`` order;
-    rows equal in ``order_by`` may take their ids in either order.
+    rows equal in ``order_by`` may take their ids in either order. ``start`` is
+    a number or a one-row, one-column DataFrame (such as the largest stored
+    id), which is then computed in the same job.
     """
     names = [f"_bucket{i}" for i in range(len(buckets))]
     bucketed = df.withColumns(dict(zip(names, buckets)))
@@ -47,7 +49,11 @@ def dense_ids(
     counts = numbered.groupBy(*names).agg(F.max("_rn").alias("_n"))
     before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
+    if isinstance(start, DataFrame):
+        offsets = offsets.crossJoin(F.broadcast(start.select(F.col(start.columns[0]).alias("_start"))))
+        start_col = F.col("_start")
+    else:
+        start_col = F.lit(start)
     out = numbered.join(offsets, names).withColumn(
         id_col, (F.col("_offset") + F.col("_rn") + start_col).cast("bigint")
     )
@@ -66,7 +72,7 @@ def surrogate_keys(
     id_col: str,
     first_col: str = "row_id",
     tie_break: Sequence[str] = (),
-    start: int | Column = 0,
+    start: int | DataFrame = 0,
 ) -> DataFrame:
     """One row per distinct ``natural_key`` (NULL equal to NULL) with a dense id.
 

@@ -35,7 +35,7 @@ from roadworthy.plans.normalize import (
 )
 from roadworthy.schema import TABLE_NAMES, TABLE_SCHEMAS
 from roadworthy.session import work_dir
-from roadworthy.sources.tables import conform, read_small_file, write_small_file
+from roadworthy.sources.tables import TableStore, conform, input_token, read_small_file, table_path, write_small_file
 
 MONTH = "load_month"
 
@@ -74,8 +74,9 @@ class MonthStore:
         return self.spark.read.parquet(f"{self.root}/{name}").drop(MONTH)
 
 
-def _max_id(df: DataFrame, col: str) -> int:
-    return int(df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0])
+def _max_id(df: DataFrame, col: str) -> DataFrame:
+    """One row: the largest stored id, 0 when none (computed inside the job that uses it)."""
+    return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint").alias("_max"))
 
 
 def _null_safe_anti(df: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
@@ -191,28 +192,24 @@ def load_month(store: MonthStore, month_rows: DataFrame, month: str) -> None:
     store.put(conform(if_new, schemas["inspection_faults"]), "inspection_faults", month)
 
 
-def raw_months(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivery month of every raw row ('' when the file name has none)."""
-    from roadworthy.plans.inputs import raw_rows
-
-    return raw_rows(spark, folder).select(F.coalesce(delivery_month(), F.lit("")).alias("_month"))
-
-
 def incremental_month_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Loads the cleaned rows delivery month by delivery month; returns table row counts."""
-    store = MonthStore(spark, out or work_dir(spark, "monthly_tables", fresh=True))
-    cleaned = raw_months(spark, folder)
-    months = [r["_month"] for r in cleaned.select("_month").distinct().orderBy("_month").collect()]
-    base = cleaned_rows(spark, folder)
+    """Loads the cleaned rows delivery month by delivery month; returns table row counts.
+
+    The rows are cleaned once and written partitioned by delivery month, so
+    each month reads only its own partition.
+    """
+    root = out or work_dir(spark, "monthly_tables", fresh=True)
+    store = MonthStore(spark, root)
+    by_month = TableStore(spark, root)
+    token = input_token(spark, [table_path(folder, "inspection_rows"), table_path(folder, "value_edits")], "months")
+    cleaned = cleaned_rows(spark, folder).withColumn(MONTH, F.coalesce(delivery_month(), F.lit("")))
+    by_month.write_once(cleaned, "_cleaned", token, partition_by=[MONTH])
+    stored = by_month.read("_cleaned")
+    months = [r[MONTH] for r in stored.select(MONTH).distinct().orderBy(MONTH).collect()]
     for month in months:
         if store.is_loaded(month):
             continue
-        # A prefix filter on the file name reaches the Parquet scan (row-group
-        # pruning on src_file), unlike a filter on the extracted month.
-        rows = base.where(F.col("src_file").startswith(f"intake/{month}/")) if month else base.where(
-            F.coalesce(delivery_month(), F.lit("")) == ""
-        )
-        load_month(store, rows, month)
+        load_month(store, stored.where(F.col(MONTH) == month).drop(MONTH), month)
         store.mark_loaded(month)
     counts = [(name, store.read(name).count()) for name in TABLE_NAMES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

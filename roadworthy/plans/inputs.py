@@ -84,7 +84,7 @@ def type_staging(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def number_rows(df: DataFrame, id_col: str = "row_id", start: int = 0) -> DataFrame:
+def number_rows(df: DataFrame, id_col: str = "row_id", start: int | DataFrame = 0) -> DataFrame:
     """row_id 1..N in input order (src_file by code point, then line_no)."""
     return dense_ids(
         df,

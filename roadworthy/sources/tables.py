@@ -135,8 +135,10 @@ class TableStore:
         self._write_marker(name, token, "complete", n)
         return n
 
-    def write_once(self, df: DataFrame, name: str, token: str) -> tuple[int, bool]:
+    def write_once(
+        self, df: DataFrame, name: str, token: str, partition_by: list[str] | None = None
+    ) -> tuple[int, bool]:
         """Writes ``name`` unless it is already complete for ``token``; returns (rows, written)."""
         if self.is_complete(name, token):
             return self.row_count(name), False
-        return self.write(df, name, token), True
+        return self.write(df, name, token, partition_by), True
