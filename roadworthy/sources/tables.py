@@ -75,21 +75,22 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def input_token(spark: SparkSession, paths: Iterable[str], params: object = None) -> str:
     """A digest of the input files (path, size, modification time) and job parameters.
 
-    Only file metadata is listed; the binary file source skips file content
-    when the content column is not selected.
+    Only file metadata is read: the binary file source skips file content when
+    the content column is not selected. The per-file hashes are combined by
+    an order-independent aggregate (XOR and count), so a listing of millions
+    of files is digested on the executors and one row reaches the driver.
     """
-    listing: list[tuple] = []
+    parts = []
     for p in paths:
-        rows = (
+        files = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .load(p)
-            .select("path", "length", "modificationTime")
-            .collect()
+            .select(F.xxhash64("path", "length", "modificationTime").alias("_h"))
         )
-        listing.extend((r.path, r.length, str(r.modificationTime)) for r in rows)
-    listing.sort()
-    blob = json.dumps({"files": listing, "params": params}, sort_keys=True, default=str)
+        row = files.agg(F.bit_xor("_h").alias("x"), F.count(F.lit(1)).alias("n")).first()
+        parts.append((p, row["x"], row["n"]))
+    blob = json.dumps({"inputs": parts, "params": params}, sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()
 
 
