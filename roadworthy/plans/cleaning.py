@@ -113,7 +113,7 @@ def validate_raw_rows(spark: SparkSession, folder: str, out: str | None = None)
     return _write_and_read(spark, failed_checks(raw_rows(spark, folder)), out)
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------ SQL stating each result (DuckDB)
 
 CLEAN_INSPECTIONS_SQL = f"WITH {CLEANED_ROWS_CTE} SELECT * FROM cleaned"
 

@@ -334,7 +334,7 @@ def orphan_key_check(spark: SparkSession, folder: str, out: str | None = None) -
     return orphan_counts({name: store.read(name) for name in TABLE_NAMES})
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------ SQL stating each result (DuckDB)
 
 _STATIONS_CTE = f"""{STAGING_ROWS_CTE},
 st_first AS (SELECT station_name, station_code, min(row_id) AS f FROM staging GROUP BY station_name, station_code),

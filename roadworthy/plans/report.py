@@ -418,7 +418,7 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return preview_rows_of(cleaned_rows(spark, folder))
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------ SQL stating each result (DuckDB)
 
 STATION_STRICTNESS_SQL = f"""WITH {REPORT_ROWS_CTE},
 rates AS (SELECT station_code, count(*) FILTER (WHERE verdict <> 'KORRAS') / NULLIF(count(verdict), 0) AS fail_rate,

@@ -1,4 +1,4 @@
-"""Reference SQL fragments for checking the jobs with DuckDB.
+"""SQL fragments that state what the jobs compute, for checking them with DuckDB.
 
 The views ``inspection_rows``, ``value_edits``, ``category_labels`` and
 ``vehicle_registry`` name the input tables. ``CLEANED_ROWS_CTE`` states the

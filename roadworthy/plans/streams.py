@@ -66,7 +66,7 @@ def stream_vehicle_upsert(
     )
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------ SQL stating each result (DuckDB)
 
 STREAM_STATION_COUNTS_SQL = f"""WITH {REPORT_ROWS_CTE}
 SELECT station_code, CAST(count(*) AS BIGINT) AS n_reviews,

@@ -116,7 +116,7 @@ def unedited_variants(spark: SparkSession, folder: str) -> DataFrame:
     return unedited_variants_of(raw_rows(spark, folder), edit_list(spark, folder))
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------ SQL stating each result (DuckDB)
 
 def _fingerprint_sql(v: str) -> str:
     cleaned = f"regexp_replace(strip_accents(lower({v})), '[^\\p{{L}}\\p{{N}}\\s]', '', 'g')"

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what its SQL states, as a multiset.
+"""Every job with a SQL statement of its result returns what that SQL states, as a multiset.
 
 The SQL constants sit beside the jobs (``<NAME>_SQL`` next to ``name``) and
 run in DuckDB over the same input tables.
@@ -66,7 +66,7 @@ def test_every_job_with_sql_is_found():
 
 
 @pytest.mark.parametrize("module,query,const", PAIRS, ids=[p[1] for p in PAIRS])
-def test_matches_reference_sql_small(spark, sf0001, module, query, const):
+def test_matches_stated_sql_small(spark, sf0001, module, query, const):
     mod = importlib.import_module(f"roadworthy.plans.{module}")
     got = support.spark_rows(getattr(mod, query)(spark, sf0001))
     want = support.duck_rows(support.duck(sf0001), getattr(mod, const))
@@ -77,7 +77,7 @@ ODD = [p for p in PAIRS if p[1] in ODD_CHECKED]
 
 
 @pytest.mark.parametrize("module,query,const", ODD, ids=[p[1] for p in ODD])
-def test_matches_reference_sql_odd_rows(spark, module, query, const):
+def test_matches_stated_sql_odd_rows(spark, module, query, const):
     folder = support.sf_folder("odd")
     mod = importlib.import_module(f"roadworthy.plans.{module}")
     got = support.spark_rows(getattr(mod, query)(spark, folder))
