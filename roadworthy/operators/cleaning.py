@@ -51,6 +51,11 @@ def project(df: DataFrame, columns: Sequence[str] | dict[str, str]) -> DataFrame
     return df.select(*columns)
 
 
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct values of ``columns``; NULLs compare equal. Partial aggregation runs map-side."""
+    return df.select(*columns).distinct()
+
+
 def drop_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drops rows with a NULL in any of ``columns``."""
     return df.dropna(subset=list(columns))

@@ -16,6 +16,13 @@ def read_raw(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     return read_delimited(spark, path, RAW_SCHEMA, sep)
 
 
+def read_typed(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Cleaned rows from headed delimited files, typed: tokens to NULL, ids, years and dates parsed."""
+    from roadworthy.plans.staging import typed_cleaned
+
+    return typed_cleaned(read_delimited(spark, path, CLEANED_SCHEMA, sep))
+
+
 def export_cleaned(spark: SparkSession, cleaned: DataFrame, path: str, sep: str = "\t") -> DataFrame:
     """Writes cleaned rows as headed delimited files, replacing an earlier export; returns them read back."""
     write_delimited(cleaned, path, sep)

@@ -108,3 +108,49 @@ def test_stream_queries_equal_batch(spark, sf0001):
     con = support.duck(sf0001)
     got = support.spark_rows(streams.stream_station_counts(spark, sf0001))
     assert got == support.duck_rows(con, streams.STREAM_STATION_COUNTS_SQL)
+
+
+def test_read_typed_from_text(spark, sf0001, scratch):
+    from roadworthy.plans.export import export_cleaned, read_typed
+    from roadworthy.plans.staging import typed_cleaned
+
+    cleaned = clean(raw_rows(spark, sf0001), edit_list(spark, sf0001))
+    path = os.path.join(scratch, "typed")
+    export_cleaned(spark, cleaned, path)
+    assert support.spark_rows(read_typed(spark, path)) == support.spark_rows(typed_cleaned(cleaned))
+
+
+def test_incremental_months_equal_full_load(spark, sf0001, scratch):
+    """Same tables as one full load; pair and fact ids may differ only by natural key order.
+
+    A station code that gains a second name in a later month pairs earlier rows
+    with the new station, so an appending load numbers those pairs later than a
+    full load does; the tables agree on every natural key.
+    """
+    from roadworthy.plans.incremental import MonthStore, incremental_month_load
+
+    inc = incremental_month_load(spark, sf0001, os.path.join(scratch, "months")).collect()
+    full = normalize.load_inspection_tables(spark, sf0001, os.path.join(scratch, "full")).collect()
+    assert sorted(inc) == sorted(full)
+    months, ref = MonthStore(spark, os.path.join(scratch, "months")), TableStore(spark, os.path.join(scratch, "full"))
+
+    def same(a, b):
+        return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    for name in ["vehicles", "stations", "employees", "faults"]:
+        assert same(months.read(name), ref.read(name)), name
+
+    def natural(read):
+        se = read("station_employees")
+        insp = read("inspections").join(se, "station_employee_id")
+        bridge = read("inspection_faults").join(insp, "inspection_id")
+        keys = ["employee_id", "station_id", "vehicle_id", "verdict", "inspection_date", "inspection_type"]
+        return se.select("employee_id", "station_id"), insp.select(*keys), bridge.select("fault_id", *keys)
+
+    for a, b in zip(natural(months.read), natural(ref.read)):
+        assert same(a, b)
+    for name, col in [("station_employees", "station_employee_id"), ("inspections", "inspection_id")]:
+        ids = sorted(r[0] for r in months.read(name).select(col).collect())
+        assert ids == list(range(1, len(ids) + 1))
+    again = incremental_month_load(spark, sf0001, os.path.join(scratch, "months")).collect()
+    assert sorted(again) == sorted(inc)
