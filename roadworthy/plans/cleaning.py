@@ -108,9 +108,15 @@ def passed_checks(raw: DataFrame) -> DataFrame:
 
 
 def validate_raw_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Writes the failed checks of every raw row to a quarantine table and returns it."""
-    out = out or work_dir(spark, "tables", "quarantine")
-    return _write_and_read(spark, failed_checks(raw_rows(spark, folder)), out)
+    """Writes failed checks to a quarantine table and rows failing none to a valid table.
+
+    ``out`` is the folder of the two tables (``quarantine`` and ``valid``);
+    returns the quarantine table.
+    """
+    out = out or work_dir(spark, "tables", "validation")
+    raw = raw_rows(spark, folder)
+    write_table(passed_checks(raw), f"{out}/valid")
+    return _write_and_read(spark, failed_checks(raw), f"{out}/quarantine")
 
 
 # ------------------------------------------ SQL stating each result (DuckDB)
