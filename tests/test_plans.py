@@ -42,3 +42,23 @@ def test_column_pruning_reaches_scan(spark, sf0001):
     plan = _plan(report.station_counts(spark, sf0001))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line and "station_code" in line]
     assert read_schema and "faults" not in read_schema[0] and "vehicle_id" not in read_schema[0]
+
+
+def test_single_partition_steps_only_see_aggregated_rows(spark, sf0001):
+    """Global orderings (id offsets, station ranks, totals) run after an aggregate, never on rows."""
+    frames = [
+        inputs.staging_rows(spark, sf0001),
+        normalize.build_inspections(spark, sf0001),
+        analysis.retest_outcomes(spark, sf0001),
+        report.pareto_curve(spark, sf0001),
+        report.station_strictness(spark, sf0001),
+        report.column_profile(spark, sf0001),
+    ]
+    for df in frames:
+        buf = io.StringIO()
+        with redirect_stdout(buf):
+            df.explain()
+        lines = buf.getvalue().splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                assert "Aggregate" in lines[i + 1], lines[i + 1]

@@ -7,6 +7,7 @@ run in DuckDB over the same input tables.
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 import support
@@ -79,6 +80,8 @@ ODD = [p for p in PAIRS if p[1] in ODD_CHECKED]
 @pytest.mark.parametrize("module,query,const", ODD, ids=[p[1] for p in ODD])
 def test_matches_stated_sql_odd_rows(spark, module, query, const):
     folder = support.sf_folder("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
     mod = importlib.import_module(f"roadworthy.plans.{module}")
     got = support.spark_rows(getattr(mod, query)(spark, folder))
     want = support.duck_rows(support.duck(folder), getattr(mod, const))
