@@ -94,3 +94,15 @@ def test_mass_edit_is_single_pass_and_exact(spark):
     df = spark.createDataFrame([("A",), ("B",), ("x",), ("a",), ("",), (None,)], "make string")
     out = [r.make for r in mass_edit(df, "make", step_edits(edits, 2, "make")).collect()]
     assert sorted(out, key=str) == sorted(["B", "C", "y", "a", "", None], key=str)
+
+
+def test_shares_and_cumulative_share_close_at_one(spark, sf0001):
+    from roadworthy.plans import report
+    from roadworthy.plans.inputs import report_rows
+
+    rows = report_rows(spark, sf0001)
+    shares = report.category_share_of(rows, spark.createDataFrame([], "code string, label string")).collect()
+    assert sum(r.share for r in shares) == pytest.approx(1.0)
+    curve = report.pareto_curve_of(rows).orderBy("rank").collect()
+    assert curve[-1].cum_share == pytest.approx(1.0) and curve[-1].point_share == pytest.approx(1.0)
+    assert sum(r.n for r in curve) == rows.count()
