@@ -125,8 +125,11 @@ def load_month(store: MonthStore, month_rows: DataFrame, month: str) -> None:
 
     # rows that can form new pairs: this month's, and earlier rows of codes with a new station
     new_codes = new_stations.where(F.col("station_code").isNotNull()).select("station_code").distinct()
-    touched = prev_staging.join(new_codes, "station_code", "left_semi")
-    candidates = new_staging.unionByName(touched)
+    if new_codes.limit(1).count():
+        candidates = new_staging.unionByName(prev_staging.join(new_codes, "station_code", "left_semi"))
+    else:
+        # No station is new this month, so earlier rows form no new pairs.
+        candidates = new_staging
     codes = stations.where(F.col("station_code").isNotNull()).select("station_id", "station_code")
 
     pairs = (
