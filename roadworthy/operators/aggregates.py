@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.labels import PASS_VALUE, fail_flag
 from roadworthy.functions.text import col_of
+from roadworthy.session import checkpoint_root
 
 
 def group_counts(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:
@@ -123,26 +124,27 @@ def grouped_quantiles(
     """Exact quantiles of ``value`` per ``group`` by linear interpolation, distributed.
 
     The q-quantile lies at 0-based rank (n - 1) * q of the sorted values. The
-    values are pre-aggregated into (group, value, count) triples, which get
-    their rank ranges from running sums within value-range buckets plus bucket
-    offsets (a bucket holds about ``bucket_size`` distinct values), and only
-    the triples covering the wanted ranks feed the result. No task holds more
-    than one bucket of distinct values, however large or skewed a group is.
-    Returns one row per group with a non-NULL value: ``group, q0, q1, ...``.
+    values are pre-aggregated into (group, value, count) triples and range
+    partitioned on (group, value) into about distinct / ``bucket_size``
+    partitions; Spark samples the range bounds, so partitions hold about equal
+    numbers of distinct values however the values are spread. The partition
+    id is then an order-preserving bucket (materialised in the checkpoint
+    folder, so the sampled bounds are fixed). Each triple gets its rank range
+    from running sums within its bucket plus bucket offsets per group, and
+    only the triples covering the wanted ranks feed the result. No task holds
+    more than about one bucket of distinct values. Returns one row per group
+    with a non-NULL value: ``group, q0, q1, ...``.
     """
+    checkpoint_root(df.sparkSession)
     values = (
         df.where(F.col(value).isNotNull())
         .groupBy(F.col(group).alias("_g"), F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    span = values.groupBy("_g").agg(
-        F.min("_v").cast("double").alias("_min"),
-        F.max("_v").cast("double").alias("_max"),
-        F.count(F.lit(1)).alias("_d"),
-    )
-    width = F.greatest(F.lit(1.0), (F.col("_max") - F.col("_min") + 1.0) * F.lit(float(bucket_size)) / F.col("_d"))
-    bucketed = values.join(span, "_g").select(
-        "_g", "_v", "_c", F.floor((F.col("_v").cast("double") - F.col("_min")) / width).alias("_b")
+    ).checkpoint()
+    distinct = values.count()
+    parts = max(1, -(-distinct // bucket_size))
+    bucketed = (
+        values.repartitionByRange(parts, "_g", "_v").withColumn("_b", F.spark_partition_id()).checkpoint()
     )
     within = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     local = bucketed.withColumn("_local_end", F.sum("_c").over(within))
