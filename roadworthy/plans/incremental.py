@@ -201,10 +201,12 @@ def incremental_month_load(spark: SparkSession, folder: str, out: str | None = N
     The rows are cleaned once and written partitioned by delivery month, so
     each month reads only its own partition.
     """
-    root = out or work_dir(spark, "monthly_tables", fresh=True)
+    token = input_token(spark, [table_path(folder, "inspection_rows"), table_path(folder, "value_edits")], "months")
+    # Without an explicit folder the load lives in a folder named by its input,
+    # so a rerun over the same input skips the months already loaded.
+    root = out or work_dir(spark, "monthly_tables", token[:16])
     store = MonthStore(spark, root)
     by_month = TableStore(spark, root)
-    token = input_token(spark, [table_path(folder, "inspection_rows"), table_path(folder, "value_edits")], "months")
     cleaned = cleaned_rows(spark, folder).withColumn(MONTH, F.coalesce(delivery_month(), F.lit("")))
     by_month.write_once(cleaned, "_cleaned", token, partition_by=[MONTH])
     stored = by_month.read("_cleaned")
