@@ -397,3 +397,32 @@ per AS (SELECT k.station_code, CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILT
                sum(nat.r) AS expected
         FROM k JOIN nat ON k.category IS NOT DISTINCT FROM nat.category GROUP BY k.station_code)
 SELECT *, CASE WHEN expected <> 0 THEN observed / expected END AS ratio FROM per"""
+
+
+def retest_pass_rates_of(staging: DataFrame, within_days: int = 30, pass_value: str = PASS_VALUE) -> DataFrame:
+    """Per station of the failed row: failed rows, those followed by another
+    inspection within ``within_days`` days, those whose next inspection in
+    that time passed, and the pass share of the failed rows."""
+    retests = retest_outcomes_of(staging, pass_value)
+    stations = staging.select("row_id", "station_code")
+    soon = F.col("days_to_next") <= F.lit(within_days)
+    per = retests.join(stations, "row_id").groupBy("station_code").agg(
+        F.count(F.lit(1)).alias("failed_rows"),
+        F.count_if(soon).alias("retested"),
+        F.count_if(soon & (F.col("next_verdict") == F.lit(pass_value))).alias("passed"),
+    )
+    return per.withColumn("pass_rate", F.col("passed") / F.col("failed_rows"))
+
+
+def retest_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a failed vehicle is retested and passes within 30 days, per station."""
+    return retest_pass_rates_of(staging_rows(spark, folder))
+
+
+RETEST_PASS_RATES_SQL = f"""WITH o AS ({RETEST_OUTCOMES_SQL}),
+s AS (WITH {STAGING_ROWS_CTE} SELECT row_id, station_code FROM staging)
+SELECT s.station_code, CAST(count(*) AS BIGINT) AS failed_rows,
+       CAST(count(*) FILTER (WHERE o.days_to_next <= 30) AS BIGINT) AS retested,
+       CAST(count(*) FILTER (WHERE o.days_to_next <= 30 AND o.next_verdict = 'KORRAS') AS BIGINT) AS passed,
+       count(*) FILTER (WHERE o.days_to_next <= 30 AND o.next_verdict = 'KORRAS') / count(*) AS pass_rate
+FROM o JOIN s ON o.row_id = s.row_id GROUP BY s.station_code"""
