@@ -154,3 +154,13 @@ def test_incremental_months_equal_full_load(spark, sf0001, scratch):
         assert ids == list(range(1, len(ids) + 1))
     again = incremental_month_load(spark, sf0001, os.path.join(scratch, "months")).collect()
     assert sorted(again) == sorted(inc)
+
+
+def test_command_line_load(spark, sf0001, scratch, capsys):
+    from roadworthy.__main__ import main
+
+    main(["load", sf0001, os.path.join(scratch, "cli"), "--master", "local[2]"])
+    printed = capsys.readouterr().out
+    for name in ("vehicles", "stations", "inspection_faults"):
+        assert name in printed
+    assert TableStore(spark, os.path.join(scratch, "cli")).read("stations").count() > 0
