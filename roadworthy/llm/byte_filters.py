@@ -151,13 +151,13 @@ def train_filters(docs: DataFrame, labelled: DataFrame) -> ByteFilters | None:
     return ByteFilters().fit(texts, labels) if len(set(labels)) == 2 else None
 
 
-def score_texts(docs: DataFrame, model: ByteFilters | None, text_col: str = "text") -> DataFrame:
-    """The other columns of ``docs`` with ``score``, the probability of label 1."""
+def score_texts(docs: DataFrame, model: ByteFilters | None, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """The other columns of ``docs`` with the probability of label 1 in ``score_col``."""
 
     def prepare():
         return lambda texts: [model.score(texts) if model else [0.5] * len(texts)]
 
-    return map_texts(docs, text_col, "score double", prepare)
+    return map_texts(docs, text_col, f"{score_col} double", prepare)
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,6 +166,14 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label is not null")
 
 
+def keep_likely_good(docs: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``docs`` that the network, trained on those with labels in ``folder``, scores 0.5 or more."""
+    labelled = quality_labels(docs.sparkSession, folder)
+    model = train_filters(docs.select("doc_id", "text"), labelled.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    scored = score_texts(docs.select("*", F.col("text").alias("_scored")), model, "_scored", "_score")
+    return scored.where("_score >= 0.5").select(*docs.columns)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; those of the third fold are held out from learning."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
