@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadworthy.llm.storage import stored
 from roadworthy.sources.tables import read_table
 
 BUCKETS = 1 << 14
@@ -176,5 +177,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    kept = score_quality(docs.select(text_col, F.lit(0).alias("_no_id")), "_no_id", text_col).where("kept").select("_row")
+    scored = score_quality(docs.select(text_col, F.lit(0).alias("_no_id")), "_no_id", text_col)
+    # Written first: pushed below the scoring, the filter would repeat the form counts inside itself.
+    kept = stored(scored.select("_row", "kept"), "verdicts").where("kept")
     return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").drop("_row")
