@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from roadworthy.functions.text import col_of
 
 
-def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
+def _accent_table(first: int = 0x00C0, last: int = 0x1EFF) -> tuple[str, str]:
     """Accented Latin letters and their base letters, built by rule.
 
-    A letter of the Latin-1 Supplement and Latin Extended-A/B blocks folds to
-    the first character of its canonical decomposition when that is an ASCII
+    A letter up to the Latin Extended Additional block (U+1EFF) folds to the first character of its canonical decomposition when that is an ASCII
     letter (ä -> a, É -> E, š -> s). Letters without such a decomposition,
     like ø or ß, are left alone.
     """

@@ -44,9 +44,9 @@ def dense_ids(
     bucketed = df.withColumns(dict(zip(names, buckets)))
     within = Window.partitionBy(*names).orderBy(*[col_of(c) for c in order_by])
     numbered = bucketed.withColumn("_rn", F.row_number().over(within))
-    # Bucket sizes come from the numbered rows, so the input is shuffled once;
-    # the aggregate and the join reuse the window's hash partitioning.
-    counts = numbered.groupBy(*names).agg(F.max("_rn").alias("_n"))
+    # Bucket sizes are counted where the input is read: one row per bucket and task
+    # is shuffled for them, and the full rows are shuffled once, for the window.
+    counts = bucketed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if isinstance(start, DataFrame):

@@ -29,7 +29,7 @@ def clean_inspections(spark: SparkSession, folder: str, out: str | None = None)
     is added; rows with a blank model, then a blank body type, are removed.
     Returns the written table.
     """
-    out = out or work_dir(spark, "tables", "cleaned")
+    out = out or work_dir(spark, "tables", "cleaned", fresh=True)
     return _write_and_read(spark, clean_frame(raw_rows(spark, folder), edit_list(spark, folder)), out)
 
 
@@ -67,8 +67,8 @@ def drop_repeated_deliveries(spark: SparkSession, folder: str, out: str | None =
     under new line numbers are different lines and all stay. The shuffle is
     on a nearly unique key and is pre-combined map-side.
     """
-    out = out or work_dir(spark, "tables", "deduplicated")
-    return _write_and_read(spark, raw_rows(spark, folder).dropDuplicates(["src_file", "line_no"]), out)
+    out = out or work_dir(spark, "tables", "deduplicated", fresh=True)
+    return _write_and_read(spark, raw_rows(spark, folder).distinct(), out)
 
 
 # Quarantine checks: reason -> condition under which a cell fails.
@@ -113,7 +113,7 @@ def validate_raw_rows(spark: SparkSession, folder: str, out: str | None = None)
     ``out`` is the folder of the two tables (``quarantine`` and ``valid``);
     returns the quarantine table.
     """
-    out = out or work_dir(spark, "tables", "validation")
+    out = out or work_dir(spark, "tables", "validation", fresh=True)
     raw = raw_rows(spark, folder)
     write_table(passed_checks(raw), f"{out}/valid")
     return _write_and_read(spark, failed_checks(raw), f"{out}/quarantine")

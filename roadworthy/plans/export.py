@@ -31,7 +31,7 @@ def export_cleaned(spark: SparkSession, cleaned: DataFrame, path: str, sep: str
 
 def export_cleaned_delimited(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Exports the cleaned rows as tab-separated files and reads them back."""
-    path = out or work_dir(spark, "exports", "cleaned_tsv")
+    path = out or work_dir(spark, "exports", "cleaned_tsv", fresh=True)
     return export_cleaned(spark, cleaned_rows(spark, folder), path)
 
 

@@ -20,7 +20,6 @@ else reads only the new month's rows plus the stored dimensions.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +34,11 @@ from roadworthy.plans.normalize import (
 )
 from roadworthy.schema import TABLE_NAMES, TABLE_SCHEMAS
 from roadworthy.session import work_dir
-from roadworthy.sources.tables import TableStore, conform, input_token, read_small_file, table_path, write_small_file
+from roadworthy.sources.tables import TableStore, conform, input_token, list_names, path_key, read_small_file, table_path, write_small_file
 
 MONTH = "load_month"
+# Stands for the month of files whose names don't tell one.
+UNDATED = "undated"
 
 
 class MonthStore:
@@ -56,15 +57,16 @@ class MonthStore:
     def mark_loaded(self, month: str) -> None:
         write_small_file(self.spark, self._done(month), month)
 
-    def before(self, name: str, month: str, schema) -> DataFrame:
-        """Rows of ``name`` stored by months before ``month`` (empty when none)."""
-        try:
-            df = self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        if MONTH not in df.columns:
+    def others(self, name: str, month: str, schema) -> DataFrame:
+        """Rows of ``name`` stored by all completed months but ``month``, later ones included.
+
+        What a stopped load left of an unfinished month is not read.
+        """
+        done = [n.removesuffix(".done") for n in list_names(self.spark, f"{self.root}/_months") if n.endswith(".done")]
+        paths = [f"{self.root}/{name}/{MONTH}={m}" for m in done if m != month]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return df.where(F.col(MONTH) < F.lit(month)).select(*schema.fieldNames())
+        return self.spark.read.parquet(*paths).select(*schema.fieldNames())
 
     def put(self, df: DataFrame, name: str, month: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/{MONTH}={month}")
@@ -104,8 +106,8 @@ def load_month(store: MonthStore, month_rows: DataFrame, month: str) -> None:
     """Appends one delivery month's new keys to the stored tables."""
     schemas = dict(TABLE_SCHEMAS)
     staging_schema = number_rows(type_staging(month_rows.limit(0))).schema
-    prev = {name: store.before(name, month, schemas[name]) for name in TABLE_NAMES}
-    prev_staging = store.before("staging", month, staging_schema)
+    prev = {name: store.others(name, month, schemas[name]) for name in TABLE_NAMES}
+    prev_staging = store.others("staging", month, staging_schema)
 
     new_staging = store.put(number_rows(type_staging(month_rows), start=_max_id(prev_staging, "row_id")), "staging", month)
     new_staging = new_staging.select(*staging_schema.fieldNames())
@@ -202,12 +204,16 @@ def incremental_month_load(spark: SparkSession, folder: str, out: str | None = N
     each month reads only its own partition.
     """
     token = input_token(spark, [table_path(folder, "inspection_rows"), table_path(folder, "value_edits")], "months")
-    # Without an explicit folder the load lives in a folder named by its input,
-    # so a rerun over the same input skips the months already loaded.
-    root = out or work_dir(spark, "monthly_tables", token[:16])
+    # Without an explicit folder the load lives in one named by the source path and the
+    # edit list, so a rerun skips the months already loaded, also when more have arrived.
+    source = path_key(folder) + input_token(spark, [table_path(folder, "value_edits")])[:16]
+    root = out or work_dir(spark, "monthly_tables", source)
+    if (read_small_file(spark, f"{root}/_source") or source) != source:
+        raise ValueError(f"{root} holds tables loaded from another folder or with another edit list")
+    write_small_file(spark, f"{root}/_source", source)
     store = MonthStore(spark, root)
     by_month = TableStore(spark, root)
-    cleaned = cleaned_rows(spark, folder).withColumn(MONTH, F.coalesce(delivery_month(), F.lit("")))
+    cleaned = cleaned_rows(spark, folder).withColumn(MONTH, F.coalesce(delivery_month(), F.lit(UNDATED)))
     by_month.write_once(cleaned, "_cleaned", token, partition_by=[MONTH])
     stored = by_month.read("_cleaned")
     months = [r[MONTH] for r in stored.select(MONTH).distinct().orderBy(MONTH).collect()]

@@ -18,7 +18,7 @@ from roadworthy.plans.normalize import load_tables
 from roadworthy.plans.staging import typed_cleaned
 from roadworthy.schema import TABLE_NAMES
 from roadworthy.session import work_dir
-from roadworthy.sources.tables import TableStore, input_token, read_table, table_path
+from roadworthy.sources.tables import TableStore, input_token, path_key, read_table, table_path
 
 REPORT_TABLES = [
     "station_counts",
@@ -91,7 +91,7 @@ def inspection_report(spark: SparkSession, folder: str, out: str | None = None)
     so the tables of a run are consistent with each other. Returns one row
     per written table: table_name, row_count.
     """
-    store = TableStore(spark, out or work_dir(spark, "report"))
+    store = TableStore(spark, out or work_dir(spark, "report", path_key(folder)))
     token = _token(spark, folder, ["inspection_rows", "value_edits", "category_labels"], "report")
     store.write(cleaned_rows(spark, folder), "cleaned", token)
     counts = write_report(store, store.read("cleaned"), read_table(spark, folder, "category_labels"), token, replace=True)
@@ -106,7 +106,7 @@ def inspection_batch_run(spark: SparkSession, folder: str, out: str | None = Non
     Load and report both read the written cleaned table. Returns one row per
     table written or kept: stage, table_name, row_count.
     """
-    store = TableStore(spark, out or work_dir(spark, "batch"))
+    store = TableStore(spark, out or work_dir(spark, "batch", path_key(folder)))
     token = _token(spark, folder, ["inspection_rows", "value_edits", "category_labels"], "batch")
     out_rows: list[tuple] = []
 

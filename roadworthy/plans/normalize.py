@@ -33,7 +33,7 @@ from roadworthy.plans.inputs import staging_rows
 from roadworthy.plans.sql import STAGING_ROWS_CTE
 from roadworthy.schema import TABLE_NAMES, TABLE_SCHEMAS, VEHICLE_ATTRIBUTES
 from roadworthy.session import work_dir
-from roadworthy.sources.tables import TableStore, conform, input_token, table_path
+from roadworthy.sources.tables import TableStore, conform, input_token, path_key, table_path
 
 
 # ------------------------------------------------------------ dimensions
@@ -285,7 +285,7 @@ def load_inspection_tables(
     completes the missing tables and leaves complete ones as they are.
     Returns one row per written table: table_name, row_count.
     """
-    store = TableStore(spark, out or work_dir(spark, "inspection_tables"))
+    store = TableStore(spark, out or work_dir(spark, "inspection_tables", path_key(folder)))
     token = input_token(
         spark, [table_path(folder, "inspection_rows"), table_path(folder, "value_edits")], "load"
     )
@@ -328,7 +328,7 @@ def orphan_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def orphan_key_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Loads the seven tables and counts foreign key values without a parent row."""
-    root = out or work_dir(spark, "inspection_tables")
+    root = out or work_dir(spark, "inspection_tables", path_key(folder))
     load_inspection_tables(spark, folder, root).collect()
     store = TableStore(spark, root)
     return orphan_counts({name: store.read(name) for name in TABLE_NAMES})

@@ -10,7 +10,7 @@ from roadworthy.plans.inputs import staging_rows
 from roadworthy.plans.normalize import BUILD_VEHICLES_SQL, vehicles_of
 from roadworthy.schema import VEHICLE_ATTRIBUTES
 from roadworthy.session import work_dir
-from roadworthy.sources.tables import TableStore, input_token, read_table, table_path
+from roadworthy.sources.tables import TableStore, input_token, path_key, read_table, table_path
 from roadworthy.streaming.arrivals import DEFAULT_LOAD_TIME
 
 REGISTRY_COLUMNS = ["vehicle_id", *VEHICLE_ATTRIBUTES, "stored_at"]
@@ -34,7 +34,7 @@ def upsert_vehicle_registry(
     The merged table is written next to a completion marker; readers take it
     only once the marker says complete, so a stopped write is never used.
     """
-    store = TableStore(spark, out or work_dir(spark, "registry"))
+    store = TableStore(spark, out or work_dir(spark, "registry", path_key(folder)))
     token = input_token(
         spark,
         [table_path(folder, t) for t in ("inspection_rows", "value_edits", "vehicle_registry")],

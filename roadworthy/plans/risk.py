@@ -5,8 +5,8 @@ category, make, model (make|model) and station, learned on the training
 split only (target encoding with an additive prior). The encodings are
 grouped aggregates joined back to the rows, so high-cardinality makes and
 models cost one shuffle each and no wide one-hot vectors. A logistic
-regression (Spark ML, distributed) combines them. The rows are split at
-random into training and held-out rows; held-out AUC measures the model.
+regression (Spark ML, distributed) combines them. The vehicles are split by a
+hash into training and held-out ones; held-out AUC measures the model.
 
 ``fail_risk_model`` returns every scored row; ``station_risk`` ranks
 stations by failures beyond what their vehicles predict, and
@@ -15,6 +15,8 @@ stations by failures beyond what their vehicles predict, and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -51,11 +53,13 @@ def _logit(s, n, prior, weight):
     return F.log((s + F.lit(weight) * prior) / (n - s + F.lit(weight) * (F.lit(1.0) - prior)))
 
 
-def fit_encodings(train: DataFrame, weight: float = PRIOR_WEIGHT) -> tuple[DataFrame, dict[str, DataFrame]]:
+def fit_encodings(
+    train: DataFrame, weight: float = PRIOR_WEIGHT, encoded: Sequence[str] = ENCODED
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The overall failure rate and, per feature, the smoothed log-odds of each value."""
     prior = train.agg(F.avg("fail").alias("_p"))
     tables = {}
-    for c in ENCODED:
+    for c in encoded:
         stats = train.groupBy(c).agg(F.sum("fail").alias("_s"), F.count(F.lit(1)).alias("_n"))
         tables[c] = stats.crossJoin(F.broadcast(prior)).select(
             F.col(c).alias(f"_{c}"), _logit(F.col("_s"), F.col("_n"), F.col("_p"), weight).alias(f"te_{c}")
@@ -78,18 +82,21 @@ def encode(df: DataFrame, prior: DataFrame, tables: dict[str, DataFrame], weight
     ).drop("_p")
 
 
-FEATURES = ["age_value", "age_missing", *[f"te_{c}" for c in ENCODED]]
-
+def fail_risk_model_of(rows: DataFrame, seed: int = SEED, encoded: Sequence[str] = ENCODED) -> DataFrame:
+    """Scores every row with a known verdict: p_fail, the split it belongs to, and held-out AUC.
 
-def fail_risk_model_of(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Scores every row with a known verdict: p_fail, the split it belongs to, and held-out AUC."""
+    ``encoded`` are the features learned from their failure rates. All rows of a vehicle are in one split.
+    """
     # Materialised once in the shared checkpoint folder: the split and the
     # encodings then read the same rows however often they are recomputed.
     checkpoint_root(rows.sparkSession)
     data = risk_rows(rows).checkpoint()
-    train, test = data.randomSplit([TRAIN_SHARE, 1.0 - TRAIN_SHARE], seed)
-    prior, tables = fit_encodings(train)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    vehicle = F.coalesce(F.col("vehicle_id").cast("string"), F.concat_ws(":", "src_file", "line_no"))
+    in_train = F.pmod(F.xxhash64(vehicle, F.lit(seed)), F.lit(100)) < round(100 * TRAIN_SHARE)
+    train, test = data.where(in_train), data.where(~in_train)
+    prior, tables = fit_encodings(train, encoded=encoded)
+    features = ["age_value", "age_missing", *[f"te_{c}" for c in encoded]]
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="fail", maxIter=50, regParam=0.001).fit(
         assembler.transform(encode(train, prior, tables))
     )
@@ -133,5 +140,9 @@ def vehicle_risk(scored: DataFrame) -> DataFrame:
 
 
 def station_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Stations ranked by failures beyond what the model predicts for the vehicles they see."""
-    return station_risk(fail_risk_model(spark, folder))
+    """Stations ranked by failures beyond what the model predicts for the vehicles they see.
+
+    The station itself is no feature here: its strictness is what the ranking looks for.
+    """
+    of_vehicles = [c for c in ENCODED if c != "station_code"]
+    return station_risk(fail_risk_model_of(report_rows(spark, folder), encoded=of_vehicles))

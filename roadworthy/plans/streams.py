@@ -1,7 +1,6 @@
 """Streaming jobs run over the inspection rows of a folder.
 
-Each job streams the ``inspection_rows`` files of ``folder`` (one file per
-micro-batch), keeps its checkpoint and output under ``out`` (by default a
+Each job streams the ``inspection_rows`` files of ``folder``, keeps its checkpoint and output under ``out`` (by default a
 folder under the shared checkpoint root named by the job and its input) and
 returns the published result. Running a job again on the same folder resumes
 it: only files that arrived since its last batch are read.
@@ -16,7 +15,7 @@ from roadworthy.plans.cleaning import CLEAN_INSPECTIONS_SQL
 from roadworthy.plans.registry import UPSERT_VEHICLE_REGISTRY_SQL
 from roadworthy.plans.sql import REPORT_ROWS_CTE, date_sql
 from roadworthy.session import work_dir
-from roadworthy.sources.tables import input_token, read_table, table_path
+from roadworthy.sources.tables import path_key, read_table
 from roadworthy.streaming.arrivals import (
     DEFAULT_LOAD_TIME,
     arrivals,
@@ -30,34 +29,31 @@ ROWS_PATTERN = "inspection_rows*.parquet"
 
 
 def _base(spark: SparkSession, name: str, out: str | None, folder: str) -> str:
-    """The job's folder: ``out``, or one named by the job and its input under the shared root.
+    """The job's folder: ``out``, or one named by the job and the source path under the shared root.
 
-    A rerun over the same input resumes from the same checkpoint.
+    So a rerun resumes from the same checkpoint, also after more files have arrived.
     """
-    if out:
-        return out
-    token = input_token(spark, [table_path(folder, t) for t in ("inspection_rows", "value_edits", "vehicle_registry")], name)
-    return work_dir(spark, "streams", name, token[:16])
+    return out or work_dir(spark, "streams", name, path_key(folder))
 
 
 def stream_clean_arrivals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Cleans rows as their files arrive, appending to the cleaned table exactly once."""
     base = _base(spark, "clean_arrivals", out, folder)
-    stream = arrivals(spark, folder, ROWS_PATTERN, files_per_batch=1)
+    stream = arrivals(spark, folder, ROWS_PATTERN)
     return clean_arrivals(spark, stream, edit_list(spark, folder), f"{base}/cleaned", f"{base}/checkpoint")
 
 
 def stream_station_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Running per-station inspection, failure and unknown-verdict counts."""
     base = _base(spark, "station_counts", out, folder)
-    stream = arrivals(spark, folder, ROWS_PATTERN, files_per_batch=1)
+    stream = arrivals(spark, folder, ROWS_PATTERN)
     return station_counts_stream(spark, stream, edit_list(spark, folder), f"{base}/counts", f"{base}/checkpoint")
 
 
 def stream_monthly_fail_rates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Running failure rates per inspection month, late rows included."""
     base = _base(spark, "monthly_fail_rates", out, folder)
-    stream = arrivals(spark, folder, ROWS_PATTERN, files_per_batch=1)
+    stream = arrivals(spark, folder, ROWS_PATTERN)
     return monthly_fail_rates_stream(spark, stream, edit_list(spark, folder), f"{base}/rates", f"{base}/checkpoint")
 
 
@@ -66,7 +62,7 @@ def stream_vehicle_upsert(
 ) -> DataFrame:
     """The stored registry plus vehicles first seen in arriving rows, first row winning."""
     base = _base(spark, "vehicle_upsert", out, folder)
-    stream = arrivals(spark, folder, ROWS_PATTERN, files_per_batch=1)
+    stream = arrivals(spark, folder, ROWS_PATTERN)
     registry = read_table(spark, folder, "vehicle_registry")
     return vehicle_upsert_stream(
         spark, stream, edit_list(spark, folder), registry, f"{base}/log", f"{base}/checkpoint", load_time

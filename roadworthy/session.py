@@ -10,6 +10,7 @@ fresh scratch folder of its own, which is then also set as the checkpoint dir.
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -56,10 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     scratch folder is made and set as the checkpoint dir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    master = spark.sparkContext.master
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="roadworthy-")
         log.warning("spark.checkpoint.dir is unset; using local scratch folder %s", root)
         spark.sparkContext.setCheckpointDir(root)

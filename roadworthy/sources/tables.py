@@ -50,6 +50,17 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, p = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def path_key(path: str) -> str:
+    """A short name for a path, the same in every run."""
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

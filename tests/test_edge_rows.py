@@ -20,25 +20,25 @@ from roadworthy.schema import RAW_SCHEMA
 N = None
 ROWS = [
     # station_name, station_code, employee_id, vehicle_id, date, type, verdict, make, model, year, category, body, faults
-    ("Alpha", "A", "1", "100", "2023-01-05", "REGULAR", "FAILED", "O.K.", "E 300", "2005", "M1", "SEDAN", "F1; F2"),
-    ("Alpha", "A", "1", "100", "2023-01-05", "REPEAT", "KORRAS", "OK", "300 E", "2005", "M1", "SEDAN", N),
-    ("Alpha", "A", "1", "100", "2023-01-05", "REGULAR", "FAILED", "O&K", "300 E", "2006", "M1", "SEDAN", "F2;"),
-    ("Beta", "B", "1", "101", "2023-02-01", "REGULAR", "KORRAS", "KRÄMER", "4,0", "2010", "N1", "VAN", N),
-    ("Beta Two", "B", "2", "102", "2023-02-02", "REGULAR", N, "DONGFENG", "4.0", "2015", "M1", "SEDAN", N),
+    ("Alpha", "A", "1", "100", "2023-01-05", "REGULAR", "FAILED", "Q.T.", "V 71", "2005", "M1", "SEDAN", "F1; F2"),
+    ("Alpha", "A", "1", "100", "2023-01-05", "REPEAT", "KORRAS", "QT", "71 V", "2005", "M1", "SEDAN", N),
+    ("Alpha", "A", "1", "100", "2023-01-05", "REGULAR", "FAILED", "Q+T", "71 V", "2006", "M1", "SEDAN", "F2;"),
+    ("Beta", "B", "1", "101", "2023-02-01", "REGULAR", "KORRAS", "BLÄUER", "6,8", "2010", "N1", "VAN", N),
+    ("Beta Two", "B", "2", "102", "2023-02-02", "REGULAR", N, "FARWIND", "6.8", "2015", "M1", "SEDAN", N),
     ("Gamma", "C", N, "103", "2023-03-01", "REGULAR", "FAILED", N, "X1", "1999", "O1", "BOX", "F9"),
     ("Gamma", "C", "3", "104", "2023-03-02", "REGULAR", "KORRAS", "ACME", N, "2001", "O1", "BOX", N),
     ("Gamma", "C", "3", "105", "2023-03-03", "REGULAR", "KORRAS", "ACME", "X2", "2001", "O1", "", N),
 ]
 
 EDITS = [
-    (1, 2, "make", "O.K.", "O&K"),
-    (2, 2, "make", "OK", "O&K"),
-    (3, 2, "make", "KRÄMER", "KRAMER"),
-    (4, 3, "make", "DONGFENG", "DONG FENG"),
-    (5, 5, "model", "E 300", "300 E"),
-    (6, 5, "model", "E 300 E", "300 E"),
-    (7, 5, "model", "4,0", "40"),
-    (8, 5, "model", "4.0", "40"),
+    (1, 2, "make", "Q.T.", "Q+T"),
+    (2, 2, "make", "QT", "Q+T"),
+    (3, 2, "make", "BLÄUER", "BLAUER"),
+    (4, 3, "make", "FARWIND", "FAR WIND"),
+    (5, 5, "model", "V 71", "71 V"),
+    (6, 5, "model", "V 71 V", "71 V"),
+    (7, 5, "model", "6,8", "68"),
+    (8, 5, "model", "6.8", "68"),
 ]
 
 
@@ -61,10 +61,10 @@ def folder(spark):
 def test_cleaning(spark, folder):
     cleaned = {r.line_no: r for r in inputs.cleaned_rows(spark, folder).collect()}
     assert sorted(cleaned) == [2, 3, 4, 5, 6, 7]
-    assert {cleaned[i].make for i in (2, 3, 4)} == {"O&K"}
-    assert cleaned[5].make == "KRAMER" and cleaned[6].make == "DONG FENG"
-    assert cleaned[2].model == "300 E" and cleaned[5].model == "40" and cleaned[6].model == "40"
-    assert cleaned[7].make_model is None and cleaned[2].make_model == "O&K|300 E"
+    assert {cleaned[i].make for i in (2, 3, 4)} == {"Q+T"}
+    assert cleaned[5].make == "BLAUER" and cleaned[6].make == "FAR WIND"
+    assert cleaned[2].model == "71 V" and cleaned[5].model == "68" and cleaned[6].model == "68"
+    assert cleaned[7].make_model is None and cleaned[2].make_model == "Q+T|71 V"
 
 
 def test_seven_tables(spark, folder):

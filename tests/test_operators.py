@@ -69,7 +69,7 @@ def test_gini_and_histogram(spark):
 def test_keys(spark):
     # Spellings made up for the test.
     df = spark.createDataFrame(
-        [("Škoda  Octavia RS",), ("OCTAVIA RS ŠKODA",), ("ST-ÄKE",), ("Stake",), ("Dong Feng",), ("DONGFENG",), ("a",), ("...",)],
+        [("Škoda  Octavia RS",), ("OCTAVIA RS ŠKODA",), ("ST-ÄKE",), ("Stake",), ("Far Wind",), ("FARWIND",), ("a",), ("...",)],
         "v string",
     )
     rows = df.select("v", fingerprint_key(F.col("v")).alias("f"), bigram_key(F.col("v")).alias("b")).collect()
@@ -77,7 +77,7 @@ def test_keys(spark):
     b = {r.v: r.b for r in rows}
     assert f["Škoda  Octavia RS"] == f["OCTAVIA RS ŠKODA"] == "octavia rs skoda"
     assert f["ST-ÄKE"] == f["Stake"] == "stake"
-    assert f["Dong Feng"] != f["DONGFENG"] and b["Dong Feng"] == b["DONGFENG"]
+    assert f["Far Wind"] != f["FARWIND"] and b["Far Wind"] == b["FARWIND"]
     assert b["a"] == "a" and b["..."] == "" and f["..."] == ""
 
 
