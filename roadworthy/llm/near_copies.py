@@ -124,13 +124,16 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
         entries.join(spread, "shingle")
         .withColumn("place", place)
         .where((F.col("place") <= F.col("size") - F.ceil(SIMILARITY * F.col("size")) + 1) & F.col("between"))
-        .select("shingle", "node", "component", "size"),
+        .select("shingle", "node", "component", "size", "place"),
         "rare",
     )
-    other = first.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("node", "component", "size")])
+    other = first.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("node", "component", "size", "place")])
+    # At the first shingle that two sets share, what is left of both bounds what they can have in common.
+    left = F.least(F.col("size") - F.col("place"), F.col("_size") - F.col("_place")) + 1
+    enough = (1 + SIMILARITY) * left >= SIMILARITY * (F.col("size") + F.col("_size")) - 1e-6
     return (
         first.join(other, "shingle")
-        .where((F.col("component") < F.col("_component")) & (F.least("size", "_size") >= SIMILARITY * F.greatest("size", "_size")))
+        .where((F.col("component") < F.col("_component")) & enough)
         .select(F.col("node").alias("a"), F.col("_node").alias("b"))
         .distinct()
     )
