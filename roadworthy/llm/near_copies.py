@@ -7,7 +7,10 @@
    text only, on their actual shingles, and the links found are joined into groups.
    This settles nearly all buckets with work in proportion to their size.
 3. Buckets that still hold several groups may hide links between members that
-   both differ from the first. Their texts are joined exactly: two sets this similar
+   both differ from the first. Each such bucket picks another text, and the members of
+   other groups are compared with that one. As buckets pick differently, a text on the rim of
+   a large group meets several of its members, again at a cost in proportion to the buckets.
+4. What buckets still hold several groups of is joined exactly: two sets this similar
    always share one of their rarest fifth of shingles, so only texts of different
    groups that share such a rare shingle are compared. A passage that thousands of documents
    quote is common among them, and brings no pairs.
@@ -139,6 +142,20 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def open_members(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(band, node, component) of the buckets whose members are in several groups."""
+    known = buckets.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    several = known.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return known.join(several.select("band"), "band", "left_semi")
+
+
+def second_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a text that each bucket picks in its own way and the bucket's members in other groups."""
+    picked = members.groupBy("band").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", "band")).alias("pick"))
+    other = members.join(picked, "band").where(F.col("component") != F.col("pick.component"))
+    return other.select(F.least("node", "pick.node").alias("a"), F.greatest("node", "pick.node").alias("b")).distinct()
+
+
 def find_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(_row, group) for each row of ``docs``: group is the smallest row number among its near copies."""
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.coalesce(text_col, F.lit("")).alias("_text"))
@@ -158,9 +175,12 @@ def find_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     links = stored(similar_pairs(pairs, sets), "links")
     groups = connected_components(links)
 
-    known = buckets.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    open_bands = known.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    members = known.join(open_bands.select("band"), "band", "left_semi").select("node", "component").distinct()
+    second = stored(similar_pairs(second_pairs(stored(open_members(buckets, groups), "open")), sets), "links")
+    if not second.isEmpty():
+        links = links.union(second)
+        groups = connected_components(links)
+
+    members = open_members(buckets, groups).select("node", "component").distinct()
     more = stored(similar_pairs(rare_shingle_pairs(members, sets), sets), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
