@@ -126,13 +126,12 @@ def grouped_quantiles(
     The q-quantile lies at 0-based rank (n - 1) * q of the sorted values. The
     values are pre-aggregated into (group, value, count) triples and range
     partitioned on (group, value) into about distinct / ``bucket_size``
-    partitions; Spark samples the range bounds, so partitions hold about equal
+    partitions, but no more than the session's number of shuffle partitions; Spark samples the range bounds, so partitions hold about equal
     numbers of distinct values however the values are spread. The partition
     id is then an order-preserving bucket (materialised in the checkpoint
     folder, so the sampled bounds are fixed). Each triple gets its rank range
     from running sums within its bucket plus bucket offsets per group, and
-    only the triples covering the wanted ranks feed the result. No task holds
-    more than about one bucket of distinct values. Returns one row per group
+    only the triples covering the wanted ranks feed the result. Returns one row per group
     with a non-NULL value: ``group, q0, q1, ...``.
     """
     checkpoint_root(df.sparkSession)
@@ -142,7 +141,8 @@ def grouped_quantiles(
         .agg(F.count(F.lit(1)).alias("_c"))
     ).checkpoint()
     distinct = values.count()
-    parts = max(1, -(-distinct // bucket_size))
+    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(most, -(-distinct // bucket_size)))
     bucketed = (
         values.repartitionByRange(parts, "_g", "_v").withColumn("_b", F.spark_partition_id()).checkpoint()
     )

@@ -93,11 +93,16 @@ def insert_or_ignore(
     existing: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Stored rows plus the incoming rows whose key is not stored; stored rows win.
 
-    ``incoming`` must already hold one row per key. NULL keys compare equal.
+    Of incoming rows with the same key, the first by ``order_by`` is taken; without
+    ``order_by``, ``incoming`` must already hold one row per key. NULL keys compare equal.
     """
+    if order_by:
+        row = F.min_by(F.struct(*incoming.columns), F.struct(*order_by)).alias("_row")
+        incoming = incoming.groupBy(*[F.col(k).alias(f"_key_{k}") for k in key]).agg(row).select("_row.*")
     cond = None
     for k in key:
         c = incoming[k].eqNullSafe(existing[k])

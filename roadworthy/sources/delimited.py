@@ -1,7 +1,7 @@
 """Headed, delimited text files (tab-separated by default) with exact round trips.
 
-Cells holding the separator, a double quote or a line break are quoted with
-inner quotes doubled; NULL is an empty unquoted cell and '' an empty quoted
+Cells holding the separator, a double quote, a line break or white space at an
+edge are quoted with inner quotes doubled; NULL is an empty unquoted cell and '' an empty quoted
 cell. Nothing is trimmed, inferred or parsed: every column keeps its text, so
 '4,0' and '4.0' or 'KORRAS' and ' KORRAS' stay distinct.
 
@@ -14,7 +14,7 @@ writer's one-file-per-partition output keeps the read parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,21 +23,24 @@ from pyspark.sql import types as T
 EMPTY_SENTINEL = "\ue000empty\ue001"
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
-    """Writes ``df`` as headed delimited UTF-8 text files under ``path``."""
-    (
-        df.write.mode(mode)
-        .option("sep", sep)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
+def quoted_cell(c: Column, sep: str) -> Column:
+    """A cell as it stands in the file; see the module's rules."""
+    text = c.cast("string")
+    special = text.rlike(r"[\r\n]|^\s|\s$") | text.contains(sep) | text.contains('"') | (text == "")
+    return F.when(special, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(
+        F.coalesce(text, F.lit(""))
     )
 
 
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
+    """Writes ``df`` as headed delimited UTF-8 text files under ``path``; an empty table gives a file without a header."""
+    header = sep.join('"' + c.replace('"', '""') + '"' if sep in c or '"' in c else c for c in df.columns)
+    line = F.concat_ws(sep, *[quoted_cell(df[c], sep) for c in df.columns])
+    # Each task writes one file; the low 33 bits of this id count the rows of its task.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("line")).write.mode(mode).text(path)
+
+
 def read_delimited(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t", multi_line: bool = True
 ) -> DataFrame:

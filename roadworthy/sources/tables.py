@@ -1,11 +1,12 @@
 """Parquet tables: reading inputs, writing outputs, and restartable writes.
 
-A ``TableStore`` is a folder of Parquet tables. Each write replaces the table
-and is followed by a small completion marker that records the input token the
-table was built from and its row count. A table is complete only when its
-marker matches; the marker is reset before a table is rewritten, so output a
-stopped job left behind is never taken for complete, and a rerun either skips
-a complete table or replaces the partial one.
+A ``TableStore`` is a folder of Parquet tables in versions. Each write goes to a
+new version folder; once that is complete, a small marker names it, with the
+input token the table was built from and its row count. Readers take the latest
+version that has a marker, so they never see a partly written table, a stopped
+write leaves the last good version in force, and frames read earlier stay
+readable. A rerun skips tables that are complete for the same input. Old versions
+are kept; whoever owns the folder decides when to delete them.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Writes a table as Parquet, replacing (``overwrite``) or adding to (``append``) it."""
+    """Writes a table as Parquet, replacing (``overwrite``) or adding to (``append``) what is there, or only where nothing is (``errorifexists``)."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -106,51 +107,60 @@ def input_token(spark: SparkSession, paths: Iterable[str], params: object = None
 
 
 class TableStore:
-    """A folder of Parquet tables with completion markers."""
+    """A folder of versioned Parquet tables with completion markers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _marker_path(self, name: str) -> str:
-        return f"{self.root}/{MARKER_FOLDER}/{name}.json"
-
-    def _write_marker(self, name: str, token: str, state: str, row_count: int | None) -> None:
-        body = json.dumps({"token": token, "state": state, "row_count": row_count})
-        write_small_file(self.spark, self._marker_path(name), body)
+    def _markers(self, name: str) -> str:
+        return f"{self.root}/{MARKER_FOLDER}/{name}"
 
     def marker(self, name: str) -> dict | None:
-        text = read_small_file(self.spark, self._marker_path(name))
-        return json.loads(text) if text else None
+        """Token, row count and version of the latest complete write."""
+        for file in reversed(list_names(self.spark, self._markers(name))):
+            text = read_small_file(self.spark, f"{self._markers(name)}/{file}")
+            # A stop while the marker was written leaves it without its closing brace.
+            if text and text.endswith("}"):
+                return json.loads(text)
+        return None
 
     def is_complete(self, name: str, token: str) -> bool:
         m = self.marker(name)
-        return bool(m and m["state"] == "complete" and m["token"] == token)
-
-    def row_count(self, name: str) -> int:
-        m = self.marker(name)
-        if m and m["state"] == "complete" and m["row_count"] is not None:
-            return int(m["row_count"])
-        return self.read(name).count()
+        return bool(m and m["token"] == token)
+
+    def new_version(self, name: str) -> str:
+        """The version after all that were ever begun; zero-padded, so names sort by age."""
+        begun = [int(v[1:]) for v in list_names(self.spark, f"{self.root}/{name}") if v[1:].isdigit()]
+        return f"v{max(begun, default=0) + 1:09d}"
+
+    def path(self, name: str, version: str | None = None) -> str:
+        """The folder of a version, by default the latest complete one."""
+        if version is None:
+            m = self.marker(name)
+            if m is None:
+                raise FileNotFoundError(f"{self.root} has no complete table {name}")
+            version = m["version"]
+        return f"{self.root}/{name}/{version}"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str, token: str, partition_by: list[str] | None = None) -> int:
-        """Replaces table ``name`` with ``df`` and marks it complete for ``token``."""
-        self._write_marker(name, token, "writing", None)
-        write_table(df, self.path(name), "overwrite", partition_by)
-        n = self.read(name).count()
-        self._write_marker(name, token, "complete", n)
+        """Writes ``df`` as the new version of table ``name``, complete for ``token``; returns its row count."""
+        version = self.new_version(name)
+        path = self.path(name, version)
+        write_table(df, path, "errorifexists", partition_by)
+        n = self.spark.read.parquet(path).count()
+        body = json.dumps({"token": token, "row_count": n, "version": version})
+        write_small_file(self.spark, f"{self._markers(name)}/{version}.json", body)
         return n
 
     def write_once(
         self, df: DataFrame, name: str, token: str, partition_by: list[str] | None = None
     ) -> tuple[int, bool]:
         """Writes ``name`` unless it is already complete for ``token``; returns (rows, written)."""
-        if self.is_complete(name, token):
-            return self.row_count(name), False
+        m = self.marker(name)
+        if m and m["token"] == token:
+            return m["row_count"], False
         return self.write(df, name, token, partition_by), True

@@ -29,6 +29,7 @@ from roadworthy.functions.dates import month_text, parse_inspection_date
 from roadworthy.functions.labels import fail_flag
 from roadworthy.plans.inputs import clean, type_staging, with_null_tokens
 from roadworthy.schema import CLEANED_COLUMNS, RAW_SCHEMA, VEHICLE_ATTRIBUTES
+from roadworthy.sources.tables import TableStore
 
 DEFAULT_LOAD_TIME = "2024-01-15 00:00:00"
 
@@ -55,11 +56,15 @@ def clean_arrivals(spark: SparkSession, stream: DataFrame, edits: DataFrame, sin
     return spark.read.parquet(sink)
 
 
-def _publish(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _run_counts(spark: SparkSession, counts: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Runs a stream of complete counts, publishing each batch as a new version at ``sink``; returns the latest."""
+    store = TableStore(spark, sink)
 
-    return write
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        store.write(batch, "counts", str(batch_id))
+
+    run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return store.read("counts")
 
 
 def station_counts_stream(spark: SparkSession, stream: DataFrame, edits: DataFrame, sink: str, checkpoint: str) -> DataFrame:
@@ -70,8 +75,7 @@ def station_counts_stream(spark: SparkSession, stream: DataFrame, edits: DataFra
         F.count_if(F.coalesce(fail_flag("verdict"), F.lit(False))).alias("n_failed"),
         F.count_if(F.col("verdict").isNull()).alias("n_unknown"),
     )
-    run(counts.writeStream.outputMode("complete").foreachBatch(_publish(sink)), checkpoint)
-    return spark.read.parquet(sink)
+    return _run_counts(spark, counts, sink, checkpoint)
 
 
 def monthly_fail_rates_stream(spark: SparkSession, stream: DataFrame, edits: DataFrame, sink: str, checkpoint: str) -> DataFrame:
@@ -85,9 +89,7 @@ def monthly_fail_rates_stream(spark: SparkSession, stream: DataFrame, edits: Dat
         F.count_if(fail).alias("n_failed"),
         F.count_if(fail.isNotNull()).alias("_known"),
     )
-    run(counts.writeStream.outputMode("complete").foreachBatch(_publish(sink)), checkpoint)
-    table = spark.read.parquet(sink)
-    return table.select(
+    return _run_counts(spark, counts, sink, checkpoint).select(
         "inspection_month", "n_reviews", "n_failed",
         F.try_divide(F.col("n_failed").cast("double"), F.col("_known").cast("double")).alias("fail_rate"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 import support
@@ -27,6 +28,8 @@ def test_delimited_round_trip_keeps_every_cell(spark, scratch):
     write_delimited(df, path)
     back = read_delimited(spark, path, RAW_SCHEMA)
     assert support.spark_rows(back) == support.spark_rows(df)
+    written = "".join(r.value for r in spark.read.option("wholetext", True).text(path).collect())
+    assert '\t" edge "\t""\t\tNA\t' in written and '\t" KORRAS"\t' in written
 
 
 def test_export_matches_cleaned_rows(spark, sf0001, scratch):
@@ -44,9 +47,10 @@ def test_load_rerun_after_stop_is_identical(spark, sf0001, scratch):
     stopped = os.path.join(scratch, "stopped")
     normalize.load_inspection_tables(spark, sf0001, stopped, tables=["vehicles", "stations", "employees"])
     store = TableStore(spark, stopped)
-    # An unfinished write: leftover files and a marker that still says writing.
-    store._write_marker("inspections", "other-input", "writing", None)
-    spark.range(3).write.mode("overwrite").parquet(store.path("inspections"))
+    # An unfinished write: leftover files without a marker.
+    spark.range(3).write.parquet(store.path("inspections", store.new_version("inspections")))
+    with pytest.raises(FileNotFoundError):
+        store.read("inspections")
     again = normalize.load_inspection_tables(spark, sf0001, stopped).collect()
     assert sorted(again) == sorted(first)
     ref = TableStore(spark, done)
@@ -55,6 +59,17 @@ def test_load_rerun_after_stop_is_identical(spark, sf0001, scratch):
         assert ref.read(name).exceptAll(store.read(name)).count() == 0
 
 
+def test_stopped_rewrite_leaves_the_last_version(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "versions"))
+    store.write(spark.range(3), "t", "a")
+    before = store.read("t")
+    spark.range(9).write.parquet(store.path("t", store.new_version("t")))
+    assert store.read("t").count() == 3 and store.is_complete("t", "a")
+    assert store.write_once(spark.range(5), "t", "b") == (5, True)
+    assert store.write_once(spark.range(7), "t", "b") == (5, False)
+    assert (store.read("t").count(), before.count()) == (5, 3)
+
+
 def test_batch_run_skips_complete_stages(spark, sf0001, scratch):
     out = os.path.join(scratch, "batch")
     first = jobs.inspection_batch_run(spark, sf0001, out).collect()

@@ -14,7 +14,7 @@ from roadworthy.functions.keys import bigram_key, fingerprint_key
 from roadworthy.functions.text import strip_whitespace
 from roadworthy.operators.aggregates import exact_quantiles, gini, grouped_quantiles, histogram
 from roadworthy.operators.edits import mass_edit, step_edits
-from roadworthy.operators.ids import dense_ids, numeric_buckets
+from roadworthy.operators.ids import dense_ids, insert_or_ignore, numeric_buckets
 
 
 def test_dense_ids_ignore_partitioning(spark):
@@ -106,3 +106,11 @@ def test_shares_and_cumulative_share_close_at_one(spark, sf0001):
     curve = report.pareto_curve_of(rows).orderBy("rank").collect()
     assert curve[-1].cum_share == pytest.approx(1.0) and curve[-1].point_share == pytest.approx(1.0)
     assert sum(r.n for r in curve) == rows.count()
+
+
+def test_insert_or_ignore_takes_the_first_of_repeated_keys(spark):
+    schema = "k string, at int, v string"
+    stored = spark.createDataFrame([("a", 9, "stored"), (None, 9, "stored")], schema)
+    incoming = spark.createDataFrame([("a", 1, "x"), ("b", 3, "late"), ("b", 2, None), (None, 1, "y"), ("c", 5, "z")], schema)
+    got = insert_or_ignore(stored, incoming, ["k"], order_by=["at"]).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([("a", 9, "stored"), (None, 9, "stored"), ("b", 2, None), ("c", 5, "z")], key=str)
