@@ -167,9 +167,13 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_likely_good(docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` that the network, trained on those with labels in ``folder``, scores 0.5 or more."""
-    labelled = quality_labels(docs.sparkSession, folder)
-    model = train_filters(docs.select("doc_id", "text"), labelled.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    """The rows of ``docs`` that the network scores 0.5 or more.
+
+    It learns from all labelled documents of ``folder``, whether ``docs`` still has them or not: what earlier
+    steps left may hold good texts only.
+    """
+    spark = docs.sparkSession
+    model = train_filters(read_table(spark, folder, "documents").select("doc_id", "text"), quality_labels(spark, folder))
     scored = score_texts(docs.select("*", F.col("text").alias("_scored")), model, "_scored", "_score")
     return scored.where("_score >= 0.5").select(*docs.columns)
 

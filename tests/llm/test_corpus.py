@@ -130,6 +130,17 @@ def test_classifiers_learn_and_score_every_text(spark, tmp_path):
     assert scores[2] > 0.5 > scores[1] and len(scores) == 3
 
 
+def test_classifier_drops_bad_texts_when_only_good_labelled_ones_are_left(spark, tmp_path):
+    texts = [prose(i, 40) + (" ###$$$ %%%" * 9 if i % 2 else "") for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(100)], "doc_id bigint, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    left = docs.where("doc_id % 2 = 0 or doc_id >= 100")
+    kept = byte_filters.keep_likely_good(left, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 120, 2))
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://a/", "same"), (2, None, "same"), (2, None, "same"), (3, "http://b/ x\ny", None), (None, "http://c/", "ä" * 9)]
     spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
