@@ -6,10 +6,12 @@ document's score is the log-likelihood ratio of its n-grams under the two, divid
 by their number, so that long and short documents meet the same threshold. Every
 document is judged by the same fixed threshold; nothing is sampled.
 
-Counts run as one map-side combined aggregate over ``BUCKETS`` keys. The resulting
-table of ratios has ``BUCKETS`` rows whatever the size of the corpus, so it is
-broadcast; the ratios of a document are summed where its words are read, and only
-one row per document is shuffled. Everything is built-in Spark functions.
+The number of hash buckets grows with the different n-grams of the corpus, so that a
+bucket holds a few of them at any size and the rare n-grams of odd texts don't drown
+among others. Counts run as a map-side combined aggregate over the buckets. The table of
+ratios grows as well, so it is joined like any other table, and each task sums up
+what it finds for a document before that is shuffled. Words are hashed once and
+stored with the row numbers. Everything is built-in Spark functions.
 
 Null and empty texts have no words: they fail the base rules. Rows repeat in the
 result as often as in the input; a null id is passed through.
@@ -17,6 +19,7 @@ result as often as in the input; a null id is passed through.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +28,12 @@ from pyspark.sql import functions as F
 from roadworthy.llm.storage import stored
 from roadworthy.sources.tables import read_table
 
-BUCKETS = 1 << 14
+NGRAMS_PER_BUCKET = 4
+MIN_BUCKETS = 1 << 14
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Mean log-ratio per n-gram from which a document counts as like the trusted text.
-MIN_RATIO = -0.04
+MIN_RATIO = -0.2
 
 SPACES = "\t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
@@ -104,17 +108,18 @@ def with_repeated_words(hashed: DataFrame) -> DataFrame:
     )
 
 
-def ngrams(hashed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row for each word and each pair of neighbouring words: the columns ``keep`` and ``_bucket``.
-
-    A text without words keeps one row, with a null bucket.
-    """
+def ngrams(hashed: DataFrame, keep: str) -> DataFrame:
+    """(keep, _ngram): the hash of each word and of each pair of neighbouring words."""
     after = F.slice("_hashes", 2, F.greatest(F.size("_hashes"), F.lit(1)))
-    pairs = hashed.select(*keep, F.inline_outer(F.arrays_zip(F.col("_hashes").alias("a"), after.alias("b"))))
-    pairs = pairs.toDF(*keep, "_a", "_b")
-    bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
-    both = F.array(bucket(F.col("_a")), F.when(F.col("_b").isNotNull(), bucket(F.xxhash64("_a", "_b"))))
-    return pairs.select(*keep, F.explode(both).alias("_bucket"))
+    pairs = hashed.select(keep, F.inline(F.arrays_zip(F.col("_hashes").alias("a"), after.alias("b")))).toDF(keep, "_a", "_b")
+    both = F.array(F.col("_a"), F.when(F.col("_b").isNotNull(), F.xxhash64("_a", "_b")))
+    return pairs.select(keep, F.explode(both).alias("_ngram")).where("_ngram is not null")
+
+
+def bucket_count(hashed: DataFrame) -> int:
+    """A power of two that leaves at most about ``NGRAMS_PER_BUCKET`` different n-grams to a bucket."""
+    different = ngrams(hashed, "_trusted").agg(F.approx_count_distinct("_ngram", 0.02)).first()[0]
+    return max(MIN_BUCKETS, 1 << math.ceil(math.log2(max(1, different / NGRAMS_PER_BUCKET))))
 
 
 def base_failed() -> Column:
@@ -122,25 +127,27 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def log_ratios(docs: DataFrame, text: Column) -> DataFrame:
-    """(_bucket, _ratio): log of the bucket's share in trusted text over its share in all text.
+def trusted() -> Column:
+    """Enough words, no markup symbols, and as varied a vocabulary as prose has.
 
-    Trusted are texts of enough words, without markup symbols and with as varied a
-    vocabulary as prose has: different words at least number of words to the power 0.7.
+    That is, at least number of words to the power 0.7 different words.
     """
-    size = F.size("_hashes")
-    trusted = (size >= MIN_WORDS) & ~F.col("_marked") & (F.size(F.array_distinct("_hashes")) >= F.pow(size, F.lit(0.7)))
-    hashed = with_hashes(docs.select(text.alias("_text"), text.rlike(SYMBOLS).alias("_marked")), F.col("_text"))
+    varied = F.size(F.array_distinct("_hashes")) >= F.pow("n_words", F.lit(0.7))
+    return (F.col("n_words") >= MIN_WORDS) & (F.col("n_symbols") == 0) & varied
+
+
+def log_ratios(hashed: DataFrame, buckets: int) -> DataFrame:
+    """(_bucket, _ratio): log of the bucket's share in trusted text over its share in all text."""
     counts = (
-        ngrams(hashed.withColumn("_trusted", trusted), ["_trusted"])
-        .groupBy("_bucket")
+        ngrams(hashed, "_trusted")
+        .groupBy(F.pmod("_ngram", F.lit(buckets)).alias("_bucket"))
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("_trusted").alias("t"))
-        .where("_bucket is not null")
     )
-    totals = counts.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
+    counts = stored(counts, "ngram-counts")
+    all_n, all_t = counts.agg(F.sum("n"), F.sum("t")).first()
     # One is added to each count, so that no bucket has a share of zero.
-    share = lambda n, total: F.log((F.col(n) + 1) / (F.col(total) + BUCKETS))
-    return counts.crossJoin(F.broadcast(totals)).select("_bucket", (share("t", "all_t") - share("n", "all_n")).alias("_ratio"))
+    share = lambda n, total: F.log((F.col(n) + 1) / F.lit(float((total or 0) + buckets)))
+    return counts.select("_bucket", (share("t", all_t) - share("n", all_n)).alias("_ratio"))
 
 
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,15 +165,21 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "n_repeat_words",
         "_hashes",
     )
-    own = ["_row", "_id", *FORM]
+    hashed = stored(counted.withColumn("_trusted", trusted()), "words")
+    buckets = bucket_count(hashed)
+    sums = (
+        ngrams(hashed, "_row")
+        .select("_row", F.pmod("_ngram", F.lit(buckets)).alias("_bucket"))
+        .join(log_ratios(hashed, buckets), "_bucket")
+        .groupBy("_row")
+        .agg(F.avg("_ratio").alias("ratio"))
+    )
     return (
-        ngrams(counted, own)
-        .join(F.broadcast(log_ratios(docs, text)), "_bucket", "left")
-        .groupBy(*own)
-        .agg((F.coalesce(F.sum("_ratio"), F.lit(0.0)) / F.greatest(F.count("_bucket"), F.lit(1))).alias("ratio"))
+        hashed.select("_row", F.col("_id").alias(id_col), *FORM)
+        .join(sums, "_row", "left")
+        .withColumn("ratio", F.coalesce("ratio", F.lit(0.0)))
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= MIN_RATIO))
-        .select("_row", F.col("_id").alias(id_col), *FORM, "ratio", "base_failed", "kept")
     )
 
 

@@ -119,6 +119,15 @@ def test_quality_counts(docs):
     assert all(r.base_failed == (r.n_words < 50) for r in rows)
 
 
+def test_odd_texts_stand_out_among_many_different_words(spark):
+    draw = random.Random(8)
+    good = [" ".join(f"w{draw.randrange(300_000)}" for _ in range(800)) for _ in range(1000)]
+    odd = [" ".join(f"#{draw.randrange(150)}$" for _ in range(60)) for _ in range(10)]
+    docs = spark.createDataFrame(list(enumerate(good + odd)), "doc_id bigint, text string").repartition(8)
+    kept = quality_ratio.score_quality(docs).where("kept").select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(1000))
+
+
 def test_classifiers_learn_and_score_every_text(spark, tmp_path):
     texts = [prose(i, 40) + (" ###$$$ %%%" * 9 if i % 2 else "") for i in range(120)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
