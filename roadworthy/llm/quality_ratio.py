@@ -32,6 +32,7 @@ NGRAMS_PER_BUCKET = 4
 MIN_BUCKETS = 1 << 14
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+MAX_SYMBOL_PERCENT = 2
 # Mean log-ratio per n-gram from which a document counts as like the trusted text.
 MIN_RATIO = -0.2
 
@@ -128,12 +129,14 @@ def base_failed() -> Column:
 
 
 def trusted() -> Column:
-    """Enough words, no markup symbols, and as varied a vocabulary as prose has.
+    """Enough words, few markup symbols among their characters, and as varied a vocabulary as prose has.
 
-    That is, at least number of words to the power 0.7 different words.
+    That is, at least number of words to the power 0.7 different words. Single symbols don't count against a
+    text: in some languages and subjects each text has one.
     """
     varied = F.size(F.array_distinct("_hashes")) >= F.pow("n_words", F.lit(0.7))
-    return (F.col("n_words") >= MIN_WORDS) & (F.col("n_symbols") == 0) & varied
+    plain = 100 * F.col("n_symbols") <= MAX_SYMBOL_PERCENT * F.col("word_chars")
+    return (F.col("n_words") >= MIN_WORDS) & plain & varied
 
 
 def log_ratios(hashed: DataFrame, buckets: int) -> DataFrame:

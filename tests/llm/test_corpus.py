@@ -128,6 +128,13 @@ def test_odd_texts_stand_out_among_many_different_words(spark):
     assert sorted(r.doc_id for r in kept) == list(range(1000))
 
 
+def test_a_language_that_always_holds_a_symbol_is_kept(spark):
+    draw = random.Random(9)
+    texts = [" ".join(f"{'ab'[i % 2]}{draw.randrange(300)}" for _ in range(80)) + " |" * (i % 2) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert quality_ratio.score_quality(docs).where("kept").count() == 80
+
+
 def test_classifiers_learn_and_score_every_text(spark, tmp_path):
     texts = [prose(i, 40) + (" ###$$$ %%%" * 9 if i % 2 else "") for i in range(120)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
