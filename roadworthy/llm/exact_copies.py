@@ -9,7 +9,6 @@ hashes of them, so two different texts can't meet, whatever their number.
 Each content is reduced to one row per task before it is shuffled, so that a block
 found in a third of all texts is no hot spot; joining the names back is an ordinary
 join, whose large partitions Spark splits. Full contents move only in the first step.
-Row numbers are those of the scan, so the input must be a stored table.
 
 Texts are equal when identical after lower-casing A-Z. Null counts as empty, and empty
 texts are copies of each other. The copy with the largest id stays; of rows that share that
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadworthy.llm.quality_ratio import let
-from roadworthy.llm.storage import stored
+from roadworthy.llm.storage import numbered, stored
 from roadworthy.sources.tables import read_table
 
 BLOCK_BYTES = 4096
@@ -72,9 +71,7 @@ def name_texts(rows: DataFrame, text_col: str) -> DataFrame:
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: _row, the id, keep_id, group_size, kept and text_sha256."""
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text")
-    )
+    rows = numbered(docs).select("_row", F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text"))
     named = stored(name_texts(rows, "_text"), "text-names")
     digests = rows.select("_row", "_id", F.sha2(F.col("_text").cast("binary"), 256).alias("text_sha256"))
     named = named.join(digests, "_row")
@@ -92,13 +89,14 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
-    kept = find_copies(docs, id_col, text_col).where("kept").select("_row")
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").drop("_row")
+    rows = numbered(docs)
+    kept = find_copies(rows, id_col, text_col).where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays for it."""
-    return find_copies(read_table(spark, folder, "documents")).drop("_row")
+    return find_copies(read_table(spark, folder, "documents").select("doc_id", "text")).drop("_row")
 
 
 EXACT_COPIES_SQL = """

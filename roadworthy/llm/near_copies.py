@@ -20,8 +20,7 @@ of 0.00007. Groups are connected: members may be less similar to each other than
 text between them.
 
 A text of one to four words has one shingle. Texts without words, null ones included, are
-alone in their groups. Row numbers are those of the scan, so the input must be a
-stored table; repeated rows are copies of each other.
+alone in their groups. Repeated rows are copies of each other.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 from roadworthy.llm.batches import map_texts
 from roadworthy.llm.components import connected_components
 from roadworthy.llm.shingles import mix, signatures, text_shingles
-from roadworthy.llm.storage import stored
+from roadworthy.llm.storage import numbered, stored
 from roadworthy.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -158,7 +157,7 @@ def second_pairs(members: DataFrame) -> DataFrame:
 
 def find_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(_row, group) for each row of ``docs``: group is the smallest row number among its near copies."""
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.coalesce(text_col, F.lit("")).alias("_text"))
+    rows = numbered(docs).select("_row", F.coalesce(text_col, F.lit("")).alias("_text"))
     signed = stored(sign_texts(rows), "signatures")
     same = ["size", "digest1", "digest2"]
     named = signed.where("size > 0").groupBy(*same).agg(F.min("_row").alias("node"))
@@ -189,14 +188,14 @@ def find_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the first row of each group of near copies."""
-    kept = find_near_copies(docs, text_col).where("_row = group").select("_row")
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").drop("_row")
+    rows = numbered(docs)
+    kept = find_near_copies(rows, text_col).where("_row = group").select("_row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, named by one member's doc_id, and the group's size."""
-    docs = read_table(spark, folder, "documents")
-    ids = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id")
-    grouped = stored(find_near_copies(docs).join(ids, "_row"), "grouped")
+    docs = numbered(read_table(spark, folder, "documents").select("doc_id", "text"))
+    grouped = stored(find_near_copies(docs).join(docs.select("_row", "doc_id"), "_row"), "grouped")
     named = grouped.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return grouped.join(named, "group").select("doc_id", "group_id", "group_size")

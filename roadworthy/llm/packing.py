@@ -149,8 +149,8 @@ def pack_items(items: DataFrame) -> DataFrame:
 
 def pack_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """One row per piece of each document: its place in the sequences, next to the other columns of ``docs``."""
-    pieces = stored(cut_documents(docs, vocabulary, text_col), "pieces")
-    pieces = pieces.withColumn("_item", F.monotonically_increasing_id())
+    pieces = cut_documents(docs, vocabulary, text_col).withColumn("_item", F.monotonically_increasing_id())
+    pieces = stored(pieces, "pieces")
     placed = pack_items(pieces.select(F.col("_item").alias("item"), F.col("length").alias("size")))
     placed = placed.select(F.col("item").alias("_item"), "sequence_id", F.col("place").alias("offset"))
     return pieces.join(placed, "_item").drop("_item")

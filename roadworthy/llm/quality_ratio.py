@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadworthy.llm.storage import stored
+from roadworthy.llm.storage import numbered, stored
 from roadworthy.sources.tables import read_table
 
 NGRAMS_PER_BUCKET = 4
@@ -157,7 +157,9 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per row of ``docs``: the id, the form counts, ratio, base_failed and kept."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"), text.alias("_text"))
+    # Without numbers of its own the table is numbered in this one scan, whose result is stored.
+    number = F.col("_row") if "_row" in docs.columns else F.monotonically_increasing_id()
+    rows = docs.select(number.alias("_row"), F.col(id_col).alias("_id"), text.alias("_text"))
     counted = with_repeated_words(with_hashes(rows, F.col("_text"))).select(
         "_row",
         "_id",
@@ -193,7 +195,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    scored = score_quality(docs.select(text_col, F.lit(0).alias("_no_id")), "_no_id", text_col)
+    rows = numbered(docs)
+    scored = score_quality(rows.select("_row", text_col, F.lit(0).alias("_no_id")), "_no_id", text_col)
     # Written first: pushed below the scoring, the filter would repeat the form counts inside itself.
     kept = stored(scored.select("_row", "kept"), "verdicts").where("kept")
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").drop("_row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")

@@ -11,7 +11,7 @@ text. The first occurrence stays.
 Only hashes of lines are shuffled to find runs. First places are pre-aggregated in each task, so a
 passage found in a third of all texts costs one row per task and an ordinary join.
 
-Order is that of the rows in the scan, so the input must be a stored table. Lines without words are left
+Order is that of the rows in the first scan. Lines without words are left
 alone and don't interrupt a run. Lines compare as written, apart from white space at their ends. Null
 texts stay null. Everything is built-in Spark functions.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadworthy.llm.quality_ratio import let
-from roadworthy.llm.storage import stored
+from roadworthy.llm.storage import numbered, stored
 from roadworthy.sources.tables import read_table
 
 RUN_WORDS = 50
@@ -97,7 +97,7 @@ def repeated_runs(rows: DataFrame, text_col: str = "text") -> DataFrame:
 
 def delete_repeated_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with repeated runs taken out of the text, and ``deleted_lines``, the number of lines with words deleted."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     runs = stored(repeated_runs(rows, text_col), "runs")
     inside = lambda i: F.exists("runs", lambda r: i.between(r["first"], r["last"]))
     worded = lambda line: line.rlike(WORD)

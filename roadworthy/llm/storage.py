@@ -21,6 +21,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a distinct number for each row in the order of the scan; unchanged if it has one.
+
+    The numbers are written with the rows. Spark may split a later scan of the same files otherwise, as
+    executors come and go, and would then number the rows anew.
+    """
+    return docs if "_row" in docs.columns else stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def in_fold(doc_id, parts: int, part: int):
     """Whether crc32 of the id's text leaves ``part`` when divided by ``parts``; a null id counts as ''."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % parts == part

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.llm.components import connected_components
 from roadworthy.llm.exact_copies import normalised
-from roadworthy.llm.storage import stored
+from roadworthy.llm.storage import numbered, stored
 from roadworthy.sources.tables import read_table
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -89,7 +89,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     """
     url = F.col("url")
     seen = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("_address"))
-    seen = seen.withColumn("_row", F.monotonically_increasing_id())
+    seen = numbered(seen)
     judged = seen.join(fitting_rules(seen, "_row", rules), "_row", "left")
 
     groups = connected_components(links)

@@ -91,6 +91,18 @@ def test_repeated_runs_leave_the_first(spark, docs):
     assert sum(r.text is None for r in cleaned) == 1
 
 
+def test_the_same_rows_stay_when_scans_are_split_anew(spark, docs):
+    for keep in (exact_copies.drop_copies, near_copies.keep_one_of_each, repeated_runs.delete_repeated_runs):
+        kept = keep(docs)
+        before = kept.select("*").collect()
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        try:
+            after = kept.select("*").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.minPartitionNum")
+        assert sorted(map(str, after)) == sorted(map(str, before))
+
+
 def test_byte_pairs_round_trip(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
