@@ -37,7 +37,8 @@ from roadworthy.session import work_dir
 from roadworthy.sources.tables import TableStore, conform, input_token, list_names, path_key, read_small_file, table_path, write_small_file
 
 MONTH = "load_month"
-# Stands for the month of files whose names don't tell one.
+# Stands for the month of files whose names don't tell one. Such files may arrive at any time, so this group
+# is never complete: each load adds what is new in it as a part of its own.
 UNDATED = "undated"
 
 
@@ -57,13 +58,15 @@ class MonthStore:
     def mark_loaded(self, month: str) -> None:
         write_small_file(self.spark, self._done(month), month)
 
+    def loaded(self) -> list[str]:
+        return [n.removesuffix(".done") for n in list_names(self.spark, f"{self.root}/_months") if n.endswith(".done")]
+
     def others(self, name: str, month: str, schema) -> DataFrame:
         """Rows of ``name`` stored by all completed months but ``month``, later ones included.
 
         What a stopped load left of an unfinished month is not read.
         """
-        done = [n.removesuffix(".done") for n in list_names(self.spark, f"{self.root}/_months") if n.endswith(".done")]
-        paths = [f"{self.root}/{name}/{MONTH}={m}" for m in done if m != month]
+        paths = [f"{self.root}/{name}/{MONTH}={m}" for m in self.loaded() if m != month]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*paths).select(*schema.fieldNames())
@@ -197,6 +200,16 @@ def load_month(store: MonthStore, month_rows: DataFrame, month: str) -> None:
     store.put(conform(if_new, schemas["inspection_faults"]), "inspection_faults", month)
 
 
+def new_undated(store: MonthStore, rows: DataFrame) -> tuple[str, DataFrame]:
+    """The next part of the undated group: its name, and those of ``rows`` that no earlier part holds."""
+    parts = [m for m in store.loaded() if m.startswith(UNDATED)]
+    if not parts:
+        return UNDATED, rows
+    key = ["src_file", "line_no"]
+    known = store.spark.read.parquet(*[f"{store.root}/staging/{MONTH}={m}" for m in parts]).select(*key)
+    return f"{UNDATED}-{len(parts) + 1}", _null_safe_anti(rows, known, key)
+
+
 def incremental_month_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Loads the cleaned rows delivery month by delivery month; returns table row counts.
 
@@ -218,9 +231,14 @@ def incremental_month_load(spark: SparkSession, folder: str, out: str | None = N
     stored = by_month.read("_cleaned")
     months = [r[MONTH] for r in stored.select(MONTH).distinct().orderBy(MONTH).collect()]
     for month in months:
-        if store.is_loaded(month):
+        if store.is_loaded(month) and month != UNDATED:
             continue
-        load_month(store, stored.where(F.col(MONTH) == month).drop(MONTH), month)
+        rows = stored.where(F.col(MONTH) == month).drop(MONTH)
+        if month == UNDATED:
+            month, rows = new_undated(store, rows)
+            if rows.isEmpty():
+                continue
+        load_month(store, rows, month)
         store.mark_loaded(month)
     counts = [(name, store.read(name).count()) for name in TABLE_NAMES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

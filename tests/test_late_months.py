@@ -24,6 +24,11 @@ def test_late_months_and_files_without_month_continue_the_ids(spark, scratch):
     deliver(spark, scratch, "c.csv", range(9, 12))
     counts = {r.table_name: r.row_count for r in incremental_month_load(spark, scratch, out).collect()}
     assert counts["vehicles"] == counts["inspections"] == 12
+    deliver(spark, scratch, "d.csv", range(11, 15))
+    for _ in range(2):
+        counts = {r.table_name: r.row_count for r in incremental_month_load(spark, scratch, out).collect()}
+        assert counts["vehicles"] == counts["inspections"] == 15
+    assert spark.read.parquet(f"{out}/staging").count() == 19
     for table, key in (("inspections", "inspection_id"), ("station_employees", "station_employee_id"), ("staging", "row_id")):
         stored = spark.read.parquet(f"{out}/{table}")
         assert stored.count() == stored.select(key).distinct().count()
