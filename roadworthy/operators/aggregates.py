@@ -8,6 +8,7 @@ shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +19,24 @@ from roadworthy.functions.text import col_of
 from roadworthy.session import checkpoint_root
 
 
+# Columns of frames that hold counted groups of rows in place of rows.
+COUNTED = ["_rows", "_failed", "_passed"]
+
+
+def counted_groups(df: DataFrame, keys: Sequence[str], verdict: str = "verdict", pass_value: str = PASS_VALUE) -> DataFrame:
+    """One row per combination of ``keys`` with the number of its rows, failures and passes.
+
+    ``group_counts`` and ``failure_counts`` take such a frame like the rows themselves, for any of the keys. So many tables
+    can come from one pass over the rows.
+    """
+    fail = fail_flag(verdict, pass_value)
+    return df.groupBy(*keys).agg(*[n.alias(c) for n, c in zip((F.count(F.lit(1)), F.count_if(fail), F.count_if(~fail)), COUNTED)])
+
+
 def group_counts(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:
     """Rows per key; NULL is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    rows = F.sum("_rows") if "_rows" in df.columns else F.count(F.lit(1))
+    return df.groupBy(*keys).agg(rows.alias(count_col))
 
 
 def failure_counts(
@@ -33,14 +49,10 @@ def failure_counts(
 
     fail_rate = failures / rows with a known verdict; NULL when none is known.
     """
-    fail = fail_flag(verdict, pass_value)
+    groups = df if "_rows" in df.columns else counted_groups(df, keys, verdict, pass_value)
     return (
-        df.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n_reviews"),
-            F.count_if(fail).alias("n_failed"),
-            F.count_if(~fail).alias("n_passed"),
-        )
+        groups.groupBy(*keys)
+        .agg(*[F.sum(c).alias(n) for c, n in zip(COUNTED, ("n_reviews", "n_failed", "n_passed"))])
         .withColumn("n_unknown", F.col("n_reviews") - F.col("n_failed") - F.col("n_passed"))
         .withColumn(
             "fail_rate",
@@ -177,6 +189,47 @@ def grouped_quantiles(
     )
 
 
+def column_quantiles(
+    df: DataFrame, ends: dict[str, tuple[int, int, int]], qs: Sequence[float], cells: int = 1 << 12
+) -> list[tuple]:
+    """Exact quantiles of integer columns by linear interpolation: (column, q0, q1, ...) for each with values.
+
+    ``ends`` gives each column's least and largest value and its number of values. Values are never stored or sorted:
+    each wanted rank starts with its column's whole range, and one pass over the rows counts them in ``cells`` equal
+    parts of each such range, which tells the part that holds the rank. After two or three passes for ids, six at most, a
+    part is a single value.
+    """
+    wanted: dict[tuple[str, int], tuple[int, int, int]] = {}  # column and rank to a range and the rank within it
+    places = {(c, q): (ends[c][2] - 1) * q for c in ends for q in qs if ends[c][2]}
+    for (c, _), place in places.items():
+        for rank in (math.floor(place), math.ceil(place)):
+            wanted[c, rank] = ends[c][0], ends[c][1], rank
+    while ranges := sorted({(c, low, high) for (c, _), (low, high, _) in wanted.items() if low < high}):
+        widths = [-(-(high - low + 1) // cells) for _, low, high in ranges]
+        part = lambda i, c, low, width: F.struct(F.lit(i).alias("i"), F.expr(f"(`{c}` - {low}L) div {width}L").alias("cell"))
+        found = [F.when(F.col(c).between(low, high), part(i, c, low, w)) for i, ((c, low, high), w) in enumerate(zip(ranges, widths))]
+        counts = df.select(F.inline(F.filter(F.array(*found), lambda x: x.isNotNull()))).groupBy("i", "cell").count()
+        by_range: dict[int, list[tuple[int, int]]] = {}
+        for row in counts.orderBy("i", "cell").collect():  # no more than ``cells`` rows for each range
+            by_range.setdefault(row["i"], []).append((row["cell"], row["count"]))
+        for key, (low, high, rank) in wanted.items():
+            if low < high:
+                i = ranges.index((key[0], low, high))
+                for cell, n in by_range[i]:
+                    if rank < n:
+                        start = low + cell * widths[i]
+                        wanted[key] = start, min(high, start + widths[i] - 1), rank
+                        break
+                    rank -= n
+
+    def quantile(c: str, q: float) -> float:
+        place = places[c, q]
+        below, above = (float(wanted[c, rank][0]) for rank in (math.floor(place), math.ceil(place)))
+        return below + (above - below) * (place - math.floor(place))
+
+    return [(c, *[quantile(c, q) for q in qs]) for c in ends if ends[c][2]]
+
+
 def rank_rows(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """1-based position without ties over a small (already aggregated) frame."""
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)).cast("int"))

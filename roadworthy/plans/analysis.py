@@ -66,13 +66,13 @@ def fail_rate_by_vehicle_age(spark: SparkSession, folder: str) -> DataFrame:
     return fail_rate_by_vehicle_age_of(report_rows(spark, folder))
 
 
-_AGE_SQL = (
+AGE_SQL = (
     "CASE WHEN regexp_full_match(first_reg_year, '[0-9]+') AND TRY_CAST(first_reg_year AS INTEGER) BETWEEN 1900 AND 2023 "
     "THEN CAST(2023 - TRY_CAST(first_reg_year AS INTEGER) AS INTEGER) END"
 )
 
 FAIL_RATE_BY_VEHICLE_AGE_SQL = f"""WITH {REPORT_ROWS_CTE}
-SELECT {_AGE_SQL} AS age, {_FAIL_COUNTS_SQL}, {_FAIL_RATE_SQL} FROM report GROUP BY 1"""
+SELECT {AGE_SQL} AS age, {_FAIL_COUNTS_SQL}, {_FAIL_RATE_SQL} FROM report GROUP BY 1"""
 
 
 def make_model_failure_rates_of(rows: DataFrame) -> DataFrame:
@@ -126,6 +126,11 @@ def explode_fault_codes(spark: SparkSession, folder: str) -> DataFrame:
     return explode_fault_codes_of(cleaned_rows(spark, folder))
 
 
+def strip_sql(column: str) -> str:
+    """White space of any kind stripped from both ends."""
+    return _STRIP.format(x=column)
+
+
 _STRIP = "regexp_replace({x}, '^[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+|[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+$', '', 'g')"
 
 EXPLODE_FAULT_CODES_SQL = f"""WITH {CLEANED_ROWS_CTE},

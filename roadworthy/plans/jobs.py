@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadworthy.operators.aggregates import counted_groups
 from roadworthy.plans import report
 from roadworthy.plans.inputs import cleaned_rows, number_rows, type_staging, with_null_tokens
 from roadworthy.plans.normalize import load_tables
@@ -40,9 +41,13 @@ REPORT_TABLES = [
 ]
 
 
-def report_tables(cleaned: DataFrame, labels: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Builders of every report table from one cleaned table, so all tables agree."""
-    rows = with_null_tokens(cleaned)
+def station_groups(cleaned: DataFrame) -> DataFrame:
+    """The cleaned rows counted by station and category: all that the report's station and category tables need."""
+    return counted_groups(with_null_tokens(cleaned), ["station_code", "station_name", "category"])
+
+
+def report_tables(cleaned: DataFrame, rows: DataFrame, labels: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of every report table from one cleaned table and its ``station_groups``, so all tables agree."""
     typed = typed_cleaned(cleaned)
     rates = report.station_failure_rates_of(rows)
     return {
@@ -74,14 +79,17 @@ def _counts(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def write_report(store: TableStore, cleaned: DataFrame, labels: DataFrame, token: str, replace: bool) -> dict[str, int]:
-    """Writes every report table; ``replace`` rewrites tables that are already complete."""
-    counts = {}
-    for name, build in report_tables(cleaned, labels).items():
-        if replace:
-            counts[name] = store.write(build(), name, token)
-        else:
-            counts[name], _ = store.write_once(build(), name, token)
-    return counts
+    """Writes every report table; ``replace`` rewrites tables that are already complete.
+
+    The rows are counted once for all tables of stations and categories.
+    """
+
+    def put(df: DataFrame, name: str) -> int:
+        return store.write(df, name, token) if replace else store.write_once(df, name, token)[0]
+
+    put(station_groups(cleaned), "station_groups")
+    tables = report_tables(cleaned, store.read("station_groups"), labels)
+    return {name: put(build(), name) for name, build in tables.items()}
 
 
 def inspection_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

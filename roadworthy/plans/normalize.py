@@ -336,7 +336,7 @@ def orphan_key_check(spark: SparkSession, folder: str, out: str | None = None) -
 
 # ------------------------------------------ SQL stating each result (DuckDB)
 
-_STATIONS_CTE = f"""{STAGING_ROWS_CTE},
+NORMALIZED_CTE = f"""{STAGING_ROWS_CTE},
 st_first AS (SELECT station_name, station_code, min(row_id) AS f FROM staging GROUP BY station_name, station_code),
 stations AS (SELECT CAST(row_number() OVER (ORDER BY f) AS BIGINT) AS station_id, station_name, station_code FROM st_first),
 se_first AS (SELECT s.employee_id, st.station_id, min(s.row_id) AS f FROM staging s JOIN stations st ON s.station_code = st.station_code
@@ -367,10 +367,10 @@ v AS (SELECT vehicle_id, arg_min(struct_pack(make, model, first_reg_year, catego
       FROM staging WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id)
 SELECT vehicle_id, a.make, a.model, a.first_reg_year, a.category, a.body_type FROM v"""
 
-BUILD_STATIONS_SQL = f"WITH {_STATIONS_CTE} SELECT * FROM stations"
+BUILD_STATIONS_SQL = f"WITH {NORMALIZED_CTE} SELECT * FROM stations"
 BUILD_EMPLOYEES_SQL = f"WITH {STAGING_ROWS_CTE} SELECT DISTINCT employee_id FROM staging WHERE employee_id IS NOT NULL"
-BUILD_STATION_EMPLOYEES_SQL = f"WITH {_STATIONS_CTE} SELECT * FROM station_employees"
-BUILD_INSPECTIONS_SQL = f"WITH {_STATIONS_CTE} SELECT * FROM inspections"
-MAP_ROWS_TO_INSPECTIONS_SQL = f"WITH {_STATIONS_CTE} SELECT * FROM row_map"
-BUILD_FAULTS_SQL = f"WITH {_STATIONS_CTE} SELECT * FROM faults"
-BUILD_INSPECTION_FAULTS_SQL = f"WITH {_STATIONS_CTE} SELECT * FROM inspection_faults"
+BUILD_STATION_EMPLOYEES_SQL = f"WITH {NORMALIZED_CTE} SELECT * FROM station_employees"
+BUILD_INSPECTIONS_SQL = f"WITH {NORMALIZED_CTE} SELECT * FROM inspections"
+MAP_ROWS_TO_INSPECTIONS_SQL = f"WITH {NORMALIZED_CTE} SELECT * FROM row_map"
+BUILD_FAULTS_SQL = f"WITH {NORMALIZED_CTE} SELECT * FROM faults"
+BUILD_INSPECTION_FAULTS_SQL = f"WITH {NORMALIZED_CTE} SELECT * FROM inspection_faults"

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.labels import percent_label, rank_tag
 from roadworthy.operators.aggregates import (
+    column_quantiles,
     failure_counts,
     gini,
-    grouped_quantiles,
     group_counts,
     histogram,
     label_lookup,
@@ -358,36 +358,21 @@ FROM r"""
 def column_profile_of(typed: DataFrame) -> DataFrame:
     """Per column: rows, nulls; for bigint and int columns min, quartiles, mean, max.
 
-    Counts come from one wide aggregate; quartiles of all numeric columns come
-    from one grouped exact-quantile pass over (column, value) pairs.
+    One pass gives all but the quartiles, which take a few counting passes over the numeric columns alone.
     """
     numeric = [f.name for f in typed.schema.fields if f.dataType.simpleString() in ("bigint", "int")]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in typed.columns:
-        aggs.append((F.count(F.lit(1)) - F.count(c)).alias(f"_nulls_{c}"))
-    wide = typed.agg(*aggs)
-    long = typed.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("bigint").alias("_x")) for c in numeric])).alias("_p")
-    ).select("_p._col", "_p._x")
-    moments = long.groupBy("_col").agg(
-        F.min("_x").cast("double").alias("min"), F.avg("_x").alias("mean"), F.max("_x").cast("double").alias("max")
-    )
-    quart = grouped_quantiles(long, "_col", "_x", [0.25, 0.5, 0.75]).select(
-        "_col", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
-    )
-    stats = moments.join(quart, "_col")
-    items = [
-        F.struct(
-            F.lit(i).alias("position"),
-            F.lit(c).alias("column_name"),
-            F.col("_rows").alias("rows"),
-            F.col(f"_nulls_{c}").cast("bigint").alias("nulls"),
-        )
-        for i, c in enumerate(typed.columns, start=1)
-    ]
-    counts = wide.select(F.explode(F.array(*items)).alias("_p")).select("_p.*")
-    out = counts.join(stats, counts["column_name"] == stats["_col"], "left")
-    return out.select("position", "column_name", "rows", "nulls", "min", "q1", "median", "mean", "q3", "max")
+    measures = [F.struct(F.min(c), F.max(c), F.count(c), F.avg(c)).alias(f"of_{c}") for c in numeric]
+    found = typed.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"filled_{c}") for c in typed.columns], *measures).first()
+    ends = {c: tuple(found[f"of_{c}"])[:3] for c in numeric}
+    quartiles = {r[0]: r[1:] for r in column_quantiles(typed, ends, [0.25, 0.5, 0.75])}
+    rows = []
+    for position, c in enumerate(typed.columns, start=1):
+        low, high, filled, mean = found[f"of_{c}"] if c in quartiles else (None, None, 0, None)
+        q1, median, q3 = quartiles.get(c, (None, None, None))
+        number = lambda x: None if x is None else float(x)
+        rows.append((position, c, found["rows"], found["rows"] - found[f"filled_{c}"], number(low), q1, median, mean, q3, number(high)))
+    schema = "position int, column_name string, rows bigint, nulls bigint, min double, q1 double, median double, mean double, q3 double, max double"
+    return typed.sparkSession.createDataFrame(rows, schema)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:

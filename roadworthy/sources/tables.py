@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +58,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
+def path_below(spark: SparkSession, folder: str, file: Column) -> Column:
+    """The part of a scanned file's address below ``folder``, still encoded as in the address."""
+    fs, p = _hadoop_path(spark, folder)
+    scheme = r"^[^/:]+:/+"  # local addresses are written with one slash or three
+    top = re.sub(scheme, "", str(fs.getFileStatus(p).getPath().toUri().toString())).rstrip("/")
+    return F.substring(F.regexp_replace(file, scheme, ""), len(top) + 2, 1 << 30)
+
+
 def path_key(path: str) -> str:
     """A short name for a path, the same in every run."""
     return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
@@ -79,6 +88,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     w.parquet(path)
 
 
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to a new folder and reads it back, which cuts its lineage and computes it once."""
+    write_table(df, path, "errorifexists")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Gives a table exactly the declared columns, order and types."""
     return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ["inspection_rows", "value_edits", "category_labels", "vehicle_registry"]
+INPUT_TABLES = ["inspection_rows", "value_edits", "category_labels", "vehicle_registry", "inspection_numbers"]
 
 
 def data_root() -> str:

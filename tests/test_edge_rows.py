@@ -1,14 +1,7 @@
-"""Eight hand-made inspection rows with hand-derived results for the tricky semantics.
-
-The rows are made up for this test. They cover: edits of make and model,
-blank model and body type, a NULL verdict, a code under two names, two rows
-that differ only in faults, a same-day retest, a trailing ';' in a fault
-list and a NULL employee.
-"""
+"""Rules that turn on single cells and rows, each shown on rows made up for it."""
 
 from __future__ import annotations
 
-import os
 from fractions import Fraction
 
 import pytest
@@ -17,87 +10,93 @@ from pyspark.sql import functions as F
 from roadworthy.plans import inputs, normalize, report
 from roadworthy.schema import RAW_SCHEMA
 
-N = None
-ROWS = [
-    # station_name, station_code, employee_id, vehicle_id, date, type, verdict, make, model, year, category, body, faults
-    ("Alpha", "A", "1", "100", "2023-01-05", "REGULAR", "FAILED", "Q.T.", "V 71", "2005", "M1", "SEDAN", "F1; F2"),
-    ("Alpha", "A", "1", "100", "2023-01-05", "REPEAT", "KORRAS", "QT", "71 V", "2005", "M1", "SEDAN", N),
-    ("Alpha", "A", "1", "100", "2023-01-05", "REGULAR", "FAILED", "Q+T", "71 V", "2006", "M1", "SEDAN", "F2;"),
-    ("Beta", "B", "1", "101", "2023-02-01", "REGULAR", "KORRAS", "BLÄUER", "6,8", "2010", "N1", "VAN", N),
-    ("Beta Two", "B", "2", "102", "2023-02-02", "REGULAR", N, "FARWIND", "6.8", "2015", "M1", "SEDAN", N),
-    ("Gamma", "C", N, "103", "2023-03-01", "REGULAR", "FAILED", N, "X1", "1999", "O1", "BOX", "F9"),
-    ("Gamma", "C", "3", "104", "2023-03-02", "REGULAR", "KORRAS", "ACME", N, "2001", "O1", "BOX", N),
-    ("Gamma", "C", "3", "105", "2023-03-03", "REGULAR", "KORRAS", "ACME", "X2", "2001", "O1", "", N),
-]
+EDITS = "edit_id int, step int, column_name string, from_value string, to_value string"
+
+
+def raw(spark, rows: list[dict]):
+    """Raw rows of one file, in order; cells not given are the same on all."""
+    same = {"make": "oak", "model": "leaf", "body_type": "BOX", "inspection_type": "PERIODIC"}
+    cells = [{"src_file": "intake/2023-04/a.csv", "line_no": i + 2, **same, **row} for i, row in enumerate(rows)]
+    return spark.createDataFrame([tuple(c.get(f) for f in RAW_SCHEMA.fieldNames()) for c in cells], RAW_SCHEMA)
+
+
+def cleaned(spark, rows: list[dict], edits: list[tuple]):
+    found = inputs.clean(raw(spark, rows), spark.createDataFrame(edits, EDITS)).collect()
+    return [(r.make, r.model, r.make_model) for r in sorted(found, key=lambda r: r.line_no)]
+
+
+def test_a_step_changes_a_cell_once_and_a_later_step_again(spark):
+    edits = [(1, 2, "make", "red", "green"), (2, 2, "make", "green", "blue"), (3, 3, "make", "blue", "white")]
+    found = cleaned(spark, [{"make": "red"}, {"make": "green"}, {"make": "blue"}], edits)
+    assert [make for make, _, _ in found] == ["green", "white", "white"]
+
+
+def test_only_whole_equal_cells_are_edited(spark):
+    same = ["Red", "red ", "redred", "réd", "", None]
+    assert [make for make, _, _ in cleaned(spark, [{"make": m} for m in same], [(1, 2, "make", "red", "x"), (2, 2, "make", "", "x")])] == same
+
 
-EDITS = [
-    (1, 2, "make", "Q.T.", "Q+T"),
-    (2, 2, "make", "QT", "Q+T"),
-    (3, 2, "make", "BLÄUER", "BLAUER"),
-    (4, 3, "make", "FARWIND", "FAR WIND"),
-    (5, 5, "model", "V 71", "71 V"),
-    (6, 5, "model", "V 71 V", "71 V"),
-    (7, 5, "model", "6,8", "68"),
-    (8, 5, "model", "6.8", "68"),
+def test_smallest_edit_id_wins(spark):
+    edits = [(9, 5, "model", "reed", "nine"), (4, 5, "model", "reed", "four"), (7, 5, "model", "reed", "seven")]
+    assert cleaned(spark, [{"model": "reed"}], edits) == [("oak", "four", "oak|four")]
+
+
+def test_rows_left_blank_are_removed(spark):
+    rows = [{"model": "moss"}, {"model": None}, {"model": " "}, {"body_type": ""}, {"body_type": "NA"}, {"make": None}]
+    assert cleaned(spark, rows, [(1, 5, "model", "moss", "")]) == [("oak", " ", "oak| "), ("oak", "leaf", "oak|leaf"), (None, "leaf", None)]
+
+
+NORTH = {"station_name": "North", "station_code": "N", "employee_id": "11", "vehicle_id": "501", "inspection_date": "2023-04-03", "category": "M1"}
+VISITS = [
+    NORTH | {"verdict": "FAILED", "first_reg_year": "2012", "faults": "b; a"},
+    NORTH | {"verdict": "KORRAS", "inspection_type": "REPEAT"},  # the retest, on the same day
+    NORTH | {"verdict": "FAILED", "first_reg_year": "2013", "faults": "a;"},  # the first visit again, with other faults
+    {"station_name": "South", "station_code": "S", "employee_id": "12", "vehicle_id": "502", "inspection_date": "2023-04-04", "verdict": "KORRAS", "category": "N1"},
+    # The same code under another name; without a date the fault belongs to no inspection.
+    {"station_name": "South Gate", "station_code": "S", "employee_id": "11", "vehicle_id": "503", "category": "M1", "faults": "c"},
+    {"station_name": "West", "station_code": "W", "vehicle_id": "504", "inspection_date": "2023-04-05", "verdict": "FAILED", "category": "O1", "faults": "d"},
 ]
 
 
-@pytest.fixture(scope="module")
-def folder(spark):
-    import tempfile
-
-    root = tempfile.mkdtemp(prefix="roadworthy-edge-")
-    rows = [("intake/2023-01/f.csv", i + 2, *r) for i, r in enumerate(ROWS)]
-    spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "inspection_rows.parquet"))
-    spark.createDataFrame(EDITS, "edit_id bigint, step int, column_name string, from_value string, to_value string").write.parquet(
-        os.path.join(root, "value_edits.parquet")
-    )
-    spark.createDataFrame([("M1", "M1 - passenger car")], "code string, label string").write.parquet(
-        os.path.join(root, "category_labels.parquet")
-    )
-    return root
-
-
-def test_cleaning(spark, folder):
-    cleaned = {r.line_no: r for r in inputs.cleaned_rows(spark, folder).collect()}
-    assert sorted(cleaned) == [2, 3, 4, 5, 6, 7]
-    assert {cleaned[i].make for i in (2, 3, 4)} == {"Q+T"}
-    assert cleaned[5].make == "BLAUER" and cleaned[6].make == "FAR WIND"
-    assert cleaned[2].model == "71 V" and cleaned[5].model == "68" and cleaned[6].model == "68"
-    assert cleaned[7].make_model is None and cleaned[2].make_model == "Q+T|71 V"
-
-
-def test_seven_tables(spark, folder):
-    staging = inputs.staging_rows(spark, folder)
+def test_seven_tables(spark):
+    staging = inputs.number_rows(inputs.type_staging(inputs.clean(raw(spark, VISITS), spark.createDataFrame([], EDITS))))
     stations = normalize.stations_of(staging)
-    se = normalize.station_employees_of(staging, stations)
-    insp = normalize.inspections_of(staging, stations, se)
-    row_map = normalize.row_map_of(staging, stations, se, insp)
+    employed = normalize.station_employees_of(staging, stations)
+    inspections = normalize.inspections_of(staging, stations, employed)
+    row_map = normalize.row_map_of(staging, stations, employed, inspections)
     tokens = normalize.fault_tokens_of(staging)
     faults = normalize.faults_of(tokens)
-    bridge = normalize.inspection_faults_of(tokens, row_map, faults)
-    vehicles = {r.vehicle_id: r for r in normalize.vehicles_of(staging).collect()}
-    assert sorted(vehicles) == [100, 101, 102, 103] and vehicles[100].first_reg_year == 2005
-    assert stations.count() == 4 and stations.where(F.col("station_code") == "B").count() == 2
-    assert normalize.employees_of(staging).count() == 2
-    assert se.count() == 5
-    assert insp.count() == 6
-    assert row_map.count() == 10
-    assert [r.fault_code for r in faults.orderBy("fault_id").collect()] == ["F1", "F2", "", "F9"]
-    assert bridge.count() == 6
-    f9 = faults.where(F.col("fault_code") == "F9").first().fault_id
-    assert bridge.where(F.col("fault_id") == f9).count() == 0
-    for df, col in ((stations, "station_id"), (se, "station_employee_id"), (insp, "inspection_id"), (bridge, "inspection_fault_id")):
+    links = normalize.inspection_faults_of(tokens, row_map, faults)
+
+    vehicles = {r.vehicle_id: r.first_reg_year for r in normalize.vehicles_of(staging).collect()}
+    assert vehicles == {501: 2012, 502: None, 503: None, 504: None}
+    assert [r.station_name for r in stations.orderBy("station_id").collect()] == ["North", "South", "South Gate", "West"]
+    assert sorted(r.employee_id for r in normalize.employees_of(staging).collect()) == [11, 12]
+    # Both inspectors of code S belong to both of its names.
+    pairs = employed.join(stations, "station_id").select("employee_id", "station_name").collect()
+    assert sorted(map(tuple, pairs)) == [(11, "North"), (11, "South"), (11, "South Gate"), (12, "South"), (12, "South Gate")]
+    per_vehicle = {r.vehicle_id: r["count"] for r in inspections.groupBy("vehicle_id").count().collect()}
+    assert per_vehicle == {501: 2, 502: 2, 503: 2}
+    assert {r.row_id: r["count"] for r in row_map.groupBy("row_id").count().collect()} == {1: 2, 2: 2, 3: 2, 4: 2}
+    assert [r.fault_code for r in faults.orderBy("fault_id").collect()] == ["b", "a", "", "c", "d"]
+    linked = links.join(faults, "fault_id").join(inspections, "inspection_id").select("fault_code", "verdict").collect()
+    assert sorted(map(tuple, linked)) == [(code, verdict) for code in ("", "a", "b") for verdict in ("FAILED", "KORRAS")]
+    for df, col in ((stations, "station_id"), (employed, "station_employee_id"), (inspections, "inspection_id"), (links, "inspection_fault_id")):
         ids = sorted(r[0] for r in df.select(col).collect())
         assert ids == list(range(1, len(ids) + 1))
 
 
-def test_report_numbers(spark, folder):
-    rows = inputs.report_rows(spark, folder)
+@pytest.fixture(scope="module")
+def visits(spark):
+    return inputs.with_null_tokens(inputs.clean(raw(spark, VISITS), spark.createDataFrame([], EDITS)))
+
+
+def test_report_numbers(visits):
+    rows = visits
     rates = {r.station_code: r for r in report.station_failure_rates_of(rows).collect()}
-    assert (rates["A"].n_reviews, Fraction(rates["A"].fail_rate).limit_denominator(100)) == (3, Fraction(2, 3))
-    assert (rates["B"].n_reviews, rates["B"].fail_rate) == (2, 0.0)
-    assert (rates["C"].n_reviews, rates["C"].fail_rate) == (1, 1.0)
+    assert (rates["N"].n_reviews, Fraction(rates["N"].fail_rate).limit_denominator(100)) == (3, Fraction(2, 3))
+    assert (rates["S"].n_reviews, rates["S"].fail_rate) == (2, 0.0)
+    assert (rates["W"].n_reviews, rates["W"].fail_rate) == (1, 1.0)
     mm = report.fail_rate_mean_median_of(report.station_failure_rates_of(rows), threshold=0).first()
     assert mm.mean_rate == pytest.approx(5 / 9) and mm.median_rate == pytest.approx(2 / 3) and mm.stations == 3
     curve = report.pareto_curve_of(rows).orderBy("rank").collect()
@@ -105,22 +104,30 @@ def test_report_numbers(spark, folder):
     assert report.pareto_cutoff_of(report.pareto_curve_of(rows)).count() == 0
     assert report.station_load_gini_of(rows).first().gini == pytest.approx(2 / 9)
     mains = {r.station_code: r.category for r in report.main_category_of(rows).collect()}
-    assert mains == {"A": "M1", "B": "M1", "C": "O1"}
+    assert mains == {"N": "M1", "S": "M1", "W": "O1"}
 
 
-def test_extremes_with_low_threshold(spark, folder):
-    rows = inputs.report_rows(spark, folder)
+def test_extremes_with_low_threshold(visits):
+    rows = visits
     top = report.strictest_stations_of(rows, threshold=0).orderBy("id", "station_name").collect()
-    assert [(r.tag, r.station_code) for r in top] == [("T1", "C"), ("T2", "A"), ("T3", "B"), ("T3", "B")]
-    assert {r.station_name for r in top if r.station_code == "B"} == {"Beta", "Beta Two"}
+    assert [(r.tag, r.station_code) for r in top] == [("T1", "W"), ("T2", "N"), ("T3", "S"), ("T3", "S")]
+    assert {r.station_name for r in top if r.station_code == "S"} == {"South", "South Gate"}
     low = report.most_lenient_stations_of(rows, threshold=0).orderBy("id").collect()
-    assert low[0].tag == "B1" and low[0].station_code == "B"
+    assert low[0].tag == "B1" and low[0].station_code == "S"
 
 
-def test_empty_input(spark, folder, tmp_path):
-    empty = inputs.report_rows(spark, folder).limit(0)
+def test_empty_input(visits):
+    empty = visits.limit(0)
     assert report.station_counts_of(empty).count() == 0
     assert report.fail_rate_histogram_of(report.station_failure_rates_of(empty)).count() == 0
     mm = report.fail_rate_mean_median_of(report.station_failure_rates_of(empty)).first()
     assert mm.stations == 0 and mm.mean_rate is None and mm.median_rate is None
     assert report.station_load_gini_of(empty).first().stations == 0
+
+
+def test_strictness_with_low_threshold(visits):
+    found = {r.station_code: r for r in report.station_strictness_of(visits, k=1, threshold=1).collect()}
+    assert set(found) == {"N", "S"}
+    assert (found["N"].top_tag, found["N"].bottom_tag, found["N"].category) == ("T1", None, "M1")
+    assert (found["S"].top_tag, found["S"].bottom_tag, found["S"].fail_rate) == (None, "B1", 0.0)
+    assert found["N"].mean_rate == found["S"].mean_rate == pytest.approx(1 / 3)

@@ -67,18 +67,16 @@ def test_gini_and_histogram(spark):
 
 
 def test_keys(spark):
-    # Spellings made up for the test.
-    df = spark.createDataFrame(
-        [("Škoda  Octavia RS",), ("OCTAVIA RS ŠKODA",), ("ST-ÄKE",), ("Stake",), ("Far Wind",), ("FARWIND",), ("a",), ("...",)],
-        "v string",
-    )
-    rows = df.select("v", fingerprint_key(F.col("v")).alias("f"), bigram_key(F.col("v")).alias("b")).collect()
-    f = {r.v: r.f for r in rows}
-    b = {r.v: r.b for r in rows}
-    assert f["Škoda  Octavia RS"] == f["OCTAVIA RS ŠKODA"] == "octavia rs skoda"
-    assert f["ST-ÄKE"] == f["Stake"] == "stake"
-    assert f["Far Wind"] != f["FARWIND"] and b["Far Wind"] == b["FARWIND"]
-    assert b["a"] == "a" and b["..."] == "" and f["..."] == ""
+    values = ["Grün  hill, 7", "7 HILL grun", "up-down", "UPDOWN", "up down", "z", "-"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    found = {r.v: (r.f, r.b) for r in df.select("v", fingerprint_key(F.col("v")).alias("f"), bigram_key(F.col("v")).alias("b")).collect()}
+    words, bigrams = ({v: keys[i] for v, keys in found.items()} for i in (0, 1))
+    # Case, accents, punctuation, spaces and the order of words don't count.
+    assert words["Grün  hill, 7"] == words["7 HILL grun"] == "7 grun hill"
+    assert words["up-down"] == words["UPDOWN"] == "updown"
+    # Only the bigram key sees through a space inside a word.
+    assert words["up down"] != words["UPDOWN"] and bigrams["up down"] == bigrams["UPDOWN"]
+    assert found["z"] == ("z", "z") and found["-"] == ("", "")
 
 
 def test_strip_whitespace_unicode(spark):

@@ -23,6 +23,10 @@ MODULES = [
     "registry",
     "streams",
     "export",
+    "merged",
+    "history",
+    "joined",
+    "comparisons",
 ]
 
 
@@ -59,6 +63,10 @@ ODD_CHECKED = {
     "vehicle_attribute_conflicts",
     "fingerprint_clusters_make",
     "export_cleaned_delimited",
+    "consolidate_inspections",
+    "failure_episodes",
+    "vehicle_attribute_history",
+    "load_reconciliation",
 }
 
 
