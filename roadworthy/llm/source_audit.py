@@ -44,6 +44,7 @@ COUNTED_TERMS = 1 << 19
 # Neighbouring terms whose shares are compared in one go.
 CHUNK_TERMS = 1 << 12
 SHARE = 10**9
+COUNTS = "lang string, source string, ordinal bigint, n bigint"
 
 
 def count_terms(docs: DataFrame, keys: list[str], once: bool, schema: str, report: Callable) -> DataFrame:
@@ -138,7 +139,7 @@ def passes(built: DataFrame) -> Iterator[dict[str, list[tuple[bytes, int, bytes]
 
 
 def recount(docs: DataFrame, parts: dict[str, list[tuple[bytes, int, bytes]]]) -> DataFrame:
-    """(lang, source, ordinal, term, n): occurrences of the terms that the transducers know."""
+    """(lang, source, ordinal, n): occurrences of the terms that the transducers know."""
     ready: dict[tuple, Transducer] = {}
 
     def report(key: tuple, counted: Counter) -> list[pa.Array]:
@@ -151,11 +152,33 @@ def recount(docs: DataFrame, parts: dict[str, list[tuple[bytes, int, bytes]]]) -
                     ready[key[0], i] = Transducer.unpack(own[i][2])
                 place = ready[key[0], i].ordinal(term)
                 if place is not None:
-                    found.append((own[i][1] + place, term, n))
-        columns = zip(*found) if found else ([], [], [])
-        return [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.int64()))]
+                    found.append((own[i][1] + place, n))
+        return [pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], []))]
 
-    return count_terms(docs, ["lang", "source"], False, "lang string, source string, ordinal bigint, term binary, n bigint", report)
+    counted = count_terms(docs, ["lang", "source"], False, COUNTS, report)
+    return counted.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
+
+
+def name_terms(rows: DataFrame, parts: dict[str, list[tuple[bytes, int, bytes]]]) -> DataFrame:
+    """(lang, ordinal, item) for those of the (lang, ordinal) rows whose terms the transducers know."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready: dict[tuple, Transducer] = {}
+        for batch in batches:
+            found = []
+            for lang, ordinal in zip(*(batch.column(c).to_pylist() for c in ("lang", "ordinal"))):
+                own = parts.get(lang, [])
+                i = bisect_right([start for _, start, _ in own], ordinal) - 1
+                if i >= 0:
+                    if (lang, i) not in ready:
+                        ready[lang, i] = Transducer.unpack(own[i][2])
+                    if ordinal - own[i][1] < ready[lang, i].size:
+                        found.append((lang, ordinal, ready[lang, i].term(ordinal - own[i][1]).decode()))
+            columns = zip(*found) if found else ([], [], [])
+            types = (pa.string(), pa.int64(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "ordinal", "item"])
+
+    return rows.mapInArrow(run, "lang string, ordinal bigint, item string")
 
 
 def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -198,7 +221,7 @@ def compare_sources(counts: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def telling_terms(counts: DataFrame, groups: DataFrame) -> DataFrame:
-    """(lang, source, item, value, ordinal) of the terms that are commoner in a source than in its language."""
+    """(lang, source, value, ordinal) of the terms that are commoner in a source than in its language."""
     share = lambda n, total: f"1 + (cast({SHARE} as decimal(10)) * ({n} + 1)) div ({total} + terms)"
     everywhere = counts.groupBy("lang", "ordinal").agg(F.sum("n").alias("all_n"))
     in_lang = groups.groupBy("lang").agg(F.sum("total").alias("all_total"))
@@ -207,7 +230,7 @@ def telling_terms(counts: DataFrame, groups: DataFrame) -> DataFrame:
         .join(groups.join(in_lang, "lang"), ["lang", "source"])
         .withColumns({"p": F.expr(share("n", "total")), "q": F.expr(share("all_n", "all_total"))})
         .where("p > q")
-        .select("lang", "source", F.col("term").cast("string").alias("item"), F.expr("((p - q) * (p - q)) div q").alias("value"), "ordinal")
+        .select("lang", "source", F.expr("((p - q) * (p - q)) div q").alias("value"), "ordinal")
     )
 
 
@@ -216,26 +239,24 @@ def audit_sources(docs: DataFrame, lang_col: str = "lang", source_col: str = "so
     named = {"lang": lang_col, "source": source_col, "text": text_col}
     docs = docs.select([F.coalesce(F.col(c), F.lit("")).alias(name) for name, c in named.items()])
     built = stored(build_transducers(kept_terms(docs)), "transducers")
-    counted = [stored(recount(docs, parts), "term-counts") for parts in passes(built)]
-    counts = None
-    for more in counted:
-        counts = more if counts is None else counts.union(more)
-    if counts is None:
-        counts = docs.sparkSession.createDataFrame([], "lang string, source string, ordinal bigint, term binary, n bigint")
-    counts = stored(counts.groupBy("lang", "source", "ordinal", "term").agg(F.sum("n").alias("n")), "term-counts")
+    counts = docs.sparkSession.createDataFrame([], COUNTS)
+    for parts in passes(built):
+        counts = counts.union(stored(recount(docs, parts), "term-counts"))
 
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
     groups = groups.join(built.groupBy("lang").agg(F.sum("terms").alias("terms")), "lang", "left")
     groups = stored(groups.fillna(0, ["total", "terms"]), "groups")
 
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "_tie")
-    ranked = lambda rows, part, tie: rows.withColumn("_tie", F.col(tie)).select(
-        "lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(order).alias("rank")
-    )
-    pairs = ranked(compare_sources(counts, groups), "pair", "item")
-    terms = ranked(telling_terms(counts, groups), "term", "ordinal").where(F.col("rank") <= TOP_TERMS)
-    return pairs.union(terms)
+    rank = lambda tie: F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), tie))
+    pairs = compare_sources(counts, groups).withColumn("rank", rank("item"))
+    terms = stored(telling_terms(counts, groups).withColumn("rank", rank("ordinal")).where(F.col("rank") <= TOP_TERMS), "telling-terms")
+    columns = ["lang", "source", "part", "item", "value", "rank"]
+    result = pairs.withColumn("part", F.lit("pair")).select(*columns)
+    for parts in passes(built):
+        named = name_terms(terms.select("lang", "ordinal").distinct(), parts)
+        result = result.union(terms.withColumn("part", F.lit("term")).join(named, ["lang", "ordinal"]).select(*columns))
+    return result
 
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from collections import defaultdict
 from collections.abc import Iterable
 
 
@@ -16,6 +17,7 @@ class Transducer:
     def __init__(self, terms: Iterable[bytes]):
         """Builds from distinct terms in ascending order of their bytes."""
         self.accepts: list[bool] = []
+        self.ways: dict[int, list[tuple[int, int, int]]] | None = None  # the arcs of each state, once asked for
         self.arcs: dict[int, tuple[int, int]] = {}  # state and byte to the next state and the terms skipped
         sizes: list[int] = []
         known: dict[tuple, int] = {}
@@ -59,6 +61,20 @@ class Transducer:
             place += arc[1]
         return place if self.accepts[state] else None
 
+    def term(self, place: int) -> bytes:
+        """The term at a place in the list."""
+        if self.ways is None:
+            self.ways = defaultdict(list)
+            for arc, (target, skipped) in self.arcs.items():
+                self.ways[arc >> 8].append((skipped, arc & 255, target))
+        state, term = self.start, bytearray()
+        while place or not self.accepts[state]:
+            # Of the arcs that don't skip the wanted term, the last one leads to it.
+            skipped, byte, state = max(way for way in self.ways[state] if way[0] <= place)
+            place -= skipped
+            term.append(byte)
+        return bytes(term)
+
     def packed(self) -> bytes:
         return pickle.dumps((self.accepts, self.arcs, self.start, self.size))
 
@@ -66,4 +82,5 @@ class Transducer:
     def unpack(cls, data: bytes) -> Transducer:
         made = cls.__new__(cls)
         made.accepts, made.arcs, made.start, made.size = pickle.loads(data)
+        made.ways = None
         return made

@@ -127,6 +127,7 @@ def test_transducer_gives_places():
     words = sorted({t.encode() for text in texts(4, 50) for t in (text or "").split(" ") if t} | {b"a", b"ab", b"abc", b"b", b"bc"})
     made = transducers.Transducer.unpack(transducers.Transducer(words).packed())
     assert [made.ordinal(w) for w in words] == list(range(len(words))) and made.size == len(words)
+    assert [made.term(i) for i in range(made.size)] == words
     assert made.ordinal(b"") is None and made.ordinal(b"abcd") is None and made.ordinal(b"kil") is None
     shared = transducers.Transducer(sorted(a + b"ing" for a in (b"do", b"go", b"see", b"sew")))
     assert len(shared.accepts) == 8
