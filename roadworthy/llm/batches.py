@@ -32,10 +32,10 @@ def map_texts(
     """The other columns of ``df`` next to what a function makes of its texts.
 
     ``prepare`` runs once per task and returns the function. That takes a list of texts,
-    null ones as '', and returns one list of values per column of ``schema``.
+    null ones as '', and returns one list of values per column of ``schema``. Columns of ``df`` with these names are replaced.
     """
-    kept = [c for c in df.columns if c != text_col]
     made_fields = T._parse_datatype_string(schema).fields
+    kept = [c for c in df.columns if c not in (text_col, *[f.name for f in made_fields])]
     out = T.StructType([*df.select(*kept).schema.fields, *made_fields])
     types = [to_arrow_type(f.dataType) for f in made_fields]
 

@@ -15,6 +15,8 @@ labelled texts of both kinds every score is 0.5.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from roadworthy.llm.batches import map_texts
 from roadworthy.llm.storage import in_fold
 from roadworthy.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CHUNK = 256
 STEP = 224  # chunks overlap by more than a filter's width
 WIDTH = 6
@@ -148,6 +152,8 @@ def training_sample(docs: DataFrame, labelled: DataFrame, most: int, most_bytes:
 def train_filters(docs: DataFrame, labelled: DataFrame) -> ByteFilters | None:
     """The network fitted to (doc_id, label) rows, or None if they don't hold both labels."""
     texts, labels = training_sample(docs, labelled, TRAINING_TEXTS, TRAINING_BYTES)
+    if len(set(labels)) < 2:
+        log.warning("only %d label(s) to learn quality from; every text will score 0.5", len(set(labels)))
     return ByteFilters().fit(texts, labels) if len(set(labels)) == 2 else None
 
 

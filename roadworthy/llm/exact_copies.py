@@ -39,50 +39,50 @@ def normalised(text):
 
 
 def name_contents(blocks: DataFrame, content: list[str]) -> DataFrame:
-    """Replaces the ``content`` columns by ``name``, the smallest ``_row`` with that content at that ``_place``."""
+    """Replaces the ``content`` columns by ``name``, the smallest ``_corpus_row`` with that content at that ``_place``."""
     key = ["_place", *content]
-    names = blocks.groupBy(*key).agg(F.min("_row").alias("name"))
+    names = blocks.groupBy(*key).agg(F.min("_corpus_row").alias("name"))
     return blocks.join(names, key).drop(*content)
 
 
 def name_texts(rows: DataFrame, text_col: str) -> DataFrame:
-    """(_row, _blocks, name) for rows with a distinct ``_row``: equal texts have equal _blocks and name."""
+    """(_corpus_row, _blocks, name) for rows with a distinct ``_corpus_row``: equal texts have equal _blocks and name."""
     cut = lambda text: F.transform(
         F.sequence(F.lit(0), F.greatest(F.ceil(F.length(text) / BLOCK_BYTES).cast("int") - 1, F.lit(0))),
         lambda i: F.substring(text, i * BLOCK_BYTES + 1, F.lit(BLOCK_BYTES)),
     )
-    blocks = rows.select("_row", let(F.encode(text_col, "UTF-8"), cut).alias("_cut"))
-    blocks = blocks.select("_row", F.size("_cut").alias("_blocks"), F.posexplode("_cut").alias("_place", "_content"))
+    blocks = rows.select("_corpus_row", let(F.encode(text_col, "UTF-8"), cut).alias("_cut"))
+    blocks = blocks.select("_corpus_row", F.size("_cut").alias("_blocks"), F.posexplode("_cut").alias("_place", "_content"))
     named = stored(name_contents(blocks, ["_content"]), "block-names")
     longest = named.agg(F.max("_blocks")).first()[0] or 0
     done, width = named.where("_blocks = 1"), 1
     while width < longest:
         pairs = (
             named.where(F.col("_blocks") > width)
-            .groupBy("_row", "_blocks", F.floor(F.col("_place") / 2).cast("int").alias("_place"))
+            .groupBy("_corpus_row", "_blocks", F.floor(F.col("_place") / 2).cast("int").alias("_place"))
             .agg(F.min_by("name", "_place").alias("_left"), F.max_by("name", "_place").alias("_right"), F.count("*").alias("_n"))
         )
         # A last block without a partner is told apart from a pair of equal ones by _n.
         named = stored(name_contents(pairs, ["_left", "_right", "_n"]), "pair-names")
         width *= 2
         done = done.unionByName(named.where(F.col("_blocks") <= width))
-    return done.select("_row", "_blocks", "name")
+    return done.select("_corpus_row", "_blocks", "name")
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: _row, the id, keep_id, group_size, kept and text_sha256."""
-    rows = numbered(docs).select("_row", F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text"))
+    """One row per row of ``docs``: _corpus_row, the id, keep_id, group_size, kept and text_sha256."""
+    rows = numbered(docs).select("_corpus_row", F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text"))
     named = stored(name_texts(rows, "_text"), "text-names")
-    digests = rows.select("_row", "_id", F.sha2(F.col("_text").cast("binary"), 256).alias("text_sha256"))
-    named = named.join(digests, "_row")
-    first = F.struct(F.col("_id"), (-F.col("_row")).alias("r"))
+    digests = rows.select("_corpus_row", "_id", F.sha2(F.col("_text").cast("binary"), 256).alias("text_sha256"))
+    named = named.join(digests, "_corpus_row")
+    first = F.struct(F.col("_id"), (-F.col("_corpus_row")).alias("r"))
     groups = named.groupBy("_blocks", "name").agg(F.max(first).alias("_keep"), F.count(F.lit(1)).alias("group_size"))
     return named.join(groups, ["_blocks", "name"]).select(
-        "_row",
+        "_corpus_row",
         F.col("_id").alias(id_col),
         F.col("_keep._id").alias("keep_id"),
         "group_size",
-        (F.col("_row") == -F.col("_keep.r")).alias("kept"),
+        (F.col("_corpus_row") == -F.col("_keep.r")).alias("kept"),
         "text_sha256",
     )
 
@@ -90,13 +90,13 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
     rows = numbered(docs)
-    kept = find_copies(rows, id_col, text_col).where("kept").select("_row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    kept = find_copies(rows, id_col, text_col).where("kept").select("_corpus_row")
+    return rows.join(kept, "_corpus_row", "left_semi").drop("_corpus_row")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays for it."""
-    return find_copies(read_table(spark, folder, "documents").select("doc_id", "text")).drop("_row")
+    return find_copies(read_table(spark, folder, "documents").select("doc_id", "text")).drop("_corpus_row")
 
 
 EXACT_COPIES_SQL = """

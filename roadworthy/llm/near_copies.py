@@ -44,7 +44,7 @@ BAND_ROWS = 5
 
 
 def sign_texts(rows: DataFrame) -> DataFrame:
-    """Per (_row, _text): the number of shingles, a 128-bit digest of their set, and the band hashes."""
+    """Per (_corpus_row, _text): the number of shingles, a 128-bit digest of their set, and the band hashes."""
 
     def prepare():
         def sign(texts: list[str]) -> list[list]:
@@ -67,7 +67,7 @@ def sign_texts(rows: DataFrame) -> DataFrame:
 
 
 def shingle_sets(rows: DataFrame) -> DataFrame:
-    """(node, shingles): the sorted distinct shingle hashes of each (_row, _text), as packed 64-bit numbers."""
+    """(node, shingles): the sorted distinct shingle hashes of each (_corpus_row, _text), as packed 64-bit numbers."""
 
     def prepare():
         def sets(texts: list[str]) -> list[list]:
@@ -77,7 +77,7 @@ def shingle_sets(rows: DataFrame) -> DataFrame:
 
         return sets
 
-    return map_texts(rows, "_text", "shingles binary", prepare).withColumnRenamed("_row", "node")
+    return map_texts(rows, "_text", "shingles binary", prepare).withColumnRenamed("_corpus_row", "node")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -156,20 +156,20 @@ def second_pairs(members: DataFrame) -> DataFrame:
 
 
 def find_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(_row, group) for each row of ``docs``: group is the smallest row number among its near copies."""
-    rows = numbered(docs).select("_row", F.coalesce(text_col, F.lit("")).alias("_text"))
+    """(_corpus_row, group) for each row of ``docs``: group is the smallest row number among its near copies."""
+    rows = numbered(docs).select("_corpus_row", F.coalesce(text_col, F.lit("")).alias("_text"))
     signed = stored(sign_texts(rows), "signatures")
     same = ["size", "digest1", "digest2"]
-    named = signed.where("size > 0").groupBy(*same).agg(F.min("_row").alias("node"))
-    nodes = stored(signed.select("_row", *same).join(named, same, "left").select("_row", F.coalesce("node", "_row").alias("node")), "nodes")
+    named = signed.where("size > 0").groupBy(*same).agg(F.min("_corpus_row").alias("node"))
+    nodes = stored(signed.select("_corpus_row", *same).join(named, same, "left").select("_corpus_row", F.coalesce("node", "_corpus_row").alias("node")), "nodes")
 
-    banded = signed.where("size > 0").join(nodes.where("_row = node").select("_row"), "_row", "left_semi")
-    banded = stored(banded.select(F.col("_row").alias("node"), F.explode("bands").alias("band")), "bands")
+    banded = signed.where("size > 0").join(nodes.where("_corpus_row = node").select("_corpus_row"), "_corpus_row", "left_semi")
+    banded = stored(banded.select(F.col("_corpus_row").alias("node"), F.explode("bands").alias("band")), "bands")
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = stored(banded.join(shared.select("band", "first"), "band"), "buckets")
 
-    met = buckets.select(F.col("node").alias("_row")).distinct()
-    sets = stored(shingle_sets(rows.join(met, "_row", "left_semi")), "shingle-sets")
+    met = buckets.select(F.col("node").alias("_corpus_row")).distinct()
+    sets = stored(shingle_sets(rows.join(met, "_corpus_row", "left_semi")), "shingle-sets")
     pairs = buckets.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(similar_pairs(pairs, sets), "links")
     groups = connected_components(links)
@@ -183,19 +183,19 @@ def find_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     more = stored(similar_pairs(rare_shingle_pairs(members, sets), sets), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
-    return nodes.join(groups, "node", "left").select("_row", F.coalesce("component", "node").alias("group"))
+    return nodes.join(groups, "node", "left").select("_corpus_row", F.coalesce("component", "node").alias("group"))
 
 
 def keep_one_of_each(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the first row of each group of near copies."""
     rows = numbered(docs)
-    kept = find_near_copies(rows, text_col).where("_row = group").select("_row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    kept = find_near_copies(rows, text_col).where("_corpus_row = group").select("_corpus_row")
+    return rows.join(kept, "_corpus_row", "left_semi").drop("_corpus_row")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, named by one member's doc_id, and the group's size."""
     docs = numbered(read_table(spark, folder, "documents").select("doc_id", "text"))
-    grouped = stored(find_near_copies(docs).join(docs.select("_row", "doc_id"), "_row"), "grouped")
+    grouped = stored(find_near_copies(docs).join(docs.select("_corpus_row", "doc_id"), "_corpus_row"), "grouped")
     named = grouped.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return grouped.join(named, "group").select("doc_id", "group_id", "group_size")

@@ -64,7 +64,7 @@ class WordIds(dict):
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
-    """One row per piece: the other columns of ``docs``, piece, start, length and ids_crc32."""
+    """One row per piece: the other columns of ``docs``, piece, start, length and ids_crc32, which replace columns of these names."""
 
     def prepare():
         words = WordIds(vocabulary)
@@ -76,7 +76,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -> D
 
         return cut
 
-    kept = [c for c in docs.columns if c != text_col]
+    kept = [c for c in docs.columns if c not in (text_col, "piece", "start", "length", "ids_crc32")]
     cut = map_texts(docs, text_col, "_lengths array<bigint>, _sums array<bigint>", prepare)
     return cut.select(*kept, F.posexplode(F.arrays_zip("_lengths", "_sums")).alias("piece", "_p")).select(
         *kept,
@@ -149,7 +149,7 @@ def pack_items(items: DataFrame) -> DataFrame:
 
 def pack_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """One row per piece of each document: its place in the sequences, next to the other columns of ``docs``."""
-    pieces = cut_documents(docs, vocabulary, text_col).withColumn("_item", F.monotonically_increasing_id())
+    pieces = cut_documents(docs.drop("sequence_id", "offset"), vocabulary, text_col).withColumn("_item", F.monotonically_increasing_id())
     pieces = stored(pieces, "pieces")
     placed = pack_items(pieces.select(F.col("_item").alias("item"), F.col("length").alias("size")))
     placed = placed.select(F.col("item").alias("_item"), "sequence_id", F.col("place").alias("offset"))

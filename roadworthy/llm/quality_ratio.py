@@ -158,10 +158,10 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     # Without numbers of its own the table is numbered in this one scan, whose result is stored.
-    number = F.col("_row") if "_row" in docs.columns else F.monotonically_increasing_id()
-    rows = docs.select(number.alias("_row"), F.col(id_col).alias("_id"), text.alias("_text"))
+    number = F.col("_corpus_row") if "_corpus_row" in docs.columns else F.monotonically_increasing_id()
+    rows = docs.select(number.alias("_corpus_row"), F.col(id_col).alias("_id"), text.alias("_text"))
     counted = with_repeated_words(with_hashes(rows, F.col("_text"))).select(
-        "_row",
+        "_corpus_row",
         "_id",
         F.size("_hashes").cast("bigint").alias("n_words"),
         F.col("_chars").cast("bigint").alias("word_chars"),
@@ -173,15 +173,15 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     hashed = stored(counted.withColumn("_trusted", trusted()), "words")
     buckets = bucket_count(hashed)
     sums = (
-        ngrams(hashed, "_row")
-        .select("_row", F.pmod("_ngram", F.lit(buckets)).alias("_bucket"))
+        ngrams(hashed, "_corpus_row")
+        .select("_corpus_row", F.pmod("_ngram", F.lit(buckets)).alias("_bucket"))
         .join(log_ratios(hashed, buckets), "_bucket")
-        .groupBy("_row")
+        .groupBy("_corpus_row")
         .agg(F.avg("_ratio").alias("ratio"))
     )
     return (
-        hashed.select("_row", F.col("_id").alias(id_col), *FORM)
-        .join(sums, "_row", "left")
+        hashed.select("_corpus_row", F.col("_id").alias(id_col), *FORM)
+        .join(sums, "_corpus_row", "left")
         .withColumn("ratio", F.coalesce("ratio", F.lit(0.0)))
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= MIN_RATIO))
@@ -190,13 +190,13 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Form counts and verdict of every document."""
-    return score_quality(read_table(spark, folder, "documents")).drop("_row")
+    return score_quality(read_table(spark, folder, "documents")).drop("_corpus_row")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
     rows = numbered(docs)
-    scored = score_quality(rows.select("_row", text_col, F.lit(0).alias("_no_id")), "_no_id", text_col)
+    scored = score_quality(rows.select("_corpus_row", text_col, F.lit(0).alias("_no_id")), "_no_id", text_col)
     # Written first: pushed below the scoring, the filter would repeat the form counts inside itself.
-    kept = stored(scored.select("_row", "kept"), "verdicts").where("kept")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    kept = stored(scored.select("_corpus_row", "kept"), "verdicts").where("kept")
+    return rows.join(kept, "_corpus_row", "left_semi").drop("_corpus_row")

@@ -30,18 +30,18 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def hashed_lines(docs: DataFrame, text_col: str) -> DataFrame:
-    """(_row, lines): for each line with a word its place among all lines, its hash and its number of words."""
+    """(_corpus_row, lines): for each line with a word its place among all lines, its hash and its number of words."""
     parts = F.transform(
         F.split(text_col, "\n"),
         lambda line, i: F.struct(
             i.alias("at"), F.xxhash64(F.trim(line)).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words")
         ),
     )
-    return docs.select("_row", F.filter(parts, lambda x: x["words"] > 0).alias("lines"))
+    return docs.select("_corpus_row", F.filter(parts, lambda x: x["words"] > 0).alias("lines"))
 
 
 def line_windows(lines: DataFrame) -> DataFrame:
-    """(_row, place, fingerprint, content) of each window; ``place`` counts lines with words."""
+    """(_corpus_row, place, fingerprint, content) of each window; ``place`` counts lines with words."""
     start = F.struct(
         F.lit(0).alias("words"), F.lit(0).cast("bigint").alias("content"), F.lit((1 << 63) - 1).alias("fingerprint")
     )
@@ -62,28 +62,28 @@ def line_windows(lines: DataFrame) -> DataFrame:
 
     windows = let(F.col("lines"), lambda x: F.transform(x, lambda _, i: window(x, i)))
     return (
-        lines.select("_row", F.posexplode(windows).alias("place", "w"))
+        lines.select("_corpus_row", F.posexplode(windows).alias("place", "w"))
         .where(F.col("w.words") >= RUN_WORDS)
-        .select("_row", "place", "w.fingerprint", "w.content")
+        .select("_corpus_row", "place", "w.fingerprint", "w.content")
     )
 
 
 def repeated_runs(rows: DataFrame, text_col: str = "text") -> DataFrame:
-    """(_row, runs): for texts with repeated runs, the (first, last) lines of each, counted from 0."""
+    """(_corpus_row, runs): for texts with repeated runs, the (first, last) lines of each, counted from 0."""
     lines = stored(hashed_lines(rows, text_col), "lines")
     windows = line_windows(lines)
     key = ["fingerprint", "content"]
-    firsts = windows.groupBy(*key).agg(F.min(F.struct("_row", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = windows.join(firsts.where("n > 1"), key).where(F.struct("_row", "place") > F.col("first"))
+    firsts = windows.groupBy(*key).agg(F.min(F.struct("_corpus_row", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+    later = windows.join(firsts.where("n > 1"), key).where(F.struct("_corpus_row", "place") > F.col("first"))
     # Matches of two texts at the same distance belong to the same comparison.
-    pairs = later.select("_row", F.col("first._row").alias("_other"), (F.col("place") - F.col("first.place")).alias("shift")).distinct()
-    theirs = lines.select(F.col("_row").alias("_other"), F.col("lines.hash").alias("other"))
-    compared = pairs.join(lines, "_row").join(theirs, "_other")
+    pairs = later.select("_corpus_row", F.col("first._corpus_row").alias("_other"), (F.col("place") - F.col("first.place")).alias("shift")).distinct()
+    theirs = lines.select(F.col("_corpus_row").alias("_other"), F.col("lines.hash").alias("other"))
+    compared = pairs.join(lines, "_corpus_row").join(theirs, "_other")
     # get() gives null outside the other text, where nothing is equal.
     equal = compared.select(
-        "_row", "_other", "shift", "other", F.posexplode("lines").alias("place", "line")
+        "_corpus_row", "_other", "shift", "other", F.posexplode("lines").alias("place", "line")
     ).where(F.get("other", F.col("place") - F.col("shift")) == F.col("line.hash"))
-    pair = ["_row", "_other", "shift"]
+    pair = ["_corpus_row", "_other", "shift"]
     run = F.col("place") - F.row_number().over(Window.partitionBy(*pair).orderBy("place"))
     runs = (
         equal.select(*pair, "place", "line")
@@ -92,22 +92,22 @@ def repeated_runs(rows: DataFrame, text_col: str = "text") -> DataFrame:
         .agg(F.min("line.at").alias("first"), F.max("line.at").alias("last"), F.sum("line.words").alias("words"))
         .where(F.col("words") >= RUN_WORDS)
     )
-    return runs.groupBy("_row").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    return runs.groupBy("_corpus_row").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
 def delete_repeated_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with repeated runs taken out of the text, and ``deleted_lines``, the number of lines with words deleted."""
     rows = numbered(docs)
-    runs = stored(repeated_runs(rows, text_col), "runs")
-    inside = lambda i: F.exists("runs", lambda r: i.between(r["first"], r["last"]))
+    runs = stored(repeated_runs(rows, text_col).withColumnRenamed("runs", "_runs"), "runs")
+    inside = lambda i: F.exists("_runs", lambda r: i.between(r["first"], r["last"]))
     worded = lambda line: line.rlike(WORD)
     split = F.split(text_col, "\n")
     kept = F.filter(split, lambda line, i: ~(inside(i) & worded(line)))
-    cut = F.when(F.col("runs").isNull(), F.struct(F.col(text_col).alias("text"), F.lit(0).alias("n"))).otherwise(
+    cut = F.when(F.col("_runs").isNull(), F.struct(F.col(text_col).alias("text"), F.lit(0).alias("n"))).otherwise(
         let(kept, lambda k: F.struct(F.array_join(k, "\n").alias("text"), (F.size(split) - F.size(k)).alias("n")))
     )
-    joined = rows.join(runs, "_row", "left").withColumn("_cut", cut)
-    return joined.withColumn(text_col, F.col("_cut.text")).withColumn("deleted_lines", F.col("_cut.n")).drop("_row", "runs", "_cut")
+    joined = rows.join(runs, "_corpus_row", "left").withColumn("_cut", cut)
+    return joined.withColumn(text_col, F.col("_cut.text")).withColumn("deleted_lines", F.col("_cut.n")).drop("_corpus_row", "_runs", "_cut")
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,12 +22,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a distinct number for each row in the order of the scan; unchanged if it has one.
+    """``docs`` with ``_corpus_row``, a name that tables must leave to this function: a distinct number for each row in the order of the scan; unchanged if it has one.
 
     The numbers are written with the rows. Spark may split a later scan of the same files otherwise, as
     executors come and go, and would then number the rows anew.
     """
-    return docs if "_row" in docs.columns else stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    return docs if "_corpus_row" in docs.columns else stored(docs.withColumn("_corpus_row", F.monotonically_increasing_id()), "numbered")
 
 
 def in_fold(doc_id, parts: int, part: int):

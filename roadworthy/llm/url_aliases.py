@@ -40,10 +40,36 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, ADDRESS, 2), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken; it never leads above the top."""
+    parts = F.split(path, "/")
+    step = lambda taken, part: F.when(part == "..", F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1)))).when(
+        part == ".", taken
+    ).otherwise(F.concat(taken, F.array(part)))
+    taken = F.aggregate(F.slice(parts, 2, F.size(parts)), F.slice(parts, 1, 1), step)
+    # A last step that names a folder leaves its slash.
+    return F.when(path.contains("/."), F.concat(F.array_join(taken, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))).otherwise(path)
+
+
 def address_of(url: Column) -> Column:
-    """The url without scheme and fragment; null if it has no host."""
-    host = host_of(url)
-    return F.when(host != "", F.concat(host, F.regexp_extract(url, ADDRESS, 2), F.regexp_extract(url, ADDRESS, 3)))
+    """The url without scheme and fragment, an empty path as ``/``; null if it has no host."""
+    host, path = host_of(url), F.regexp_extract(url, ADDRESS, 2)
+    path = F.when(path == "", "/").otherwise(without_dots(path))
+    return F.when(host != "", F.concat(host, path, F.regexp_extract(url, ADDRESS, 3)))
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full url that ``target`` means on the page ``url``; null for other schemes, such as mailto."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    path = path_of(url)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.rlike(r"^[?#]"), F.concat(site, path, target))
+        .otherwise(F.concat(site, F.when(path == "", "/").otherwise(F.regexp_replace(path, r"[^/]*$", "")), target))
+    )
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
@@ -53,11 +79,8 @@ def alias_links(pages: DataFrame) -> DataFrame:
     )
     target = F.replace(F.regexp_extract("tag", TARGET, 1), F.lit("&amp;"), F.lit("&"))
     links = pages.select("url", F.explode(named).alias("tag")).select("url", target.alias("target"))
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    full = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(
-        F.col("target").startswith("/"), F.concat(site, "target")
-    )
-    links = links.select(address_of(F.col("url")).alias("a"), address_of(F.coalesce(full, "target")).alias("b"))
+    links = links.where("target != ''").select("url", resolved(F.col("target"), F.col("url")).alias("full"))
+    links = links.select(address_of(F.col("url")).alias("a"), address_of(F.col("full")).alias("b"))
     return links.where("a is not null and b is not null and a != b").distinct()
 
 
@@ -90,7 +113,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     url = F.col("url")
     seen = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("_address"))
     seen = numbered(seen)
-    judged = seen.join(fitting_rules(seen, "_row", rules), "_row", "left")
+    judged = seen.join(fitting_rules(seen, "_corpus_row", rules), "_corpus_row", "left")
 
     groups = connected_components(links)
     address = F.concat(F.lit("://"), F.col("node"))

@@ -76,7 +76,7 @@ def test_exact_copies(docs):
 
 
 def test_near_copies_equal_brute_force(docs):
-    rows = {r._row: r.group for r in near_copies.find_near_copies(docs).collect()}
+    rows = {r._corpus_row: r.group for r in near_copies.find_near_copies(docs).collect()}
     assert len(rows) == len(TEXTS)
     sizes = sorted(list(rows.values()).count(g) for g in set(rows.values()))
     # Two short texts, and the base text with its upper-case and edited copies.
