@@ -98,7 +98,8 @@ def split_cells(record: str, width: int, sep: str) -> F.Column:
     }
     cells = F.from_csv(record, ", ".join(f"c{i} string" for i in range(width)), options)
     text = lambda c: F.when(c == EMPTY_SENTINEL, F.lit("")).otherwise(c)
-    return F.array(*[text(cells[f"c{i}"]) for i in range(width)])
+    # The lambda's argument is parsed once, however many of its fields are used.
+    return F.transform(F.array(cells), lambda row: F.array(*[text(row[f"c{i}"]) for i in range(width)]))[0]
 
 
 def unescaped(path: F.Column) -> F.Column:
