@@ -7,8 +7,8 @@ the same way, until one name is left for each text. Names stand for contents, no
 hashes of them, so two different texts can't meet, whatever their number.
 
 Each content is reduced to one row per task before it is shuffled, so that a block
-found in a third of all texts is no hot spot; joining the names back is an ordinary
-join, whose large partitions Spark splits. Full contents move only in the first step.
+found in a third of all texts is no hot spot. Full contents move only in the first step, and only
+those whose hash occurs twice are sorted.
 
 Texts are equal when identical after lower-casing A-Z. Null counts as empty, and empty
 texts are copies of each other. The copy with the largest id stays; of rows that share that
@@ -45,6 +45,21 @@ def name_contents(blocks: DataFrame, content: list[str]) -> DataFrame:
     return blocks.join(names, key).drop(*content)
 
 
+def name_blocks(blocks: DataFrame) -> DataFrame:
+    """Names blocks (_corpus_row, _blocks, _place, _content) by their contents.
+
+    A block whose hash no other one at its place has can't have an equal: it is named at once. Only the
+    others' contents are compared.
+    """
+    place, key = ["_place", "_hash"], ["_corpus_row", "_place"]
+    hashed = stored(blocks.select(*key, "_blocks", F.xxhash64("_content").alias("_hash")), "block-hashes")
+    found = hashed.groupBy(*place).agg(F.count(F.lit(1)).alias("_n"))
+    counted = stored(hashed.join(found, place), "block-hashes")
+    alone = counted.where("_n = 1").select(*key, "_blocks", F.col("_corpus_row").alias("name"))
+    others = blocks.join(counted.where("_n > 1").select(*key), key, "left_semi")
+    return alone.unionByName(name_contents(others, ["_content"]))
+
+
 def name_texts(rows: DataFrame, text_col: str) -> DataFrame:
     """(_corpus_row, _blocks, name) for rows with a distinct ``_corpus_row``: equal texts have equal _blocks and name."""
     cut = lambda text: F.transform(
@@ -53,7 +68,7 @@ def name_texts(rows: DataFrame, text_col: str) -> DataFrame:
     )
     blocks = rows.select("_corpus_row", let(F.encode(text_col, "UTF-8"), cut).alias("_cut"))
     blocks = blocks.select("_corpus_row", F.size("_cut").alias("_blocks"), F.posexplode("_cut").alias("_place", "_content"))
-    named = stored(name_contents(blocks, ["_content"]), "block-names")
+    named = stored(name_blocks(blocks), "block-names")
     longest = named.agg(F.max("_blocks")).first()[0] or 0
     done, width = named.where("_blocks = 1"), 1
     while width < longest:
