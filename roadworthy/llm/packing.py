@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -63,11 +64,17 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """The words remembered by this worker process; its next tasks go on with them."""
+    return WordIds(vocabulary)
+
+
 def cut_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """One row per piece: the other columns of ``docs``, piece, start, length and ids_crc32, which replace columns of these names."""
 
     def prepare():
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         end, step = END_OF_DOCUMENT.to_bytes(4, "little"), 4 * SEQUENCE_TOKENS
 
         def cut(texts: list[str]) -> list[list]:
