@@ -8,9 +8,11 @@ document is judged by the same fixed threshold; nothing is sampled.
 
 The number of hash buckets grows with the different n-grams of the corpus, so that a
 bucket holds a few of them at any size and the rare n-grams of odd texts don't drown
-among others. Counts run as a map-side combined aggregate over the buckets. The table of
-ratios grows as well, so it is joined like any other table, and each task sums up
-what it finds for a document before that is shuffled. Words are hashed once and
+among others. Most n-grams of a text are common ones. The ``FREQUENT_BUCKETS`` buckets that hold
+these are counted with a map-side combined aggregate, and their ratios are sent to every task.
+All other n-grams are shuffled once, to where their bucket is counted and rated. Which buckets go
+which way is settled on a part of the texts and changes no count. Ratios are added up as whole
+numbers, so a score doesn't depend on the order of the sum. Words are hashed once and
 stored with the row numbers. Everything is built-in Spark functions.
 
 Null and empty texts have no words: they fail the base rules. Rows repeat in the
@@ -22,7 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadworthy.llm.storage import numbered, stored
@@ -30,6 +32,10 @@ from roadworthy.sources.tables import read_table
 
 NGRAMS_PER_BUCKET = 4
 MIN_BUCKETS = 1 << 14
+FREQUENT_BUCKETS = 1 << 18
+# One text in this many helps to tell which buckets are frequent.
+FREQUENCY_TEXTS = 16
+RATIO_UNIT = 1_000_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_SYMBOL_PERCENT = 2
@@ -109,17 +115,17 @@ def with_repeated_words(hashed: DataFrame) -> DataFrame:
     )
 
 
-def ngrams(hashed: DataFrame, keep: str) -> DataFrame:
+def ngrams(hashed: DataFrame, *keep: str) -> DataFrame:
     """(keep, _ngram): the hash of each word and of each pair of neighbouring words."""
     after = F.slice("_hashes", 2, F.greatest(F.size("_hashes"), F.lit(1)))
-    pairs = hashed.select(keep, F.inline(F.arrays_zip(F.col("_hashes").alias("a"), after.alias("b")))).toDF(keep, "_a", "_b")
-    both = F.array(F.col("_a"), F.when(F.col("_b").isNotNull(), F.xxhash64("_a", "_b")))
-    return pairs.select(keep, F.explode(both).alias("_ngram")).where("_ngram is not null")
+    pairs = hashed.select(*keep, F.inline(F.arrays_zip(F.col("_hashes").alias("a"), after.alias("b")))).toDF(*keep, "_a", "_b")
+    both = F.array(F.xxhash64("_a"), F.when(F.col("_b").isNotNull(), F.xxhash64("_a", "_b")))
+    return pairs.select(*keep, F.explode(both).alias("_ngram")).where("_ngram is not null")
 
 
 def bucket_count(hashed: DataFrame) -> int:
     """A power of two that leaves at most about ``NGRAMS_PER_BUCKET`` different n-grams to a bucket."""
-    different = ngrams(hashed, "_trusted").agg(F.approx_count_distinct("_ngram", 0.02)).first()[0]
+    different = ngrams(hashed).agg(F.approx_count_distinct("_ngram", 0.02)).first()[0]
     return max(MIN_BUCKETS, 1 << math.ceil(math.log2(max(1, different / NGRAMS_PER_BUCKET))))
 
 
@@ -139,18 +145,29 @@ def trusted() -> Column:
     return (F.col("n_words") >= MIN_WORDS) & plain & varied
 
 
-def log_ratios(hashed: DataFrame, buckets: int) -> DataFrame:
-    """(_bucket, _ratio): log of the bucket's share in trusted text over its share in all text."""
-    counts = (
-        ngrams(hashed, "_trusted")
-        .groupBy(F.pmod("_ngram", F.lit(buckets)).alias("_bucket"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if("_trusted").alias("t"))
-    )
-    counts = stored(counts, "ngram-counts")
-    all_n, all_t = counts.agg(F.sum("n"), F.sum("t")).first()
+def mean_ratios(hashed: DataFrame) -> DataFrame:
+    """(_corpus_row, ratio): the mean over a text's n-grams of the log of their bucket's share in trusted text over its share in all text."""
+    buckets = bucket_count(hashed)
+    size = F.greatest(2 * F.size("_hashes") - 1, F.lit(0))
+    all_n, all_t = hashed.agg(F.sum(size), F.sum(F.when(F.col("_trusted"), size))).first()
     # One is added to each count, so that no bucket has a share of zero.
-    share = lambda n, total: F.log((F.col(n) + 1) / F.lit(float((total or 0) + buckets)))
-    return counts.select("_bucket", (share("t", all_t) - share("n", all_n)).alias("_ratio"))
+    share = lambda n, total: F.log((n + 1) / F.lit(float((total or 0) + buckets)))
+    ratio = lambda n, t: F.round((share(t, all_t) - share(n, all_n)) * RATIO_UNIT).cast("bigint").alias("_ratio")
+    n, t = F.count(F.lit(1)), F.count_if("_trusted")
+
+    def found(texts: DataFrame) -> DataFrame:
+        return ngrams(texts, "_corpus_row", "_trusted").select("_corpus_row", "_trusted", F.pmod("_ngram", F.lit(buckets)).alias("_bucket"))
+
+    part = found(hashed.where(F.pmod(F.xxhash64("_corpus_row"), F.lit(FREQUENCY_TEXTS)) == 0))
+    frequent = part.groupBy("_bucket").agg(n.alias("n")).orderBy(F.desc("n"), "_bucket").limit(FREQUENT_BUCKETS)
+    frequent = F.broadcast(stored(frequent.select("_bucket"), "frequent"))
+    rated = stored(found(hashed).join(frequent, "_bucket").groupBy("_bucket").agg(ratio(n, t)), "ratios")
+
+    bucket = Window.partitionBy("_bucket")
+    rare = found(hashed).join(frequent, "_bucket", "left_anti").select("_corpus_row", ratio(n.over(bucket), t.over(bucket)))
+    sums = lambda ratios: ratios.groupBy("_corpus_row").agg(F.sum("_ratio").alias("sum"), n.alias("n"))
+    both = sums(found(hashed).join(F.broadcast(rated), "_bucket")).union(sums(rare))
+    return both.groupBy("_corpus_row").agg((F.sum("sum") / F.sum("n") / RATIO_UNIT).alias("ratio"))
 
 
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,15 +187,10 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "n_repeat_words",
         "_hashes",
     )
-    hashed = stored(counted.withColumn("_trusted", trusted()), "words")
-    buckets = bucket_count(hashed)
-    sums = (
-        ngrams(hashed, "_corpus_row")
-        .select("_corpus_row", F.pmod("_ngram", F.lit(buckets)).alias("_bucket"))
-        .join(log_ratios(hashed, buckets), "_bucket")
-        .groupBy("_corpus_row")
-        .agg(F.avg("_ratio").alias("ratio"))
-    )
+    # Half of each hash tells words apart well enough for buckets.
+    short = F.transform("_hashes", lambda x: x.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+    hashed = stored(counted.withColumn("_trusted", trusted()).withColumn("_hashes", short), "words")
+    sums = mean_ratios(hashed)
     return (
         hashed.select("_corpus_row", F.col("_id").alias(id_col), *FORM)
         .join(sums, "_corpus_row", "left")
