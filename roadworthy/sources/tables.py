@@ -52,6 +52,12 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder with its contents. Only for folders that the caller has written itself."""
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in ``path``; none if it doesn't exist."""
     fs, p = _hadoop_path(spark, path)
