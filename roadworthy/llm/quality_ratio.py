@@ -27,7 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadworthy.llm.storage import numbered, stored
+from roadworthy.llm.storage import stored
 from roadworthy.sources.tables import read_table
 
 NGRAMS_PER_BUCKET = 4
@@ -206,9 +206,14 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns."""
-    rows = numbered(docs)
-    scored = score_quality(rows.select("_corpus_row", text_col, F.lit(0).alias("_no_id")), "_no_id", text_col)
+    """The rows of ``docs`` that pass, with all their columns.
+
+    Verdicts find their rows by two digests of the row, 96 bits together, so the table needs no stored copy with row numbers.
+    Equal rows have equal verdicts. Columns with maps, which have no digest, are left out of it.
+    """
+    columns = [F.col(f"`{name}`") for name, type_ in docs.dtypes if "map<" not in type_ and "variant" not in type_]
+    digest = F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"))
+    scored = score_quality(docs.select(digest.alias("_digest"), text_col), "_digest", text_col)
     # Written first: pushed below the scoring, the filter would repeat the form counts inside itself.
-    kept = stored(scored.select("_corpus_row", "kept"), "verdicts").where("kept")
-    return rows.join(kept, "_corpus_row", "left_semi").drop("_corpus_row")
+    kept = stored(scored.select("_digest", "kept"), "verdicts").where("kept").select("_digest")
+    return docs.withColumn("_digest", digest).join(kept, "_digest", "left_semi").drop("_digest")

@@ -11,16 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.session import work_dir
+from roadworthy.sources.tables import delete_folder
+
+# Folders that this process has written, oldest first.
+written: list[str] = []
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` as Parquet to a new folder under ``spark.checkpoint.dir`` and reads it back."""
     spark = df.sparkSession
     path = work_dir(spark, "corpus", label, fresh=True)
+    written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def delete_written(paths: list[str], docs: DataFrame) -> list[str]:
+    """Deletes those of the folders, written by this process, that ``docs`` doesn't read; returns the others."""
+    files = docs.inputFiles()
+    read = [path for path in paths if any(path.rpartition("/")[2] in file for file in files)]
+    for path in set(paths).intersection(written).difference(read):
+        delete_folder(docs.sparkSession, path)
+        written.remove(path)
+    return read
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_corpus_row``, a name that tables must leave to this function: a distinct number for each row in the order of the scan; unchanged if it has one.
 
