@@ -89,6 +89,16 @@ def surrogate_keys(
     )
 
 
+def matching_rows(df: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The rows of ``df`` whose keys are in ``keyed`` (``left_semi``) or not (``left_anti``), NULL equal to NULL."""
+    other = keyed.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(other[f"_s_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(other, cond, how)
+
+
 def insert_or_ignore(
     existing: DataFrame,
     incoming: DataFrame,

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadworthy.operators.ids import dense_ids, numeric_buckets
+from roadworthy.operators.ids import dense_ids, matching_rows, numeric_buckets
 from roadworthy.plans.audits import delivery_month
 from roadworthy.plans.inputs import cleaned_rows, number_rows, type_staging
 from roadworthy.plans.normalize import (
@@ -34,6 +34,7 @@ from roadworthy.plans.normalize import (
 )
 from roadworthy.schema import TABLE_NAMES, TABLE_SCHEMAS
 from roadworthy.session import work_dir
+from roadworthy.sources.releases import Draft
 from roadworthy.sources.tables import TableStore, conform, input_token, list_names, path_key, read_small_file, table_path, write_small_file
 
 MONTH = "load_month"
@@ -84,15 +85,6 @@ def _max_id(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint").alias("_max"))
 
 
-def _null_safe_anti(df: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    s = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(s[f"_s_{k}"])
-        cond = c if cond is None else cond & c
-    return df.join(s, cond, "left_anti")
-
-
 def _resolve(rows: DataFrame, stations: DataFrame, station_employees: DataFrame, extra: list[str]) -> DataFrame:
     """Rows with their station employee ids (one row per station of their code)."""
     codes = stations.where(F.col("station_code").isNotNull()).select("station_id", "station_code")
@@ -107,22 +99,32 @@ def _resolve(rows: DataFrame, stations: DataFrame, station_employees: DataFrame,
 
 def load_month(store: MonthStore, month_rows: DataFrame, month: str) -> None:
     """Appends one delivery month's new keys to the stored tables."""
+    staging = load_keys(store, month_rows, month)
+    schema = TABLE_SCHEMAS["vehicles"]
+    known = store.others("vehicles", month, schema).select("vehicle_id")
+    store.put(conform(vehicles_of(staging).join(known, "vehicle_id", "left_anti"), schema), "vehicles", month)
+
+
+def load_keys(store: MonthStore | Draft, month_rows: DataFrame, month: str) -> DataFrame:
+    """Appends the new keys of one month, or of any other set of new files, to all tables but the vehicles.
+
+    Returns the staging rows that it stored.
+    """
     schemas = dict(TABLE_SCHEMAS)
     staging_schema = number_rows(type_staging(month_rows.limit(0))).schema
-    prev = {name: store.others(name, month, schemas[name]) for name in TABLE_NAMES}
+    prev = {name: store.others(name, month, schemas[name]) for name in TABLE_NAMES if name != "vehicles"}
     prev_staging = store.others("staging", month, staging_schema)
 
     new_staging = store.put(number_rows(type_staging(month_rows), start=_max_id(prev_staging, "row_id")), "staging", month)
     new_staging = new_staging.select(*staging_schema.fieldNames())
 
-    # vehicles and employees: ids seen for the first time
-    store.put(conform(vehicles_of(new_staging).join(prev["vehicles"].select("vehicle_id"), "vehicle_id", "left_anti"), schemas["vehicles"]), "vehicles", month)
+    # employees: ids seen for the first time
     store.put(conform(employees_of(new_staging).join(prev["employees"], "employee_id", "left_anti"), schemas["employees"]), "employees", month)
 
     # stations: (name, code) pairs seen for the first time
     st_first = new_staging.groupBy("station_name", "station_code").agg(F.min("row_id").alias("_first"))
     st_new = dense_ids(
-        _null_safe_anti(st_first, prev["stations"], ["station_name", "station_code"]),
+        matching_rows(st_first, prev["stations"], ["station_name", "station_code"], "left_anti"),
         "station_id", ["_first"], numeric_buckets("_first"), start=_max_id(prev["stations"], "station_id"),
     )
     new_stations = store.put(conform(st_new, schemas["stations"]), "stations", month)
@@ -156,7 +158,7 @@ def load_month(store: MonthStore, month_rows: DataFrame, month: str) -> None:
         .groupBy("station_employee_id", *INSPECTION_KEY).agg(F.min("row_id").alias("_first"))
     )
     insp_new = dense_ids(
-        _null_safe_anti(combos, prev["inspections"], ["station_employee_id", *INSPECTION_KEY]),
+        matching_rows(combos, prev["inspections"], ["station_employee_id", *INSPECTION_KEY], "left_anti"),
         "inspection_id", ["_first", "station_employee_id"], numeric_buckets("_first"),
         start=_max_id(prev["inspections"], "inspection_id"),
     )
@@ -198,6 +200,7 @@ def load_month(store: MonthStore, month_rows: DataFrame, month: str) -> None:
         numeric_buckets(F.col("_f.row_id")), start=_max_id(prev["inspection_faults"], "inspection_fault_id"),
     )
     store.put(conform(if_new, schemas["inspection_faults"]), "inspection_faults", month)
+    return new_staging
 
 
 def new_undated(store: MonthStore, rows: DataFrame) -> tuple[str, DataFrame]:
@@ -207,7 +210,7 @@ def new_undated(store: MonthStore, rows: DataFrame) -> tuple[str, DataFrame]:
         return UNDATED, rows
     key = ["src_file", "line_no"]
     known = store.spark.read.parquet(*[f"{store.root}/staging/{MONTH}={m}" for m in parts]).select(*key)
-    return f"{UNDATED}-{len(parts) + 1}", _null_safe_anti(rows, known, key)
+    return f"{UNDATED}-{len(parts) + 1}", matching_rows(rows, known, key, "left_anti")
 
 
 def incremental_month_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

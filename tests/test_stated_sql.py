@@ -27,6 +27,7 @@ MODULES = [
     "history",
     "joined",
     "comparisons",
+    "updates",
 ]
 
 
