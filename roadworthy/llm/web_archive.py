@@ -1,9 +1,9 @@
 """WARC archives: a deterministic sharded writer, and a reader that checks what it reads.
 
-Records are range-sorted by page id, one range per shard. Each task writes its shard as a
+Records are range-sorted by page id, one range of ``SHARD_PAGES`` pages per shard, counted exactly. Each task writes its shard as a
 series of files, rolled when their compressed size reaches ``FILE_BYTES``; every record is a gzip member
 of its own, so readers can start at any. Headers and digests are made anew from the payload,
-and the same pages always give the same files. A file gets its final name only once it is
+and the same pages always give the same files, however Spark splits them. A file gets its final name only once it is
 complete, and only files listed in the manifest count: that is a table whose rows Spark commits for
 the successful attempt of each task, so what a lost executor left behind is never read.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import urllib.parse
 import uuid
 import zlib
@@ -26,7 +27,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadworthy.llm.storage import stored
@@ -92,6 +94,23 @@ class ShardWriter:
             self.stream = None
 
 
+def shard_starts(pages: DataFrame) -> list[float]:
+    """The smallest page id of each shard but the first: every ``SHARD_PAGES``-th id in order.
+
+    Spark's own range bounds come from samples that differ between runs. Here they only spread the sorting of the
+    ids, whose places then follow from the sizes of the parts.
+    """
+    ordered = pages.select("page_id").repartitionByRange("page_id").sortWithinPartitions("page_id")
+    # The number holds the part in its upper 31 bits and the place within it in the others.
+    placed = stored(ordered.withColumn("place", F.monotonically_increasing_id()), "page-order")
+    part = F.shiftright("place", 33).alias("part")
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    sizes = placed.groupBy(part).agg(F.count(F.lit(1)).alias("n")).select("part", before.alias("before"))
+    rank = F.col("before") + F.col("place") - F.shiftleft("part", 33)
+    starts = placed.withColumn("part", part).join(sizes, "part").where((rank > 0) & (rank % SHARD_PAGES == 0))
+    return [row[0] for row in starts.select(F.col("page_id").cast("double").alias("start")).dropna().distinct().orderBy("start").collect()]
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Writes (page_id, url, html) rows to ``folder``; returns the manifest (file, records, bytes)."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
@@ -104,8 +123,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     rows = pages.select(
         "page_id", F.lit(1).alias("turn"), "url", payload.alias("payload"), F.lit(None).cast("string").alias("sum"), F.lit(None).cast("bigint").alias("first")
     )
-    shards = max(1, -(-sums.count() // SHARD_PAGES))
-    ordered = notes.union(rows).repartitionByRange(shards, "page_id").sortWithinPartitions("page_id", "turn", "url", "payload")
+    starts = shard_starts(sums)
+    # It takes at least two ranges; a single shard gets both.
+    find_shard = Bucketizer(splits=[-math.inf, *(starts or [0.0]), math.inf], inputCol="id", outputCol="shard")
+    placed = find_shard.transform(notes.union(rows).withColumn("id", F.coalesce(F.col("page_id").cast("double"), F.lit(-math.inf))))
+    placed = placed.repartitionById(len(starts) + 1, F.col("shard").cast("int")).drop("id", "shard")
+    ordered = placed.sortWithinPartitions("page_id", "turn", "url", "payload")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = ShardWriter(folder, TaskContext.get().partitionId())
