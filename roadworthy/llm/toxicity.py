@@ -7,13 +7,16 @@ also of other languages, are learned from labelled texts.
 
 At most ``TRAINING_TEXTS`` labelled texts of up to ``TRAINING_BYTES`` bytes are used, half of each
 label as far as there are enough: one part yields the lexicon, another the trees, a third the
-isotonic calibration, so that no part judges what it was made from. Scoring reads whole texts
-where they lie. Null and empty texts have all rates zero. With few labelled texts
-of either kind, the score grows with the share of lexicon words.
+isotonic calibration, so that no part judges what it was made from. With fewer than ``PARTS`` texts of
+either label, all three learn from all of them; words enter the lexicon from ``LEAST_TEXTS`` toxic texts on, so with
+fewer the scores are rough. Scoring reads whole texts
+where they lie. Null and empty texts have all rates zero. Where one label is missing, nothing can be learned: a warning
+says so, and the score grows with the share of built-in insults.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import Counter
 
@@ -27,6 +30,8 @@ from roadworthy.llm.byte_filters import training_sample
 from roadworthy.llm.storage import in_fold
 from roadworthy.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 TRAINING_TEXTS = 8000
 TRAINING_BYTES = 20_000
 # A stem enters the lexicon if found in this many toxic texts, and this many times as many toxic as other ones.
@@ -35,8 +40,8 @@ LEAST_RATIO = 8
 STEM_LENGTHS = (4, 5, 6)
 REMEMBERED_WORDS = 400_000
 NEAR_WORDS = 4
-# With fewer labelled texts of either kind, nothing is learned.
-LEAST_LABELS = 12
+# The labelled texts are dealt into this many parts: four for the lexicon, three for the trees, one for the calibration.
+PARTS = 8
 
 INSULTS = """clown creep disgusting dumb filth freak garbage idiot imbecile jerk loser lunatic moron
 parasite pathetic pig scum stupid trash ugly vermin worthless""".split()
@@ -119,14 +124,20 @@ class ToxicityModel:
     def fit(self, texts: list[str], labels: list[int], share: float) -> "ToxicityModel":
         """``share``: the share of toxic texts among all, to which the probabilities are calibrated."""
         target = np.array(labels)
-        if min(labels.count(0), labels.count(1)) < LEAST_LABELS:
+        if len(set(labels)) < 2:
+            log.warning("only %d label(s) to learn toxicity from; texts are scored by a fixed list of insults", len(set(labels)))
             return self
-        part = np.random.default_rng(5).permutation(len(texts)) % 8
-        self.lexicon = learn_lexicon([t for t, p in zip(texts, part) if p < 4], target[part < 4])
+        # Both labels are dealt evenly, so that every part holds both.
+        part, order = np.zeros(len(texts), "i8"), np.random.default_rng(5)
+        for label in (0, 1):
+            own = order.permutation(np.flatnonzero(target == label))
+            part[own] = np.arange(len(own)) % PARTS
+        few = min(labels.count(0), labels.count(1)) < PARTS
+        first, middle, last = (few | (part < 4)), (few | ((part > 3) & (part < 7))), (few | (part == 7))
+        self.lexicon = learn_lexicon([t for t, own in zip(texts, first) if own], target[first])
         rates = self.rates(texts, WordKinds(self.lexicon))
-        self.trees = BoostedTrees().fit(rates[(part > 3) & (part < 7)], target[(part > 3) & (part < 7)])
+        self.trees = BoostedTrees().fit(rates[middle], target[middle])
         weights = np.where(target == 1, share / target.mean(), (1 - share) / (1 - target.mean()))
-        last = part == 7
         self.steps = isotonic(self.trees.predict(rates[last]), target[last], weights[last])
         return self
 
