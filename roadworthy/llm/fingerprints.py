@@ -17,6 +17,8 @@ Texts with equal fingerprints are one node. A dense group, such as thousands of
 copies, would still meet in all pairs; so what meets at a value is first compared with one
 fingerprint there, and then only with those that this has not yet brought into the same component.
 
+Tables with a row per fingerprint are merged, not broadcast, so that the memory of Spark's driver doesn't grow with them.
+
 A text of one or two words has one shingle with all of them. Texts without words, null and
 empty ones included, have fingerprint zero and are linked like any other. Repeated rows are linked
 with each other. Rows without an id take part; a component of such rows alone has a null id.
@@ -194,17 +196,17 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
         return F.transform(F.lit(flips).cast("array<bigint>"), entry)
 
     probes = prints.select("fingerprint", F.inline(F.concat(*[near_values(i, *found) for i, found in enumerate(plan)])))
-    met = stored(probes.join(stored(spoken, "probed-values"), key).where("not member or n > 1"), "probes-met")
+    met = stored(probes.join(stored(spoken, "probed-values").hint("merge"), key).where("not member or n > 1"), "probes-met")
     links = met.where((F.col("fingerprint") != F.col("first")) & close("fingerprint", "first"))
     links = stored(links.select(F.col("first").alias("a"), F.col("fingerprint").alias("b")).distinct(), "links")
     groups = connected_components(links)
 
-    several = met.where("n > 1").join(groups, F.col("fingerprint") == F.col("node"), "left")
+    several = met.where("n > 1").join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left")
     several = several.select(*key, "member", "first", "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
     mixed = several.groupBy(*key).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    several = stored(several.join(mixed.select(*key), key, "left_semi"), "mixed-values")
+    several = stored(several.join(mixed.select(*key).hint("merge"), key, "left_semi"), "mixed-values")
     members = several.where("member and fingerprint != first").select(*key, F.col("fingerprint").alias("other"), F.col("component").alias("_component"))
-    more = several.join(members, key).where((F.col("component") != F.col("_component")) & close("fingerprint", "other"))
+    more = several.join(members.hint("merge"), key).where((F.col("component") != F.col("_component")) & close("fingerprint", "other"))
     more = stored(more.select(F.col("fingerprint").alias("a"), F.col("other").alias("b")).distinct(), "links")
     return groups if more.isEmpty() else connected_components(links.union(more))
 
@@ -215,12 +217,12 @@ def find_linked_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = stored(fingerprint_texts(texts, "_text"), "fingerprints")
     nodes = stored(rows.groupBy("fingerprint").agg(F.min("_id").alias("_smallest")), "distinct-fingerprints")
     if not nodes.isEmpty():
-        linked = nodes.join(link_fingerprints(nodes), F.col("fingerprint") == F.col("node"), "left")
+        linked = nodes.join(link_fingerprints(nodes).hint("merge"), F.col("fingerprint") == F.col("node"), "left")
         linked = linked.select("fingerprint", "_smallest", F.coalesce("component", "fingerprint").alias("component"))
         named = linked.groupBy("component").agg(F.min("_smallest").alias("_smallest"))
         # Stored, so that Spark can split the join where many texts share a fingerprint.
-        nodes = stored(linked.drop("_smallest").join(named, "component").drop("component"), "named-fingerprints")
-    return rows.join(nodes, "fingerprint").select(
+        nodes = stored(linked.drop("_smallest").join(named.hint("merge"), "component").drop("component"), "named-fingerprints")
+    return rows.join(nodes.hint("merge"), "fingerprint").select(
         F.col("_id").alias(id_col),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("_smallest").alias("component_id"),

@@ -175,3 +175,11 @@ def test_terms_of_long_texts(monkeypatch):
     whole = fingerprints.fingerprint(text, terms.splitter(terms.SPACES))
     monkeypatch.setattr(terms, "STRETCH_BYTES", 1 << 20)
     assert fingerprints.fingerprint(text, terms.splitter(terms.SPACES)) == whole
+
+
+def test_fingerprints_are_not_broadcast(spark):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([(i, f"one two three four {i % 3}") for i in range(9)], "doc_id bigint, text string")
+    found = fingerprints.find_linked_texts(docs)
+    assert found.count() == 9
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
