@@ -89,11 +89,8 @@ def inspections_of(staging: DataFrame, stations: DataFrame, station_employees: D
     rows = staging.where(F.col("employee_id").isNotNull())
     pairs = _station_pairs(rows, stations, ["employee_id", "station_code", *INSPECTION_KEY])
     se = station_employees.select("station_employee_id", "employee_id", "station_id")
-    combos = (
-        pairs.join(se, ["employee_id", "station_id"])
-        .groupBy("station_employee_id", *INSPECTION_KEY)
-        .agg(F.min("_first").alias("_first"))
-    )
+    # A station has one code, so these pairs are already one per station employee and key.
+    combos = pairs.join(se, ["employee_id", "station_id"]).select("station_employee_id", *INSPECTION_KEY, "_first")
     ids = dense_ids(combos, "inspection_id", ["_first", "station_employee_id"], numeric_buckets("_first"))
     return ids.select("inspection_id", "station_employee_id", *INSPECTION_KEY)
 
@@ -268,7 +265,7 @@ def load_tables(
     tokens = fault_tokens_of(staging)
     faults = put("faults", lambda: faults_of(tokens))
     if "inspection_faults" in tables:
-        row_map = row_map_of(staging, stations, se, inspections)
+        row_map = row_map_of(staging.where("faults is not null"), stations, se, inspections)
         put("inspection_faults", lambda: inspection_faults_of(tokens, row_map, faults))
     return counts
 
