@@ -83,8 +83,9 @@ def load_reconciliation_of(tables: dict[str, DataFrame]) -> DataFrame:
     names = stations.groupBy("station_code").agg((F.count(F.lit(1)) - 1).alias("_more_names"))
     counted = tables["inspections"].join(employees.join(stations, "station_id"), "station_employee_id")
     counted = counted.groupBy("station_code").agg(F.count(F.lit(1)).alias("inspections"))
-    linked = row_map_of(staging, stations, employees, tables["inspections"]).select("row_id").distinct()
-    lost = staging.where("faults is not null").join(linked, "row_id", "left_anti")
+    faulty = staging.where("faults is not null")
+    linked = row_map_of(faulty, stations, employees, tables["inspections"]).select("row_id")
+    lost = faulty.select("row_id", "station_code").join(linked, "row_id", "left_anti")
     lost = lost.groupBy("station_code").agg(F.count(F.lit(1)).alias("lost_fault_rows"))
     out = rows
     for part in (merged, names, counted, lost):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from roadworthy.plans import analysis, inputs, normalize, report
+import pytest
+
+from roadworthy.plans import analysis, audits, cleaning, comparisons, history, inputs, joined, normalize, report
 
 
 def _plan(df) -> str:
@@ -62,3 +64,11 @@ def test_single_partition_steps_only_see_aggregated_rows(spark, sf0001):
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
                 assert "Aggregate" in lines[i + 1], lines[i + 1]
+
+
+@pytest.mark.parametrize("module, run", [(normalize, normalize.load_inspection_tables), (joined, joined.load_reconciliation)])
+def test_only_rows_with_faults_are_linked_to_inspections(spark, sf0001, scratch, monkeypatch, module, run):
+    linked, row_map_of = [], module.row_map_of
+    monkeypatch.setattr(module, "row_map_of", lambda staging, *tables: linked.append(staging) or row_map_of(staging, *tables))
+    run(spark, sf0001, scratch)
+    assert linked and all(staging.where("faults is null").isEmpty() for staging in linked)
