@@ -9,7 +9,7 @@ Spark's CSV reader returns NULL for both kinds of empty cell unless told what
 an empty quoted cell reads as; the reader marks it with a private-use
 sentinel and turns that back into ''. ``multi_line`` (on by default) allows
 line breaks inside quoted cells; it reads each file in one task, so the
-writer's one-file-per-partition output keeps the read parallel.
+writer begins a new file after every ``FILE_ROWS`` rows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 # around a word, which delivered text never holds.
 EMPTY_SENTINEL = "\ue000empty\ue001"
 
+# Rows per written file.
+FILE_ROWS = 500_000
+
 
 def quoted_cell(c: Column, sep: str) -> Column:
     """A cell as it stands in the file; see the module's rules."""
@@ -32,13 +35,14 @@ def quoted_cell(c: Column, sep: str) -> Column:
     )
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite", file_rows: int = FILE_ROWS) -> None:
     """Writes ``df`` as headed delimited UTF-8 text files under ``path``; an empty table gives a file without a header."""
     header = sep.join('"' + c.replace('"', '""') + '"' if sep in c or '"' in c else c for c in df.columns)
     line = F.concat_ws(sep, *[quoted_cell(df[c], sep) for c in df.columns])
-    # Each task writes one file; the low 33 bits of this id count the rows of its task.
-    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
-    df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("line")).write.mode(mode).text(path)
+    # The low 33 bits of this id count the rows of a task, which fill one file after the other.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % file_rows == 0
+    lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("line"))
+    lines.write.mode(mode).option("maxRecordsPerFile", file_rows).text(path)
 
 
 def read_delimited(

@@ -179,3 +179,12 @@ def test_command_line_load(spark, sf0001, scratch, capsys):
     for name in ("vehicles", "stations", "inspection_faults"):
         assert name in printed
     assert TableStore(spark, os.path.join(scratch, "cli")).read("stations").count() > 0
+
+
+def test_long_tables_are_written_as_several_headed_files(spark, scratch):
+    rows = [(f"a{i}", i, *[f"x{i}"] * 13) for i in range(7)]
+    df = spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1)
+    path = os.path.join(scratch, "tsv")
+    write_delimited(df, path, file_rows=3)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 3
+    assert support.spark_rows(read_delimited(spark, path, RAW_SCHEMA)) == support.spark_rows(df)
