@@ -15,7 +15,7 @@ from roadworthy.functions.labels import PASS_VALUE, fail_flag
 from roadworthy.functions.text import digits_to_int, strip_whitespace
 from roadworthy.operators.aggregates import failure_counts
 from roadworthy.operators.cleaning import explode_codes
-from roadworthy.plans.inputs import cleaned_rows, report_rows, staging_rows
+from roadworthy.plans.inputs import cleaned_rows, report_rows, staging_rows, typed_rows
 from roadworthy.plans.sql import CLEANED_ROWS_CTE, REPORT_ROWS_CTE, STAGING_ROWS_CTE, date_sql
 
 # The inspection year; vehicle age is counted against it.
@@ -231,7 +231,7 @@ def employee_failure_rates_of(staging: DataFrame) -> DataFrame:
 
 def employee_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Failure rate per inspector and station, with the inspector's share of the station's work."""
-    return employee_failure_rates_of(staging_rows(spark, folder))
+    return employee_failure_rates_of(typed_rows(spark, folder))
 
 
 EMPLOYEE_FAILURE_RATES_SQL = f"""WITH {STAGING_ROWS_CTE},
@@ -252,7 +252,7 @@ def multi_station_employees_of(staging: DataFrame) -> DataFrame:
 
 def multi_station_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Inspectors seen at two or more stations, with those stations."""
-    return multi_station_employees_of(staging_rows(spark, folder))
+    return multi_station_employees_of(typed_rows(spark, folder))
 
 
 MULTI_STATION_EMPLOYEES_SQL = f"""WITH {STAGING_ROWS_CTE},
@@ -270,7 +270,7 @@ def vehicle_inspection_counts_of(staging: DataFrame) -> DataFrame:
 
 def vehicle_inspection_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of inspection rows per vehicle."""
-    return vehicle_inspection_counts_of(staging_rows(spark, folder))
+    return vehicle_inspection_counts_of(typed_rows(spark, folder))
 
 
 VEHICLE_INSPECTION_COUNTS_SQL = f"""WITH {STAGING_ROWS_CTE},

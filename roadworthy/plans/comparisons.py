@@ -9,7 +9,7 @@ from roadworthy.functions.labels import fail_flag
 from roadworthy.functions.text import strip_whitespace
 from roadworthy.operators.aggregates import min_support
 from roadworthy.plans.analysis import AGE_SQL, strip_sql, vehicle_age
-from roadworthy.plans.inputs import report_rows, staging_rows
+from roadworthy.plans.inputs import report_rows, typed_rows
 from roadworthy.plans.report import STATION_FAILURE_RATES_SQL, SUPPORT, station_failure_rates_of
 from roadworthy.plans.sql import REPORT_ROWS_CTE, STAGING_ROWS_CTE
 
@@ -71,7 +71,7 @@ def inspector_case_mix_rates_of(staging: DataFrame) -> DataFrame:
 
 def inspector_case_mix_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Inspector failure rates adjusted for the vehicle categories and ages each inspector sees."""
-    return inspector_case_mix_rates_of(staging_rows(spark, folder))
+    return inspector_case_mix_rates_of(typed_rows(spark, folder))
 
 
 _STAGING_AGE_SQL = "CASE WHEN first_reg_year BETWEEN 1900 AND 2023 THEN 2023 - first_reg_year END"
@@ -168,7 +168,7 @@ def model_reliability_guide_of(staging: DataFrame, threshold: int = SUPPORT) ->
 
 def model_reliability_guide(spark: SparkSession, folder: str) -> DataFrame:
     """How often each make and model fails against vehicles of the same age, and its weak points."""
-    return model_reliability_guide_of(staging_rows(spark, folder))
+    return model_reliability_guide_of(typed_rows(spark, folder))
 
 
 MODEL_RELIABILITY_GUIDE_SQL = f"""WITH {STAGING_ROWS_CTE},
