@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadworthy.functions.dates import month_index, month_text, parse_inspection_date
 from roadworthy.functions.labels import PASS_VALUE
 from roadworthy.functions.text import strip_whitespace
 from roadworthy.operators.edits import mass_edit, step_edits
-from roadworthy.plans.inputs import cleaned_rows, edit_list, raw_rows, staging_rows
+from roadworthy.plans.inputs import cleaned_rows, edit_list, ordered_rows, raw_rows
 from roadworthy.plans.sql import CLEANED_ROWS_CTE, STAGING_ROWS_CTE, date_sql
 from roadworthy.schema import RAW_COLUMNS, VEHICLE_ATTRIBUTES
 
@@ -222,31 +222,30 @@ SELECT station_code, CAST(len(names) AS BIGINT) AS n_names, names, n_rows FROM s
 
 
 def vehicle_attribute_conflicts_of(staging: DataFrame) -> DataFrame:
-    """Vehicles whose rows disagree on an attribute (NULL counts as a value)."""
+    """Vehicles whose rows disagree on an attribute (NULL counts as a value).
+
+    Rows that agree on all attributes are counted together, and only vehicles with
+    several such groups have their attributes compared one by one.
+    """
     rows = staging.where(F.col("vehicle_id").isNotNull())
-    long = rows.select(
-        "vehicle_id",
-        "row_id",
-        F.explode(
-            F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in VEHICLE_ATTRIBUTES])
-        ).alias("_a"),
-    ).select("vehicle_id", "row_id", "_a.attribute", "_a.value")
-    values = long.groupBy("vehicle_id", "attribute", "value").agg(F.min("row_id").alias("_first"))
-    per = values.groupBy("vehicle_id", "attribute").agg(
+    alike = rows.groupBy("vehicle_id", *VEHICLE_ATTRIBUTES).agg(F.min("row_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    vehicle = Window.partitionBy("vehicle_id")
+    groups = alike.withColumns({"_groups": F.count(F.lit(1)).over(vehicle), "n_rows": F.sum("_n").over(vehicle)}).where("_groups > 1")
+    cells = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in VEHICLE_ATTRIBUTES])
+    long = groups.select("vehicle_id", "n_rows", "_first", F.inline(cells))
+    values = long.groupBy("vehicle_id", "n_rows", "attribute", "value").agg(F.min("_first").alias("_first"))
+    per = values.groupBy("vehicle_id", "n_rows", "attribute").agg(
         F.count(F.lit(1)).alias("n_values"),
         F.min_by(F.struct("value"), F.col("_first")).alias("_fv"),
     )
-    n_rows = rows.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    return (
-        per.where(F.col("n_values") >= 2)
-        .join(n_rows, "vehicle_id")
-        .select("vehicle_id", "attribute", "n_values", F.col("_fv.value").alias("first_value"), "n_rows")
+    return per.where(F.col("n_values") >= 2).select(
+        "vehicle_id", "attribute", "n_values", F.col("_fv.value").alias("first_value"), "n_rows"
     )
 
 
 def vehicle_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per vehicle and attribute with several values: value count, first value and row count."""
-    return vehicle_attribute_conflicts_of(staging_rows(spark, folder))
+    return vehicle_attribute_conflicts_of(ordered_rows(spark, folder))
 
 
 VEHICLE_ATTRIBUTE_CONFLICTS_SQL = f"""WITH {STAGING_ROWS_CTE},
