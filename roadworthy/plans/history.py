@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.dates import parse_inspection_date
 from roadworthy.operators.ids import insert_or_ignore
-from roadworthy.plans.inputs import staging_rows
+from roadworthy.plans.inputs import ordered_rows, staging_rows
 from roadworthy.plans.sql import STAGING_ROWS_CTE, date_sql
 from roadworthy.schema import VEHICLE_ATTRIBUTES
 from roadworthy.session import work_dir
@@ -63,8 +63,10 @@ FROM new WHERE starts WINDOW w AS (PARTITION BY vehicle_id ORDER BY day)"""
 
 def station_names_of(staging: DataFrame) -> DataFrame:
     """(station_code, station_name): of each code the name on its first row, also if that is NULL."""
+    # By code and name first: that keeps two small keys and a number in memory, where a smallest struct sorts all rows.
+    names = staging.where("station_code is not null").groupBy("station_code", "station_name").agg(F.min("row_id").alias("row_id"))
     first = F.min(F.struct("row_id", "station_name"))["station_name"]
-    return staging.where("station_code is not null").groupBy("station_code").agg(first.alias("station_name"))
+    return names.groupBy("station_code").agg(first.alias("station_name"))
 
 
 def station_register(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -76,7 +78,7 @@ def station_register(spark: SparkSession, folder: str, out: str | None = None) -
     store = TableStore(spark, out or work_dir(spark, "station_register", path_key(folder)))
     token = input_token(spark, [table_path(folder, t) for t in ("inspection_rows", "value_edits")], "station register")
     if not store.is_complete("stations", token):
-        seen = station_names_of(staging_rows(spark, folder))
+        seen = station_names_of(ordered_rows(spark, folder))
         store.write(insert_or_ignore(store.read("stations"), seen, ["station_code"]) if store.marker("stations") else seen, "stations", token)
     return store.read("stations")
 

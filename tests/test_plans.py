@@ -66,6 +66,26 @@ def test_single_partition_steps_only_see_aggregated_rows(spark, sf0001):
                 assert "Aggregate" in lines[i + 1], lines[i + 1]
 
 
+def test_rows_are_numbered_only_where_numbers_matter(spark, sf0001):
+    for df in (
+        audits.vehicle_attribute_conflicts(spark, sf0001),
+        comparisons.model_reliability_guide(spark, sf0001),
+        comparisons.inspector_case_mix_rates(spark, sf0001),
+        history.station_names_of(inputs.ordered_rows(spark, sf0001)),
+    ):
+        assert "_bucket0" not in _plan(df)
+
+
+def test_ordered_rows_stand_in_the_order_of_their_numbers(spark, sf0001):
+    lines = lambda df: [tuple(r) for r in df.orderBy("row_id").select("src_file", "line_no").collect()]
+    assert lines(inputs.ordered_rows(spark, sf0001)) == lines(inputs.staging_rows(spark, sf0001))
+
+
+def test_station_names_are_combined_before_the_first_is_taken(spark, sf0001):
+    plan = _plan(history.station_names_of(inputs.ordered_rows(spark, sf0001)))
+    assert "partial_min(row_id" in plan
+
+
 @pytest.mark.parametrize("module, run", [(normalize, normalize.load_inspection_tables), (joined, joined.load_reconciliation)])
 def test_only_rows_with_faults_are_linked_to_inspections(spark, sf0001, scratch, monkeypatch, module, run):
     linked, row_map_of = [], module.row_map_of
