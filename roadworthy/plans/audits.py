@@ -169,18 +169,18 @@ FROM d GROUP BY 1, 2"""
 
 
 def repeated_rows_report_of(raw: DataFrame) -> DataFrame:
+    """Lines are compared by digests of their content, so that only these are shuffled; copies of a line are identical."""
     content = [c for c in RAW_COLUMNS if c not in ("src_file", "line_no")]
-    rows = raw.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows"))
-    lines = raw.dropDuplicates(["src_file", "line_no"])
-    per_file = lines.groupBy("src_file").agg(F.count(F.lit(1)).alias("lines"))
-    doubles = (
-        lines.groupBy("src_file", *content)
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .groupBy("src_file")
-        .agg(F.sum(F.col("_k") - 1).cast("bigint").alias("double_entries"))
-    )
-    return rows.join(per_file, "src_file").join(doubles, "src_file").select(
-        "src_file", "rows", "lines", (F.col("rows") - F.col("lines")).alias("resent_rows"), "double_entries"
+    # Each cell with its length before it, so that no two contents give the same text.
+    cells = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in content]
+    digest = F.unhex(F.sha2(F.concat(*cells), 256)).alias("_content")
+    lines = raw.select("src_file", "line_no", digest).groupBy("src_file", "line_no", "_content").agg(F.count(F.lit(1)).alias("_copies"))
+    contents = lines.groupBy("src_file", "_content").agg(F.count(F.lit(1)).alias("_lines"), F.sum("_copies").alias("_rows"))
+    return contents.groupBy("src_file").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_lines").alias("lines"),
+        F.sum(F.col("_rows") - F.col("_lines")).alias("resent_rows"),
+        F.sum(F.col("_lines") - 1).alias("double_entries"),
     )
 
 

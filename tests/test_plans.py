@@ -86,6 +86,11 @@ def test_station_names_are_combined_before_the_first_is_taken(spark, sf0001):
     assert "partial_min(row_id" in plan
 
 
+def test_repeated_rows_are_counted_in_one_scan(spark, sf0001):
+    plan = audits.repeated_rows_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize("module, run", [(normalize, normalize.load_inspection_tables), (joined, joined.load_reconciliation)])
 def test_only_rows_with_faults_are_linked_to_inspections(spark, sf0001, scratch, monkeypatch, module, run):
     linked, row_map_of = [], module.row_map_of
