@@ -60,15 +60,22 @@ def remove_blank_rows(spark: SparkSession, folder: str) -> DataFrame:
     return drop_blank(drop_blank(raw_rows(spark, folder), "model"), "body_type")
 
 
+def one_copy_each(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows. Nearly all come once, so they are shuffled by line before any are compared.
+
+    Combining them where they are read would fill memory with rows that have no copy there.
+    """
+    return raw.repartition("src_file", "line_no").distinct()
+
+
 def drop_repeated_deliveries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One copy of each (src_file, line_no) line, written as a table.
 
     Copies of a line are identical, so any copy is kept; lines entered twice
-    under new line numbers are different lines and all stay. The shuffle is
-    on a nearly unique key and is pre-combined map-side.
+    under new line numbers are different lines and all stay.
     """
     out = out or work_dir(spark, "tables", "deduplicated", fresh=True)
-    return _write_and_read(spark, raw_rows(spark, folder).distinct(), out)
+    return _write_and_read(spark, one_copy_each(raw_rows(spark, folder)), out)
 
 
 # Quarantine checks: reason -> condition under which a cell fails.

@@ -91,6 +91,11 @@ def test_repeated_rows_are_counted_in_one_scan(spark, sf0001):
     assert plan.count("FileScan") == 1
 
 
+def test_lines_are_compared_after_the_shuffle(spark, sf0001):
+    plan = cleaning.one_copy_each(inputs.raw_rows(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize("module, run", [(normalize, normalize.load_inspection_tables), (joined, joined.load_reconciliation)])
 def test_only_rows_with_faults_are_linked_to_inspections(spark, sf0001, scratch, monkeypatch, module, run):
     linked, row_map_of = [], module.row_map_of
