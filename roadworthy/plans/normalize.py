@@ -33,7 +33,7 @@ from roadworthy.plans.inputs import staging_rows
 from roadworthy.plans.sql import STAGING_ROWS_CTE
 from roadworthy.schema import TABLE_NAMES, TABLE_SCHEMAS, VEHICLE_ATTRIBUTES
 from roadworthy.session import work_dir
-from roadworthy.sources.tables import TableStore, conform, input_token, path_key, table_path
+from roadworthy.sources.tables import TableStore, conform, input_token, path_key, table_path, write_and_read
 
 
 # ------------------------------------------------------------ dimensions
@@ -147,12 +147,9 @@ def inspection_faults_of(tokens: DataFrame, row_map: DataFrame, faults: DataFram
 
 # ------------------------------------------------------ (spark, folder) jobs
 
-def checkpointed_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging rows materialised once in the shared checkpoint folder."""
-    from roadworthy.session import checkpoint_root
-
-    checkpoint_root(spark)
-    return staging_rows(spark, folder).checkpoint()
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once, in the session's shared folder."""
+    return write_and_read(df, work_dir(df.sparkSession, "builds", label, fresh=True))
 
 
 def build_vehicles(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,17 +171,19 @@ class _Dimensions:
     """Staging rows and the tables built from them, each materialised once.
 
     A standalone build needs several of the tables that precede it, and
-    each is read by more than one later step; checkpointing each to the
-    shared folder computes it once and keeps the lineage short.
+    each is read by more than one later step; writing each to the shared
+    folder computes it once and keeps the lineage short. Of the staging rows
+    it takes only the columns that these tables are built from.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.staging = checkpointed_staging(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, *more: str):
+        columns = ["row_id", "station_name", "station_code", "employee_id", *INSPECTION_KEY, *more]
+        self.staging = _stored(staging_rows(spark, folder).select(*columns), "staging")
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = build().checkpoint()
+            self._cache[name] = _stored(build(), name)
         return self._cache[name]
 
     def stations(self) -> DataFrame:
@@ -196,15 +195,6 @@ class _Dimensions:
     def inspections(self) -> DataFrame:
         return self._get("inspections", lambda: inspections_of(self.staging, self.stations(), self.station_employees()))
 
-    def row_map(self) -> DataFrame:
-        return self._get(
-            "row_map",
-            lambda: row_map_of(self.staging, self.stations(), self.station_employees(), self.inspections()),
-        )
-
-    def tokens(self) -> DataFrame:
-        return self._get("tokens", lambda: fault_tokens_of(self.staging))
-
 
 def build_station_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Employee-station bridge with dense ids."""
@@ -231,9 +221,10 @@ def build_faults(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_inspection_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Inspection-fault bridge with dense ids."""
-    d = _Dimensions(spark, folder)
-    tokens = d.tokens()
-    return conform(inspection_faults_of(tokens, d.row_map(), faults_of(tokens).checkpoint()), TABLE_SCHEMAS["inspection_faults"])
+    d = _Dimensions(spark, folder, "faults")
+    tokens = fault_tokens_of(d.staging)
+    row_map = row_map_of(d.staging.where("faults is not null"), d.stations(), d.station_employees(), d.inspections())
+    return conform(inspection_faults_of(tokens, row_map, _stored(faults_of(tokens), "faults")), TABLE_SCHEMAS["inspection_faults"])
 
 
 def load_tables(

@@ -96,6 +96,10 @@ def test_lines_are_compared_after_the_shuffle(spark, sf0001):
     assert plan.rindex("Aggregate") < plan.index("Exchange")
 
 
+def test_builds_store_only_the_columns_they_need(spark, sf0001):
+    assert not {"make", "model", "make_model", "src_file", "faults"} & set(normalize._Dimensions(spark, sf0001).staging.columns)
+
+
 @pytest.mark.parametrize("module, run", [(normalize, normalize.load_inspection_tables), (joined, joined.load_reconciliation)])
 def test_only_rows_with_faults_are_linked_to_inspections(spark, sf0001, scratch, monkeypatch, module, run):
     linked, row_map_of = [], module.row_map_of
