@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.operators.aggregates import counted_groups
 from roadworthy.plans import report
-from roadworthy.plans.inputs import cleaned_rows, number_rows, type_staging, with_null_tokens
-from roadworthy.plans.normalize import load_tables
+from roadworthy.plans.inputs import cleaned_rows, type_staging, with_null_tokens
+from roadworthy.plans.normalize import load_tables, write_staging
 from roadworthy.plans.staging import typed_cleaned
 from roadworthy.schema import TABLE_NAMES
 from roadworthy.session import work_dir
@@ -122,8 +122,7 @@ def inspection_batch_run(spark: SparkSession, folder: str, out: str | None = Non
     out_rows.append(("clean", "cleaned", n))
     cleaned = store.read("cleaned")
 
-    store.write_once(number_rows(type_staging(cleaned)), "staging", token)
-    loaded = load_tables(spark, store.read("staging"), store, token)
+    loaded = load_tables(spark, write_staging(store, type_staging(cleaned), token), store, token)
     out_rows += [("load", name, loaded[name]) for name in TABLE_NAMES]
 
     reported = write_report(store, cleaned, read_table(spark, folder, "category_labels"), token, replace=False)

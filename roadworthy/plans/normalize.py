@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.operators.cleaning import explode_codes
 from roadworthy.operators.ids import dense_ids, numeric_buckets, surrogate_keys
-from roadworthy.plans.inputs import staging_rows
+from roadworthy.plans.inputs import by_lines, number_rows, staging_rows, typed_rows
 from roadworthy.plans.sql import STAGING_ROWS_CTE
 from roadworthy.schema import TABLE_NAMES, TABLE_SCHEMAS, VEHICLE_ATTRIBUTES
 from roadworthy.session import work_dir
@@ -227,6 +227,13 @@ def build_inspection_faults(spark: SparkSession, folder: str) -> DataFrame:
     return conform(inspection_faults_of(tokens, row_map, _stored(faults_of(tokens), "faults")), TABLE_SCHEMAS["inspection_faults"])
 
 
+def write_staging(store: TableStore, typed: DataFrame, token: str) -> DataFrame:
+    """Numbers typed rows and writes them as the table ``staging``, unless it is complete for ``token``."""
+    if not store.is_complete("staging", token):
+        store.write(number_rows(by_lines(typed)), "staging", token)
+    return store.read("staging")
+
+
 def load_tables(
     spark: SparkSession,
     staging: DataFrame,
@@ -277,8 +284,7 @@ def load_inspection_tables(
     token = input_token(
         spark, [table_path(folder, "inspection_rows"), table_path(folder, "value_edits")], "load"
     )
-    store.write_once(staging_rows(spark, folder), "staging", token)
-    staging = store.read("staging")
+    staging = write_staging(store, typed_rows(spark, folder), token)
     counts = load_tables(spark, staging, store, token, tables)
     return spark.createDataFrame(
         [(name, counts[name]) for name in TABLE_NAMES if name in counts], "table_name string, row_count bigint"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.dates import parse_inspection_date
 from roadworthy.functions.text import digits_to_int, digits_to_long
-from roadworthy.plans.inputs import cleaned_rows, number_rows, type_staging, with_null_tokens
+from roadworthy.plans.inputs import by_lines, cleaned_rows, number_rows, typed_rows, with_null_tokens
 from roadworthy.plans.sql import DATE_SQL, REPORT_ROWS_CTE, STAGING_ROWS_CTE
 from roadworthy.session import work_dir
 from roadworthy.sources.tables import write_table
@@ -50,7 +50,7 @@ FROM report"""
 def add_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows: cleaned rows typed and numbered 1..N in input order, stored for the table builds."""
     path = work_dir(spark, "staging", fresh=True)
-    write_table(number_rows(type_staging(cleaned_rows(spark, folder))), path)
+    write_table(number_rows(by_lines(typed_rows(spark, folder))), path)
     return spark.read.parquet(path)
 
 

@@ -106,3 +106,12 @@ def test_only_rows_with_faults_are_linked_to_inspections(spark, sf0001, scratch,
     monkeypatch.setattr(module, "row_map_of", lambda staging, *tables: linked.append(staging) or row_map_of(staging, *tables))
     run(spark, sf0001, scratch)
     assert linked and all(staging.where("faults is null").isEmpty() for staging in linked)
+
+
+def test_rows_stored_by_lines_are_numbered_without_a_shuffle(spark, sf0001):
+    numbered = inputs.number_rows(inputs.by_lines(inputs.typed_rows(spark, sf0001)))
+    assert "Exchange hashpartitioning(_bucket0" in inputs.staging_rows(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(_bucket0" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert numbered.columns == inputs.staging_rows(spark, sf0001).columns
+    assert numbered.exceptAll(inputs.staging_rows(spark, sf0001)).isEmpty()
+    assert numbered.count() == inputs.staging_rows(spark, sf0001).count()
