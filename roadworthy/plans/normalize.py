@@ -177,8 +177,9 @@ class _Dimensions:
     """
 
     def __init__(self, spark: SparkSession, folder: str, *more: str):
-        columns = ["row_id", "station_name", "station_code", "employee_id", *INSPECTION_KEY, *more]
-        self.staging = _stored(staging_rows(spark, folder).select(*columns), "staging")
+        columns = ["station_name", "station_code", "employee_id", *INSPECTION_KEY, *more]
+        rows = by_lines(typed_rows(spark, folder).select("src_file", "line_no", *columns))
+        self.staging = _stored(number_rows(rows).select("row_id", *columns), "staging")
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build) -> DataFrame:
