@@ -32,12 +32,13 @@ def inspection_wide_table_of(tables: dict[str, DataFrame]) -> DataFrame:
         .groupBy("inspection_id")
         .agg(F.array_sort(F.collect_set("fault_code")).alias("fault_codes"))
     )
-    places = tables["station_employees"].join(tables["stations"], "station_id")
+    # Stations and their employees are few, so these joins shuffle nothing; vehicles come after the faults, as they make the rows wide.
     return (
         tables["inspections"]
-        .join(places, "station_employee_id", "left")
-        .join(tables["vehicles"], "vehicle_id", "left")
         .join(faults, "inspection_id", "left")
+        .join(tables["vehicles"], "vehicle_id", "left")
+        .join(tables["station_employees"], "station_employee_id", "left")
+        .join(tables["stations"], "station_id", "left")
         .select(
             "inspection_id",
             parse_inspection_date("inspection_date").alias("inspection_date"),

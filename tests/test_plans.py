@@ -115,3 +115,8 @@ def test_rows_stored_by_lines_are_numbered_without_a_shuffle(spark, sf0001):
     assert numbered.columns == inputs.staging_rows(spark, sf0001).columns
     assert numbered.exceptAll(inputs.staging_rows(spark, sf0001)).isEmpty()
     assert numbered.count() == inputs.staging_rows(spark, sf0001).count()
+
+
+def test_wide_rows_are_not_shuffled_for_their_stations(spark, sf0001, scratch):
+    wide = joined.inspection_wide_table_of(joined.loaded_tables(spark, sf0001, scratch))
+    assert "hashpartitioning(station_employee_id" not in wide._jdf.queryExecution().executedPlan().toString()
