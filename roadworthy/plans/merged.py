@@ -19,51 +19,64 @@ from roadworthy.functions.dates import parse_inspection_date
 from roadworthy.functions.labels import PASS_VALUE, fail_flag
 from roadworthy.functions.text import strip_whitespace
 from roadworthy.plans.analysis import strip_sql, vehicle_age
-from roadworthy.plans.inputs import staging_rows
+from roadworthy.plans.inputs import LINES, by_lines, line_bucket, number_rows, typed_rows
 from roadworthy.plans.sql import STAGING_ROWS_CTE, date_sql
 from roadworthy.session import work_dir
 from roadworthy.sources.tables import read_table, write_and_read
 
 LINE = ["src_file", "line_no"]
 MERGED = ["station_code", "employee_id", "vehicle_id", "inspection_date", "inspection_type", "verdict", "category"]
+COLUMNS = [*MERGED, "fault_codes"]
 
 
-def merge_lines(staging: DataFrame, numbers: DataFrame, first_row: Sequence[str] = ()) -> DataFrame:
-    """One row per inspection: first_row_id, inspection_no, lines, the merged columns and fault_codes.
+def merge_lines(staging: DataFrame, numbers: DataFrame, first_row: Sequence[str] = (), columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """One row per inspection: first_row_id, inspection_no, lines, and ``columns``: merged columns and fault_codes.
 
     Each merged column comes from the first row where it isn't NULL; the columns ``first_row`` all come
     from the very first row. Lines without a number are inspections of their own.
     """
+    merged_columns = [c for c in MERGED if c in columns]
     codes = F.transform(F.split("faults", ";", -1), lambda piece: strip_whitespace(piece))
-    rows = staging.select(
+    codes = F.coalesce(F.array_remove(F.array_distinct(codes), ""), F.array().cast("array<string>")).alias("codes")
+    fault_codes = F.array_sort(F.array_distinct(F.flatten(F.collect_list("row.codes")))).alias("fault_codes")
+    with_codes = "fault_codes" in columns
+    rows = staging.withColumn(LINES, F.col(LINES) if LINES in staging.columns else line_bucket()).select(
         *LINE,
+        LINES,
         F.struct(
             "row_id",
-            *[parse_inspection_date(c).alias(c) if c == "inspection_date" else F.col(c) for c in MERGED],
+            *[parse_inspection_date(c).alias(c) if c == "inspection_date" else F.col(c) for c in merged_columns],
             *[F.col(c).alias(f"first_{c}") for c in first_row],
-            F.coalesce(F.array_remove(F.array_distinct(codes), ""), F.array().cast("array<string>")).alias("codes"),
+            *[codes] * with_codes,
         ).alias("row"),
     )
-    lines = rows.groupBy(*LINE).agg(F.min("row").alias("row"))
+    # Copies of a line share its bucket, so where rows are stored by these, no shuffle brings copies together.
+    lines = rows.groupBy(*LINE, LINES).agg(F.min("row").alias("row"))
     numbered = numbers.groupBy(*LINE).agg(F.min("inspection_no").alias("inspection_no"))
     unnumbered = [F.when(F.col("inspection_no").isNull(), F.col(c)).alias(f"_{c}") for c in LINE]
+    inspection = ["inspection_no", *[f"_{c}" for c in LINE]]
     first_filled = lambda c: F.min(F.when(F.col(f"row.{c}").isNotNull(), F.struct("row.row_id", f"row.{c}")))[c]
     merged = (
         lines.join(numbered, LINE, "left")
-        .groupBy("inspection_no", *unnumbered)
+        .select("inspection_no", *unnumbered, "row")
+        # Few inspections have several lines, so rows are smaller to shuffle than the values to choose from.
+        .repartition(*inspection)
+        .groupBy(*inspection)
         .agg(
             F.min("row.row_id").alias("first_row_id"),
             F.count(F.lit(1)).alias("lines"),
-            *[first_filled(c).alias(c) for c in MERGED],
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("row.codes")))).alias("fault_codes"),
+            *[first_filled(c).alias(c) for c in merged_columns],
+            *[fault_codes] * with_codes,
             *[F.min(F.struct("row.row_id", f"row.first_{c}"))[f"first_{c}"].alias(c) for c in first_row],
         )
     )
-    return merged.select("first_row_id", "inspection_no", "lines", *MERGED, "fault_codes", *first_row)
+    return merged.select("first_row_id", "inspection_no", "lines", *columns, *first_row)
 
 
-def merged_inspections(spark: SparkSession, folder: str, first_row: Sequence[str] = ()) -> DataFrame:
-    return merge_lines(staging_rows(spark, folder), read_table(spark, folder, "inspection_numbers"), first_row)
+def merged_inspections(spark: SparkSession, folder: str, first_row: Sequence[str] = (), columns: Sequence[str] = COLUMNS) -> DataFrame:
+    cells = ["faults" if c == "fault_codes" else c for c in columns]
+    rows = number_rows(by_lines(typed_rows(spark, folder).select(*LINE, *cells, *first_row)), keep_lines=True)
+    return merge_lines(rows, read_table(spark, folder, "inspection_numbers"), first_row, columns)
 
 
 def consolidate_inspections(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -231,7 +244,8 @@ def prior_risk_features_of(inspections: DataFrame) -> DataFrame:
     """``inspections`` as merged, with make_model and first_reg_year of their first rows."""
     df = inspections.where("inspection_date is not null").withColumn("failed", fail_flag("verdict"))
     out = df
-    for group in ("vehicle_id", "station_code", "category", "make_model"):
+    # The model goes first, as its text then needs no second shuffle.
+    for group in ("make_model", "vehicle_id", "station_code", "category"):
         out = out.join(earlier_counts(df, group), [group, "inspection_date"], "left")
     rate = lambda group: F.try_divide(F.col(f"{group}_failed"), F.col(f"{group}_judged"))
     return out.select(
@@ -251,7 +265,8 @@ def prior_risk_features_of(inspections: DataFrame) -> DataFrame:
 def prior_risk_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """What was known of each inspection's vehicle, station, category and model before its day; written as a table."""
     merged = work_dir(spark, "merged", fresh=True)
-    inspections = write_and_read(merged_inspections(spark, folder, ["make_model", "first_reg_year"]), merged)
+    columns = ["station_code", "vehicle_id", "inspection_date", "verdict", "category"]
+    inspections = write_and_read(merged_inspections(spark, folder, ["make_model", "first_reg_year"], columns), merged)
     return write_and_read(prior_risk_features_of(inspections), out or work_dir(spark, "tables", "risk_features", fresh=True))
 
 

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from roadworthy.plans import analysis, audits, cleaning, comparisons, history, inputs, joined, normalize, report
+from roadworthy.plans import analysis, audits, cleaning, comparisons, history, inputs, joined, merged, normalize, report
 
 
 def _plan(df) -> str:
@@ -120,3 +120,10 @@ def test_rows_stored_by_lines_are_numbered_without_a_shuffle(spark, sf0001):
 def test_wide_rows_are_not_shuffled_for_their_stations(spark, sf0001, scratch):
     wide = joined.inspection_wide_table_of(joined.loaded_tables(spark, sf0001, scratch))
     assert "hashpartitioning(station_employee_id" not in wide._jdf.queryExecution().executedPlan().toString()
+
+
+def test_risk_features_merge_only_the_columns_they_need(spark, sf0001, monkeypatch):
+    stored, write_and_read = [], merged.write_and_read
+    monkeypatch.setattr(merged, "write_and_read", lambda df, path: stored.append(df) or write_and_read(df, path))
+    merged.prior_risk_features(spark, sf0001)
+    assert not {"fault_codes", "employee_id", "inspection_type"} & set(stored[0].columns)
