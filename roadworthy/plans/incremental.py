@@ -8,14 +8,16 @@ touches earlier months. A small marker file per month records months that
 are complete, and a rerun skips them.
 
 New keys, pairs and combinations are appended with ids continuing after the
-largest stored id, in order of their first staging row. Staging row ids
-continue too: input order (src_file, then line_no) runs month by month,
-because every file name starts with its delivery month.
+largest stored id, in order of their first staging row. The row ids of staging
+rows only order them (see ``place_rows``), and they continue too: input order
+(src_file, then line_no) runs month by month, because every file name starts
+with its delivery month.
 
 Earlier rows are revisited only where a new month can change what they link
-to: rows whose station code gains a new station (a second name), and rows
-matching a new inspection on (station employee, vehicle, date). Everything
-else reads only the new month's rows plus the stored dimensions.
+to: rows whose station code gains a second name, and rows matching a new
+inspection on (station employee, vehicle, date). Of the stored inspections only
+those on dates of the new rows are shuffled, and of the stored links only those
+of vehicles that return on the same date.
 """
 
 from __future__ import annotations
@@ -23,9 +25,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadworthy.operators.cleaning import explode_codes
 from roadworthy.operators.ids import dense_ids, matching_rows, numeric_buckets
 from roadworthy.plans.audits import delivery_month
-from roadworthy.plans.inputs import cleaned_rows, number_rows, type_staging
+from roadworthy.plans.inputs import cleaned_rows, place_rows, type_staging
 from roadworthy.plans.normalize import (
     INSPECTION_KEY,
     employees_of,
@@ -35,7 +38,7 @@ from roadworthy.plans.normalize import (
 from roadworthy.schema import TABLE_NAMES, TABLE_SCHEMAS
 from roadworthy.session import work_dir
 from roadworthy.sources.releases import Draft
-from roadworthy.sources.tables import TableStore, conform, input_token, list_names, path_key, read_small_file, table_path, write_small_file
+from roadworthy.sources.tables import TableStore, conform, input_token, list_names, path_key, read_small_file, table_path, write_and_read, write_small_file
 
 MONTH = "load_month"
 # Stands for the month of files whose names don't tell one. Such files may arrive at any time, so this group
@@ -111,11 +114,13 @@ def load_keys(store: MonthStore | Draft, month_rows: DataFrame, month: str) -> D
     Returns the staging rows that it stored.
     """
     schemas = dict(TABLE_SCHEMAS)
-    staging_schema = number_rows(type_staging(month_rows.limit(0))).schema
+    small = lambda df: write_and_read(df, work_dir(df.sparkSession, "monthly_keys", fresh=True))
+    typed = type_staging(month_rows)
+    staging_schema = place_rows(typed, typed).schema
     prev = {name: store.others(name, month, schemas[name]) for name in TABLE_NAMES if name != "vehicles"}
     prev_staging = store.others("staging", month, staging_schema)
 
-    new_staging = store.put(number_rows(type_staging(month_rows), start=_max_id(prev_staging, "row_id")), "staging", month)
+    new_staging = store.put(place_rows(typed, month_rows, _max_id(prev_staging, "row_id")), "staging", month)
     new_staging = new_staging.select(*staging_schema.fieldNames())
 
     # employees: ids seen for the first time
@@ -130,13 +135,11 @@ def load_keys(store: MonthStore | Draft, month_rows: DataFrame, month: str) -> D
     new_stations = store.put(conform(st_new, schemas["stations"]), "stations", month)
     stations = prev["stations"].unionByName(new_stations)
 
-    # rows that can form new pairs: this month's, and earlier rows of codes with a new station
-    new_codes = new_stations.where(F.col("station_code").isNotNull()).select("station_code").distinct()
-    if new_codes.limit(1).count():
-        candidates = new_staging.unionByName(prev_staging.join(new_codes, "station_code", "left_semi"))
-    else:
-        # No station is new this month, so earlier rows form no new pairs.
-        candidates = new_staging
+    # rows that can form new pairs: this month's, and earlier rows of stored codes with a further station
+    renamed = small(new_stations.join(prev["stations"].select("station_code"), "station_code", "left_semi").select("station_code").distinct())
+    candidates = new_staging
+    if not renamed.isEmpty():
+        candidates = new_staging.unionByName(prev_staging.join(renamed, "station_code", "left_semi"))
     codes = stations.where(F.col("station_code").isNotNull()).select("station_id", "station_code")
 
     pairs = (
@@ -153,17 +156,22 @@ def load_keys(store: MonthStore | Draft, month_rows: DataFrame, month: str) -> D
     new_se = store.put(conform(se_new, schemas["station_employees"]), "station_employees", month)
     station_employees = prev["station_employees"].unionByName(new_se)
 
+    # Only stored inspections of the same vehicle and date can equal a new one or match a new row. Most fall out by
+    # their date alone, before any is shuffled.
+    visit = ["vehicle_id", "inspection_date"]
+    dates = small(candidates.select("inspection_date").distinct())
+    on_dates = matching_rows(prev["inspections"], dates, ["inspection_date"], "left_semi")
+    stored_inspections = small(matching_rows(on_dates, candidates, visit, "left_semi"))
     combos = (
         _resolve(candidates, stations, station_employees, INSPECTION_KEY)
         .groupBy("station_employee_id", *INSPECTION_KEY).agg(F.min("row_id").alias("_first"))
     )
     insp_new = dense_ids(
-        matching_rows(combos, prev["inspections"], ["station_employee_id", *INSPECTION_KEY], "left_anti"),
+        matching_rows(combos, stored_inspections, ["station_employee_id", *INSPECTION_KEY], "left_anti"),
         "inspection_id", ["_first", "station_employee_id"], numeric_buckets("_first"),
         start=_max_id(prev["inspections"], "inspection_id"),
     )
     new_inspections = store.put(conform(insp_new, schemas["inspections"]), "inspections", month)
-    inspections = prev["inspections"].unionByName(new_inspections)
 
     # faults: codes seen for the first time, in order of first appearance
     new_tokens = fault_tokens_of(new_staging)
@@ -176,27 +184,27 @@ def load_keys(store: MonthStore | Draft, month_rows: DataFrame, month: str) -> D
     faults = prev["faults"].unionByName(store.put(conform(f_new, schemas["faults"]), "faults", month))
 
     # links: this month's rows to any inspection, earlier rows to this month's inspections
-    keys = ["station_employee_id", "vehicle_id", "inspection_date"]
-    link_keys = new_inspections.select("vehicle_id", "inspection_date").distinct()
-    earlier = prev_staging.join(link_keys, ["vehicle_id", "inspection_date"], "left_semi")
-    links = (
-        _resolve(new_staging, stations, station_employees, ["vehicle_id", "inspection_date"])
-        .join(inspections.select("inspection_id", *keys), keys)
-        .select("row_id", "inspection_id")
-        .unionByName(
-            _resolve(earlier, stations, station_employees, ["vehicle_id", "inspection_date"])
-            .join(new_inspections.select("inspection_id", *keys), keys)
-            .select("row_id", "inspection_id")
-        )
-    )
-    tokens = new_tokens.unionByName(fault_tokens_of(earlier))
+    keys = ["station_employee_id", *visit]
+    faulty = lambda rows: _resolve(rows.where(F.col("faults").isNotNull()), stations, station_employees, [*visit, "faults"])
+    linked = lambda rows, to: faulty(rows).join(to.select("inspection_id", *keys), keys).select("row_id", "faults", "inspection_id")
+    links = linked(new_staging, stored_inspections.unionByName(new_inspections))
+    # Earlier rows have a stored inspection, but for those that a further station of their code pairs anew.
+    shared = new_inspections.join(stored_inspections, keys, "left_semi").select(*visit)
+    if not renamed.isEmpty():
+        paired = prev_staging.join(renamed, "station_code", "left_semi")
+        shared = shared.unionByName(new_inspections.join(paired, visit, "left_semi").select(*visit))
+    shared = small(shared.distinct())
+    if not shared.isEmpty():
+        links = links.unionByName(linked(prev_staging.join(shared, visit, "left_semi"), new_inspections))
     pairs_if = (
-        tokens.join(faults, "fault_code").join(links, "row_id")
+        explode_codes(links, "faults", ["row_id", "inspection_id"]).join(faults, "fault_code")
         .groupBy("fault_id", "inspection_id").agg(F.min(F.struct("row_id", "pos")).alias("_f"))
     )
+    if not stored_inspections.isEmpty():
+        known = prev["inspection_faults"].join(stored_inspections, "inspection_id", "left_semi").select("fault_id", "inspection_id")
+        pairs_if = pairs_if.join(known, ["fault_id", "inspection_id"], "left_anti")
     if_new = dense_ids(
-        pairs_if.join(prev["inspection_faults"].select("fault_id", "inspection_id"), ["fault_id", "inspection_id"], "left_anti"),
-        "inspection_fault_id", [F.col("_f.row_id"), F.col("_f.pos"), F.col("inspection_id")],
+        pairs_if, "inspection_fault_id", [F.col("_f.row_id"), F.col("_f.pos"), F.col("inspection_id")],
         numeric_buckets(F.col("_f.row_id")), start=_max_id(prev["inspection_faults"], "inspection_fault_id"),
     )
     store.put(conform(if_new, schemas["inspection_faults"]), "inspection_faults", month)
