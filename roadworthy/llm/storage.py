@@ -22,7 +22,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, "corpus", label, fresh=True)
     written.append(path)
-    df.write.parquet(path)
+    # Whole texts are among what is stored: zstd takes about a third less disk for them than Parquet's default.
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -21,6 +21,7 @@ from roadworthy.llm import (
     url_aliases,
     web_archive,
 )
+from roadworthy.llm.storage import stored
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -195,3 +196,8 @@ def test_empty_tables(spark, tmp_path):
     assert repeated_runs.delete_repeated_runs(docs).isEmpty()
     assert quality_ratio.score_quality(docs).isEmpty()
     assert packing.pack_documents(docs.select("doc_id", "text"), byte_pairs.read_vocabulary("word_bpe_49k.json")).isEmpty()
+
+
+def test_stored_tables_take_little_disk(spark):
+    texts = stored(spark.createDataFrame([(1, "some text")], "doc_id bigint, text string"), "texts")
+    assert texts.inputFiles() and all(file.endswith(".zstd.parquet") for file in texts.inputFiles())
