@@ -206,12 +206,15 @@ def column_quantiles(
             wanted[c, rank] = ends[c][0], ends[c][1], rank
     while ranges := sorted({(c, low, high) for (c, _), (low, high, _) in wanted.items() if low < high}):
         widths = [-(-(high - low + 1) // cells) for _, low, high in ranges]
-        part = lambda i, c, low, width: F.struct(F.lit(i).alias("i"), F.expr(f"(`{c}` - {low}L) div {width}L").alias("cell"))
-        found = [F.when(F.col(c).between(low, high), part(i, c, low, w)) for i, ((c, low, high), w) in enumerate(zip(ranges, widths))]
-        counts = df.select(F.inline(F.filter(F.array(*found), lambda x: x.isNotNull()))).groupBy("i", "cell").count()
+        # The ranges of a column don't overlap, so each of its values is counted in one cell, numbered across all ranges.
+        cell = lambda i, c, low, width: F.expr(f"(`{c}` - {low}L) div {width}L") + i * cells
+        found: dict[str, Column] = {}
+        for i, ((c, low, high), width) in enumerate(zip(ranges, widths)):
+            found[c] = (found[c] if c in found else F).when(F.col(c).between(low, high), cell(i, c, low, width))
+        counts = df.select(F.explode(F.array(*found.values())).alias("cell")).where("cell is not null").groupBy("cell").count()
         by_range: dict[int, list[tuple[int, int]]] = {}
-        for row in counts.orderBy("i", "cell").collect():  # no more than ``cells`` rows for each range
-            by_range.setdefault(row["i"], []).append((row["cell"], row["count"]))
+        for row in counts.orderBy("cell").collect():  # no more than ``cells`` rows for each range
+            by_range.setdefault(row["cell"] // cells, []).append((row["cell"] % cells, row["count"]))
         for key, (low, high, rank) in wanted.items():
             if low < high:
                 i = ranges.index((key[0], low, high))

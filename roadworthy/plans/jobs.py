@@ -122,7 +122,9 @@ def inspection_batch_run(spark: SparkSession, folder: str, out: str | None = Non
     out_rows.append(("clean", "cleaned", n))
     cleaned = store.read("cleaned")
 
-    loaded = load_tables(spark, write_staging(store, type_staging(cleaned), token), store, token)
+    # No keyed table takes the key of make and model, the longest text of a row.
+    staging = write_staging(store, type_staging(cleaned.drop("make_model")), token)
+    loaded = load_tables(spark, staging, store, token)
     out_rows += [("load", name, loaded[name]) for name in TABLE_NAMES]
 
     reported = write_report(store, cleaned, read_table(spark, folder, "category_labels"), token, replace=False)

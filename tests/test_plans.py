@@ -6,8 +6,10 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
-from roadworthy.plans import analysis, audits, cleaning, comparisons, history, inputs, joined, merged, normalize, report
+from roadworthy.operators import aggregates
+from roadworthy.plans import analysis, audits, cleaning, comparisons, history, inputs, jobs, joined, merged, normalize, report
 
 
 def _plan(df) -> str:
@@ -127,3 +129,31 @@ def test_risk_features_merge_only_the_columns_they_need(spark, sf0001, monkeypat
     monkeypatch.setattr(merged, "write_and_read", lambda df, path: stored.append(df) or write_and_read(df, path))
     merged.prior_risk_features(spark, sf0001)
     assert not {"fault_codes", "employee_id", "inspection_type"} & set(stored[0].columns)
+
+
+def test_batch_run_loads_without_the_key_of_make_and_model(spark, sf0001, scratch, monkeypatch):
+    class Loaded(Exception):
+        pass
+
+    def load(store, typed, token):
+        raise Loaded(typed.columns)
+
+    monkeypatch.setattr(jobs, "write_staging", load)
+    with pytest.raises(Loaded) as loaded:
+        jobs.inspection_batch_run(spark, sf0001, scratch)
+    assert "faults" in loaded.value.args[0] and "make_model" not in loaded.value.args[0]
+
+
+def test_quantile_passes_count_plain_cells(spark):
+    seen = []
+
+    class Watched:
+        def select(self, *columns):
+            seen.append(str(columns))
+            return rows.select(*columns)
+
+    rows = spark.range(10_001).select((F.col("id") - 5).alias("a"), F.when(F.col("id") % 2 == 0, F.col("id")).alias("b"))
+    found = aggregates.column_quantiles(Watched(), {"a": (-5, 9_995, 10_001), "b": (0, 10_000, 5_001)}, [0.25, 0.5])
+    assert found == [("a", 2_495.0, 4_995.0), ("b", 2_500.0, 5_000.0)]
+    # Structs and lambdas for each cell took more than twice the time.
+    assert seen and not any("lambda" in columns.lower() or "struct" in columns.lower() for columns in seen)
