@@ -11,10 +11,14 @@ Columns come by the names in each file's header, whose order may differ from fil
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadworthy.schema import RAW_COLUMNS
 from roadworthy.session import work_dir
@@ -39,22 +43,45 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def count_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with the counts of each line within its part, which a task reads in order, so nothing is shuffled.
+
+    ``quotes`` are the line's own; ``odd`` is 1 if an odd number of quotes comes before it in the part. ``if_outside`` and
+    ``if_inside`` count the records begun so far if the part starts outside a quoted cell, or inside one.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, before = None, (0, 0, 0)
+        for batch in batches:
+            files, parts, texts = (batch.column(c) for c in ("file", "part", "line"))
+            quotes = pc.count_substring(texts, '"').to_numpy(zero_copy_only=False).astype("i8")
+            filled = ~pc.is_in(texts, pa.array(["", "\r"], texts.type)).to_numpy(zero_copy_only=False)
+            changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(parts[1:], parts[:-1]))
+            starts = [0, *(np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1).tolist()] if len(batch) else []
+            counts = np.zeros((3, len(batch)), "i8")
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                if place != (place := (files[start].as_py(), parts[start].as_py())):
+                    before = (0, 0, 0)
+                own = quotes[start:end]
+                odd = (before[0] + np.cumsum(own) - own) % 2
+                outside = before[1] + np.cumsum((odd == 0) & filled[start:end])
+                inside = before[2] + np.cumsum((odd == 1) & filled[start:end])
+                counts[:, start:end] = odd, outside, inside
+                before = ((odd[-1] + own[-1]) % 2, outside[-1], inside[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (quotes, *counts))], names=counted.names)
+
+    counted = T.StructType([*lines.schema.fields, *[T.StructField(c, T.LongType()) for c in ("quotes", "odd", "if_outside", "if_inside")]])
+    return lines.mapInArrow(count, counted)
+
+
 def number_records(lines: DataFrame, path: str) -> DataFrame:
     """(file, line_no, record) of each record; ``path`` is a new folder for the lines with their counts.
 
     Blank lines outside quoted cells are no records. A file whose last quoted cell is never closed stops the job.
+    The table of parts is stored as well: by its size Spark knows that it can be sent to the lines.
     """
-    by_part = Window.partitionBy("file", "part").orderBy("at")
-    before = by_part.rowsBetween(Window.unboundedPreceding, -1)
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
     filled = ~F.col("line").isin("", "\r")
-    counted = (
-        lines.withColumn("quotes", quotes)
-        .withColumn("odd", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
-        .withColumn("if_outside", F.count_if((F.col("odd") == 0) & filled).over(by_part))
-        .withColumn("if_inside", F.count_if((F.col("odd") == 1) & filled).over(by_part))
-    )
-    counted = write_and_read(counted, path)
+    counted = write_and_read(count_lines(lines), f"{path}/lines")
 
     earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (
@@ -64,6 +91,7 @@ def number_records(lines: DataFrame, path: str) -> DataFrame:
         .withColumn("_starts", F.when(F.col("inside") == 0, F.col("_outside")).otherwise(F.col("_inside")))
         .withColumn("earlier", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)))
     )
+    parts = write_and_read(parts, f"{path}/parts")
     unclosed = parts.groupBy("file").agg((F.sum("_quotes") % 2).alias("odd")).where("odd = 1").limit(3).collect()
     if unclosed:
         raise ValueError(f"files with a quoted cell that never ends: {[r['file'] for r in unclosed]}")
@@ -115,8 +143,9 @@ def read_deliveries(spark: SparkSession, folder: str, headers: Mapping[str, str]
     one column twice, or if a record has more cells than the header. ``src_file`` is the file's path below
     ``folder``, with %-escapes resolved; ``line_no`` counts records, the header being 1.
     """
-    records = number_records(scan_lines(spark, folder), work_dir(spark, "deliveries", "lines", fresh=True))
-    heads = records.where("line_no = 1")
+    work = work_dir(spark, "deliveries", fresh=True)
+    records = number_records(scan_lines(spark, folder), work)
+    heads = write_and_read(records.where("line_no = 1").select("file", "record"), f"{work}/heads")
     seps = F.length("record") - F.length(F.replace("record", F.lit(sep), F.lit("")))
     width = 2 + (heads.agg(F.max(seps)).first()[0] or 0)
     known = F.create_map(*[F.lit(x) for pair in headers.items() for x in pair])
@@ -129,13 +158,18 @@ def read_deliveries(spark: SparkSession, folder: str, headers: Mapping[str, str]
     if wrong:
         raise ValueError(f"files whose headers have unknown or repeated columns: {wrong}")
 
+    # What holds for a whole file is settled once, in a small table that Spark can send to the records.
+    files = heads.select(
+        "file",
+        # Once as file addresses are written, once for what the deliverer escaped.
+        unescaped(unescaped(path_below(spark, folder, F.col("file")))).alias("src_file"),
+        F.size("columns").alias("width"),
+        *[(F.array_position("columns", c).cast("int") - 1).alias(f"_{c}") for c in CELL_COLUMNS],
+    )
     cells = records.where("line_no > 1").select("file", "line_no", split_cells("record", width, sep).alias("cells"))
-    rows = cells.join(heads, "file")
     too_many = F.concat(F.lit("more cells than in the header: "), "file", F.lit(" record "), F.col("line_no").cast("string"))
-    path = F.when(F.get("cells", F.size("columns")).isNotNull(), F.raise_error(too_many)).otherwise(F.col("file"))
-    return rows.select(
-        # Once as file addresses are written, once for what the deliverer escaped.
-        unescaped(unescaped(path_below(spark, folder, path))).alias("src_file"),
+    return cells.join(write_and_read(files, f"{work}/files"), "file").select(
+        F.when(F.get("cells", "width").isNotNull(), F.raise_error(too_many)).otherwise(F.col("src_file")).alias("src_file"),
         F.col("line_no").cast("bigint").alias("line_no"),
-        *[F.get("cells", F.array_position("columns", c).cast("int") - 1).alias(c) for c in CELL_COLUMNS],
+        *[F.get("cells", f"_{c}").alias(c) for c in CELL_COLUMNS],
     )

@@ -60,6 +60,18 @@ def test_records_across_splits(spark, scratch, small_splits):
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_records_meet_their_file_without_a_shuffle(spark, scratch):
+    draw = random.Random(3)
+    deliver(scratch, "a.csv", ["The make"], [[f"{draw.getrandbits(256):x}"] for _ in range(4000)])
+    key, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(key, "40kb")  # the lines take more, what is known of a file less
+    try:
+        plan = read_deliveries(spark, scratch, HEADERS)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_missing_columns_and_blank_lines(spark, scratch):
     deliver(scratch, "a.csv", ["Marque", "The model"], [["x", "y"], ["z", None]])
     with open(os.path.join(scratch, "a.csv"), "a") as file:
