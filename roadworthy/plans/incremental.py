@@ -38,7 +38,7 @@ from roadworthy.plans.normalize import (
 from roadworthy.schema import TABLE_NAMES, TABLE_SCHEMAS
 from roadworthy.session import work_dir
 from roadworthy.sources.releases import Draft
-from roadworthy.sources.tables import TableStore, conform, input_token, list_names, path_key, read_small_file, table_path, write_and_read, write_small_file
+from roadworthy.sources.tables import TableStore, conform, input_token, list_names, no_rows, path_key, read_small_file, table_path, write_and_read, write_small_file
 
 MONTH = "load_month"
 # Stands for the month of files whose names don't tell one. Such files may arrive at any time, so this group
@@ -72,7 +72,7 @@ class MonthStore:
         """
         paths = [f"{self.root}/{name}/{MONTH}={m}" for m in self.loaded() if m != month]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.parquet(*paths).select(*schema.fieldNames())
 
     def put(self, df: DataFrame, name: str, month: str) -> DataFrame:

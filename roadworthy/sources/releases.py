@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadworthy.operators.ids import matching_rows
-from roadworthy.sources.tables import delete_folder, list_names, read_small_file, write_and_read, write_small_file
+from roadworthy.sources.tables import delete_folder, list_names, no_rows, read_small_file, write_and_read, write_small_file
 
 # Per table: its parts, with their numbers of rows.
 Parts = dict[str, dict[str, int]]
@@ -44,7 +44,7 @@ class Releases:
     def read_parts(self, name: str, parts: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
         """The rows of some parts; without parts, no rows of the given schema."""
         if not parts and schema is not None:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         rows = self.spark.read.parquet(*[self.path(name, part) for part in parts])
         return rows if schema is None else rows.select(*schema.fieldNames())
 

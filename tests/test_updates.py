@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.plans.normalize import orphan_counts
 from roadworthy.plans.updates import update_tables, withdraw_files
-from roadworthy.schema import RAW_SCHEMA, TABLE_NAMES
+from roadworthy.schema import RAW_SCHEMA, TABLE_NAMES, TABLE_SCHEMAS
 from roadworthy.sources.releases import Releases
 
 # Station W4 has two names. Vehicle 11 is written with two models; 12 has a retest on one day.
@@ -59,3 +59,10 @@ def test_late_files_and_their_withdrawal(spark, scratch):
     assert late.unused()
     assert late.drop_unused() == []
     assert natural_rows(late) == without_first
+
+
+def test_the_first_load_joins_nothing_with_empty_tables(spark, scratch):
+    stored = Releases(spark, scratch).draft().others("employees", "", TABLE_SCHEMAS["employees"])
+    new = spark.range(5).toDF("employee_id").join(stored, "employee_id", "left_anti")
+    assert stored.schema.simpleString() == TABLE_SCHEMAS["employees"].simpleString() and new.count() == 5
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
