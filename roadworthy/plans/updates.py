@@ -35,7 +35,8 @@ STORED_TABLES = ["cleaned", *TABLE_NAMES]
 def first_attributes(rows: DataFrame) -> DataFrame:
     """Each vehicle with the attributes of its first row in input order, and that row's file and line."""
     firsts = rows.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id")
-    return firsts.agg(F.min_by(F.struct(*VEHICLE_ATTRIBUTES, *PLACE), F.struct(*PLACE)).alias("_a")).select("vehicle_id", "_a.*")
+    first = firsts.agg(F.min(F.struct(*PLACE, *VEHICLE_ATTRIBUTES)).alias("_a"))
+    return first.select("vehicle_id", *[F.col(f"_a.{c}").alias(c) for c in [*VEHICLE_ATTRIBUTES, *PLACE]])
 
 
 def step(df: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def update_tables(releases: Releases, rows: DataFrame, edits: DataFrame, labels:
     if new.isEmpty():
         return False
     cleaned = draft.put(clean(rows.join(new, "src_file", "left_semi"), edits), "cleaned")
-    firsts = first_attributes(load_keys(draft, cleaned, ""))
+    # No keyed table takes the key of make and model, the longest text of a row.
+    firsts = first_attributes(load_keys(draft, cleaned.drop("make_model"), ""))
 
     stored = draft.others("vehicles", "", firsts.schema).join(firsts.select("vehicle_id"), "vehicle_id", "left_semi")
     first = first_attributes(stored.unionByName(firsts)).join(new, "src_file", "left_semi").select(*firsts.columns)
@@ -76,9 +78,16 @@ def update_tables(releases: Releases, rows: DataFrame, edits: DataFrame, labels:
     return True
 
 
+def on_dates_of(few: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` on a date of ``few``. Most rows fall out by their date alone, before any is shuffled."""
+    return matching_rows(rows, step(few.select("inspection_date").distinct()), ["inspection_date"], "left_semi")
+
+
 def lost_keys(gone: DataFrame, rest: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys of withdrawn rows that no remaining row holds, NULL equal to NULL."""
-    touched = gone.select(*keys).distinct()
+    touched = step(gone.select(*keys).distinct())
+    if "inspection_date" in keys:
+        rest = on_dates_of(touched, rest)
     held = matching_rows(rest.select(*keys), touched, keys, "left_semi").distinct()
     return step(matching_rows(touched, held, keys, "left_anti"))
 
@@ -91,7 +100,8 @@ def withdraw_files(releases: Releases, files: Sequence[str], labels: DataFrame |
     """
     spark = releases.spark
     draft = releases.draft()
-    named = spark.createDataFrame([(f,) for f in set(files)], "src_file string")
+    # Stored, so that Spark knows its size and sends it to the rows.
+    named = step(spark.createDataFrame([(f,) for f in set(files)], "src_file string"))
     stored = {name: draft.read(name) for name in [*TABLE_NAMES, "staging"]}
     gone = step(stored["staging"].join(named, "src_file", "left_semi"))
     rest = stored["staging"].join(named, "src_file", "left_anti")
@@ -113,8 +123,8 @@ def withdraw_files(releases: Releases, files: Sequence[str], labels: DataFrame |
     )
     lost_staff = step(lost_staff.select("station_employee_id").distinct())
     staff = staff.select("station_employee_id", *pair)
-    inspections = stored["inspections"]
-    lost_inspections = inspections.join(lost_staff, "station_employee_id", "left_semi").unionByName(
+    inspections = on_dates_of(gone, stored["inspections"])
+    lost_inspections = stored["inspections"].join(lost_staff, "station_employee_id", "left_semi").unionByName(
         matching_rows(inspections, combinations.join(staff, pair), ["station_employee_id", *INSPECTION_KEY], "left_semi")
     )
     lost_inspections = step(lost_inspections.select("inspection_id").distinct())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from roadworthy.plans.normalize import orphan_counts
 from roadworthy.plans.updates import update_tables, withdraw_files
 from roadworthy.schema import RAW_SCHEMA, TABLE_NAMES, TABLE_SCHEMAS
-from roadworthy.sources.releases import Releases
+from roadworthy.sources.releases import Draft, Releases
 
 # Station W4 has two names. Vehicle 11 is written with two models; 12 has a retest on one day.
 ROWS = [
@@ -66,3 +66,16 @@ def test_the_first_load_joins_nothing_with_empty_tables(spark, scratch):
     new = spark.range(5).toDF("employee_id").join(stored, "employee_id", "left_anti")
     assert stored.schema.simpleString() == TABLE_SCHEMAS["employees"].simpleString() and new.count() == 5
     assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_withdrawn_names_are_sent_to_the_rows(spark, scratch, monkeypatch):
+    releases, sizes, remove = Releases(spark, scratch), {}, Draft.remove
+
+    def watch(self, name, gone, keys):
+        sizes[name] = gone._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        remove(self, name, gone, keys)
+
+    monkeypatch.setattr(Draft, "remove", watch)
+    update_tables(releases, spark.createDataFrame(ROWS, RAW_SCHEMA), spark.createDataFrame([], EDITS))
+    withdraw_files(releases, ["01.txt"])
+    assert sizes["cleaned"] < 10_000 and sizes["staging"] < 10_000
